@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from reelrank.constants import ALS_ITERATIONS, ALS_RANK, ALS_REG, SIMILARITY_THRESHOLD, USER_RECS_SIZE
 from reelrank.functions.vectors import dot
-from reelrank.operators.ranking import top_k
+from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.similarity import cosine_pairs, top_dot_products
 
 INT_MAX = 2**31 - 1
@@ -110,7 +110,7 @@ def user_recs(
     users = user_factors.join(accepted.select("uid").distinct(), "uid", "left_semi")
     movies = movie_factors.join(accepted.select("mid").distinct(), "mid", "left_semi")
     scored = top_dot_products(users, movies, "uid", "mid", "features", k)
-    ranked = top_k(scored, ["lid"], [F.desc("score"), F.asc("rid")], k)
+    ranked = top_k(scored, ["lid"], [by_score(), F.asc("rid")], k)
     return ranked.select(
         F.col("lid").alias("uid"), F.col("rank").cast("int").alias("rank"),
         F.col("rid").alias("mid"), "score",
@@ -120,7 +120,7 @@ def user_recs(
 def item_similarity(movie_factors: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Movie pairs with factor cosine strictly above `threshold`, both directions, ranked per source."""
     pairs = cosine_pairs(movie_factors, "mid", "features", threshold)
-    ranked = top_k(pairs, ["src"], [F.desc("score"), F.asc("dst")], None)
+    ranked = top_k(pairs, ["src"], [by_score(), F.asc("dst")], None)
     return ranked.select(
         F.col("src").alias("src_mid"), F.col("dst").alias("mid"), "score",
         F.col("rank").cast("int").alias("rank"),

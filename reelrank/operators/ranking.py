@@ -8,6 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SCORE_DIGITS = 9
+
+
+def by_score(col: str = "score") -> Column:
+    """Descending order on a computed score rounded to 9 places.
+
+    Scores that are equal in exact arithmetic can differ in the last bits
+    depending on summation order; rounding first makes such ties fall to the
+    id tie-breaker instead of to floating-point noise.
+    """
+    return F.desc(F.round(F.col(col), SCORE_DIGITS))
+
+
 def top_k(
     df: DataFrame,
     keys: Sequence[str],

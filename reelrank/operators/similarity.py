@@ -61,14 +61,14 @@ def cosine_pairs(
     """
     clean = nonzero_vectors(vectors, vec_col)
     n_blocks = block_count(clean.count(), block_rows)
-    blocked = _with_block(clean, id_col, vec_col, n_blocks)
     # Block pair (i, j) with i <= j: block i goes left of pairs (i, i..B-1),
-    # block j goes right of pairs (0..j, j).
-    left = blocked.select(
+    # block j goes right of pairs (0..j, j). Each side is its own projection
+    # so the two cogrouped inputs carry distinct attributes.
+    left = _with_block(clean, id_col, vec_col, n_blocks).select(
         "id", "vec", F.col("block").alias("lb"),
         F.explode(F.sequence(F.col("block"), F.lit(n_blocks - 1))).alias("rb"),
     )
-    right = blocked.select(
+    right = _with_block(clean, id_col, vec_col, n_blocks).select(
         "id", "vec", F.col("block").alias("rb"),
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("lb"),
     )
