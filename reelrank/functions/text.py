@@ -48,7 +48,7 @@ def java_string_hash(col: Column | str) -> Column:
     fold keeps h below 2**32 and the result is made signed at the end.
     """
     hexed = F.hex(F.encode(_col(col), "UTF-16BE"))
-    units = F.sequence(F.lit(0), F.length(hexed) / 4 - 1).cast("array<int>")
+    units = F.sequence(F.lit(0), (F.length(hexed) / 4).cast("int") - 1)
     folded = F.aggregate(
         units,
         F.lit(0).cast("bigint"),
