@@ -158,3 +158,35 @@ def replace_user_recs(stored: DataFrame, triggering: DataFrame, new_recs: DataFr
     """Keyed replace: triggering users' stored rows are dropped and their new rows (maybe none) added."""
     keep = stored.join(triggering.select("uid").distinct(), "uid", "left_anti")
     return keep.unionByName(new_recs.select(*stored.columns))
+
+
+def merge_history(previous: DataFrame | None, batch_events: DataFrame, cap: int) -> DataFrame:
+    """Next per-user event history after a batch: the newest `cap` distinct events of each user.
+
+    Rows whose timestamp equals that of a user's cap-th event are kept too;
+    every event that leaves is then strictly older than everything kept, so
+    a late repeat of a dropped event can never re-enter, and the final
+    history does not depend on how the stream was cut into batches.
+    """
+    touched = batch_events.select("uid").distinct()
+    cols = ["uid", "mid", "score", "timestamp", "seq"]
+    combined = batch_events.select(*cols)
+    untouched = None
+    if previous is not None:
+        combined = combined.unionByName(previous.join(touched, "uid", "left_semi").select(*cols))
+        untouched = previous.join(touched, "uid", "left_anti").select(*cols)
+    ranked = top_k(distinct_events(combined), ["uid"], [F.desc("timestamp"), F.desc("seq")], None, "pos")
+    boundary = ranked.where(F.col("pos") == cap).select("uid", F.col("timestamp").alias("edge"))
+    kept = (
+        ranked.join(boundary, "uid", "left")
+        .where((F.col("pos") <= cap) | (F.col("timestamp") == F.col("edge")))
+        .select(*cols)
+    )
+    return kept if untouched is None else untouched.unionByName(kept)
+
+
+def history_positions(history: DataFrame, n: int) -> DataFrame:
+    """The newest `n` events of each user's history with their position (1 = newest)."""
+    return top_k(history, ["uid"], [F.desc("timestamp"), F.desc("seq")], n, "pos").select(
+        "uid", F.col("pos").cast("int").alias("pos"), "mid", "score", "timestamp", "seq"
+    )
