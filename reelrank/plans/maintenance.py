@@ -91,3 +91,37 @@ FROM clean_users u LEFT JOIN agg a ON a.uid = u.uid"""
 def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online change table built from the whole log in one fold (the stream's final state)."""
     return mt.merge_online_changes(None, rt.parse_events(rt.extract_payloads(inputs.raw(spark, data_dir, "rating_log"))))
+
+
+DELETE_KEYS = {
+    "movies": ["mid"],
+    "ratings": ["uid", "mid"],
+    "tags": ["uid", "mid", "tag"],
+    "users": ["username"],
+}
+
+
+def delete_rows(spark: SparkSession, tables: dict[str, DataFrame], keys: dict[str, DataFrame],
+                out_dir: str | None = None) -> DataFrame:
+    """Delete a batch of keys from each table, without cascading; publish each table's next version.
+
+    Tags are keyed by (uid, mid, tag) and every matching row goes. Returns
+    (table, rows_before, rows_deleted, rows_after) per table.
+    """
+    out = out_dir or table_path(spark, "maintenance", "deletes")
+    summary = []
+    for name, table in tables.items():
+        kept = mt.delete_rows(table, keys[name], DELETE_KEYS[name])
+        path = f"{out}/{name}"
+        current = latest_version(spark, path)
+        written = write_version(kept, path, 0 if current is None else current + 1)
+        summary.append(
+            table.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
+                written.agg(F.count(F.lit(1)).alias("rows_after"))
+            ).select(F.lit(name).alias("table"), "rows_before",
+                     (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
+        )
+    result = summary[0]
+    for s in summary[1:]:
+        result = result.unionByName(s)
+    return result

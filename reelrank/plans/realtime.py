@@ -127,3 +127,11 @@ SCORE_CANDIDATES_SQL = f"WITH {PAYLOADS_SQL[1:]}, {RECENT_SQL[1:]}, {CANDIDATES_
 def realtime_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time lists as the streaming recommender leaves them after the whole log."""
     return score_candidates(spark, data_dir)
+
+
+LOG_FILTER_SQL = f"WITH {PAYLOADS_SQL[1:]} SELECT seq, payload FROM payloads"
+
+RECENT_RATINGS_STATE_SQL = f"""WITH {PAYLOADS_SQL[1:]},
+recent AS (SELECT uid, CAST(pos AS INTEGER) AS pos, mid, score, "timestamp", seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid ORDER BY "timestamp" DESC, seq DESC) AS pos FROM dev) WHERE pos <= 40)
+SELECT * FROM recent"""

@@ -262,3 +262,57 @@ def guess_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.hydrate(picked, inputs.movies(spark, data_dir), _averages(spark, data_dir), ("name", "genres")).select(
         "req_id", "rank", "mid", "source", "score", "name", "genres", "avg"
     )
+
+
+def serve_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every read request at once: (req_id, route, rank, mid, value, label) rows.
+
+    value is the route's number (score, average, count or time) and label its
+    text (movie name, tag or chart bin). Requests that need a known caller and
+    have none get no rows, as do unknown movies.
+    """
+    from pyspark.sql import Window
+
+    from reelrank.plans import search as search_plans
+
+    def shaped(df, route, rank, mid, value, label):
+        return df.select(
+            "req_id", F.lit(route).alias("route"), rank.cast("int").alias("rank"),
+            mid.cast("bigint").alias("mid"), value.cast("double").alias("value"), label.cast("string").alias("label"),
+        )
+
+    movies = inputs.movies(spark, data_dir).select("mid", "name")
+    info = lookup_movies(spark, data_dir)
+    stat = stat_route(spark, data_dir).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("bin"))
+    )
+    tags = lookup_tags(spark, data_dir).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("timestamp", "tag", "uid"))
+    )
+    mine = rated_movies(spark, data_dir).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("mid"))
+    )
+    reqs = inputs.requests(spark, data_dir)
+    routes_of = reqs.select("req_id", "route")
+    parts = [
+        shaped(info, "info", F.lit(1), F.col("mid"), F.col("avg"), F.col("name")),
+        shaped(stat, "stat", F.col("rank"), F.lit(None), F.col("count"), F.col("bin")),
+        shaped(tags.join(routes_of, "req_id"), "tag", F.col("rank"), F.col("mid"), F.col("timestamp"), F.col("tag"))
+        .drop("route").join(routes_of, "req_id").select("req_id", "route", "rank", "mid", "value", "label"),
+        shaped(mine, "myrate", F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+        shaped(same_route(spark, data_dir).join(movies, "mid", "left"), "same",
+               F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+        shaped(search_plans.search_movies(spark, data_dir).join(movies, "mid", "left"), "search",
+               F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+        shaped(search_plans.fuzzy_genre_search(spark, data_dir).join(movies, "mid", "left"), "genres",
+               F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+        shaped(home_lists_route(spark, data_dir).join(routes_of, "req_id"), "", F.col("rank"), F.col("mid"),
+               F.col("avg"), F.col("name")).drop("route").join(routes_of, "req_id")
+        .select("req_id", "route", "rank", "mid", "value", "label"),
+        shaped(wish_route(spark, data_dir), "wish", F.col("rank"), F.col("mid"), F.col("avg"), F.col("name")),
+        shaped(guess_route(spark, data_dir), "guess", F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
