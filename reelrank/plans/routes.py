@@ -133,9 +133,7 @@ def hydrate_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydrated.select("uid", "rank", "mid", "score", "name", "genres", "avg")
 
 
-HYDRATE_RECS_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL.replace("WITH ", "WITH ", 1)}),
-{AVERAGES[1:].replace("FROM accepted", "FROM (" + ACCEPTED_RATINGS.split("AS (", 1)[1].rsplit(")", 1)[0] + ")")},
-{CLEAN_MOVIES[1:]}
+HYDRATE_RECS_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL}), {ACCEPTED_RATINGS[1:]}, {AVERAGES[1:]}, {CLEAN_MOVIES[1:]}
 SELECT ur.uid, ur.rank, ur.mid, ur.score, m.name, m.genres, coalesce(a.avg, 0.0) AS avg
 FROM ur JOIN clean_movies m ON m.mid = ur.mid LEFT JOIN averages a ON a.mid = ur.mid"""
 
@@ -224,6 +222,17 @@ def wish_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WISH_ROUTE_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL}),
+cs AS ({COLD_START_RECS_SQL}),
+{ACCEPTED_RATINGS[1:]}, {AVERAGES[1:]}, {CLEAN_MOVIES[1:]},
+c AS (SELECT r.req_id, u.uid, coalesce(r.num, 6) AS k FROM api_requests r JOIN users u ON u.username = r.username
+      WHERE r.route = 'wish'),
+lists AS (SELECT uid, rank, mid, 'cf' AS source FROM ur UNION ALL SELECT uid, rank, mid, 'genre' FROM cs)
+SELECT c.req_id, l.rank, l.mid, l.source, m.name, coalesce(a.avg, 0.0) AS avg
+FROM c JOIN lists l ON l.uid = c.uid JOIN clean_movies m ON m.mid = l.mid LEFT JOIN averages a ON a.mid = l.mid
+WHERE l.rank <= c.k"""
+
+
 def home_lists_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot, most-rated and newest lists for each request, cut to the request's size, with details.
 
@@ -247,6 +256,21 @@ def home_lists_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.hydrate(picked, movies, avgs, ("name",)).select("req_id", "rank", "mid", "name", "avg")
 
 
+HOME_LISTS_ROUTE_SQL = f"""WITH {ACCEPTED_RATINGS[1:]}, {AVERAGES[1:]}, {CLEAN_MOVIES[1:]},
+months AS (SELECT mid, CAST(year(to_timestamp("timestamp") AT TIME ZONE 'UTC') * 100
+                        + month(to_timestamp("timestamp") AT TIME ZONE 'UTC') AS INTEGER) AS yearmonth FROM accepted),
+mc AS (SELECT yearmonth, mid, count(*) AS count FROM months GROUP BY yearmonth, mid),
+rc AS (SELECT mid, count(*) AS count FROM accepted GROUP BY mid),
+lists AS (
+  SELECT 'hot' AS route, row_number() OVER (ORDER BY yearmonth DESC, count DESC, mid) AS rank, mid FROM mc
+  UNION ALL SELECT 'rate', row_number() OVER (ORDER BY count DESC, mid), mid FROM rc
+  UNION ALL SELECT 'new', row_number() OVER (ORDER BY issue DESC, mid), mid FROM clean_movies)
+SELECT r.req_id, CAST(l.rank AS INTEGER) AS rank, l.mid, m.name, coalesce(a.avg, 0.0) AS avg
+FROM api_requests r JOIN lists l ON l.route = r.route AND l.rank <= coalesce(r.num, 6)
+JOIN clean_movies m ON m.mid = l.mid LEFT JOIN averages a ON a.mid = l.mid
+WHERE r.route IN ('hot', 'rate', 'new')"""
+
+
 def guess_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-page guess requests: the caller's blended list, else the genre fallback, with details."""
     users = inputs.users(spark, data_dir)
