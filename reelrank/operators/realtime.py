@@ -42,12 +42,14 @@ def parse_events(payloads: DataFrame) -> DataFrame:
     """Accepted payloads as typed events (seq, uid, mid, score, timestamp); no repeat flag."""
     p = _parsed(payloads).where(F.col("reason").isNull())
     f = [F.get(F.col("fields"), i) for i in range(4)]
+    # try_cast although the fields were validated: the optimizer may evaluate
+    # the casts in pushed-down filters before the validity check.
     return p.select(
         "seq",
-        f[0].cast("bigint").alias("uid"),
-        f[1].cast("bigint").alias("mid"),
-        f[2].cast("double").alias("score"),
-        epoch_seconds(f[3].cast("bigint")).alias("timestamp"),
+        f[0].try_cast("bigint").alias("uid"),
+        f[1].try_cast("bigint").alias("mid"),
+        f[2].try_cast("double").alias("score"),
+        epoch_seconds(f[3].try_cast("bigint")).alias("timestamp"),
     )
 
 
