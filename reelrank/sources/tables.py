@@ -19,12 +19,17 @@ from reelrank.sources.schemas import RAW_SCHEMAS
 OUTPUT_ROOT_CONF = "reelrank.output.dir"
 
 
+# Tables that arrive in pieces: every file named <name>*.<fmt> belongs to them.
+APPENDED_TABLES = ("rating_log",)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of one stored table `<data_dir>/<name>.<fmt>`."""
+    """Typed scan of one stored table `<data_dir>/<name>.<fmt>` (or its pieces, for appended tables)."""
     reader = spark.read.format(fmt)
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.load(_join(data_dir, f"{name}.{fmt}"))
+    pattern = f"{name}*.{fmt}" if name in APPENDED_TABLES else f"{name}.{fmt}"
+    return reader.load(_join(data_dir, pattern))
 
 
 def output_root(spark: SparkSession) -> str:
