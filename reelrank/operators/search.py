@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.constants import BM25_B, BM25_K1, SEARCH_FIELDS
 from reelrank.functions.text import strip_ws, tokens
 from reelrank.operators.ranking import by_score, top_k
+from reelrank.operators.similarity import block_count
 
 
 def field_tokens(docs: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
@@ -124,15 +127,73 @@ def more_like_this(
         .withColumn("weight", F.col("tf") * F.col("idf"))
     )
     chosen = top_k(seed_terms, ["src_mid"], [F.desc("weight"), F.asc("field"), F.asc("term")], max_terms, "pos")
-    need = chosen.groupBy("src_mid").agg(
-        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * F.lit(min_match_share))).alias("need")
+    chosen = chosen.select("src_mid", "field", "term")
+    # Only postings of terms some seed selected can contribute to a hit.
+    postings = scored.select("field", "term", "mid", "bm25").join(
+        chosen.select("field", "term").distinct(), ["field", "term"], "left_semi"
     )
-    hits = chosen.select("src_mid", "field", "term").join(
-        scored.select("field", "term", "mid", "bm25"), ["field", "term"]
-    ).where(F.col("mid") != F.col("src_mid"))
-    per_movie = hits.groupBy("src_mid", "mid").agg(
-        F.count(F.lit(1)).alias("matched"), F.sum("bm25").alias("score")
-    ).join(need, "src_mid").where(F.col("matched") >= F.col("need"))
-    return top_k(per_movie, ["src_mid"], [by_score(), F.asc("mid")], n).select(
+    scored_pairs = _match_blocks(chosen, postings, n, min_match_share)
+    return top_k(scored_pairs, ["src_mid"], [by_score(), F.asc("mid")], n).select(
         "src_mid", F.col("rank").cast("int").alias("rank"), "mid", "score"
     )
+
+
+def _match_blocks(chosen: DataFrame, postings: DataFrame, n: int, share: float,
+                  block_rows: int = 1024) -> DataFrame:
+    """Per seed, its best `n` movies in every movie block by summed BM25, among movies matching enough terms.
+
+    Seeds and movies are hashed into bounded blocks; each (seed block, movie
+    block) pair is one cogrouped group that scores all its seeds against all
+    its movies with two matrix products over a local term index (matched
+    count and BM25 sum), instead of materialising one row per matching
+    (seed, term, movie).
+    """
+    n_seeds = block_count(chosen.select("src_mid").distinct().count(), block_rows)
+    n_movies = block_count(postings.select("mid").distinct().count(), block_rows)
+    # Fresh aliases keep the two cogrouped sides apart although both come from one index.
+    left = chosen.select(
+        F.col("src_mid").alias("src_mid"), F.col("field").alias("field"), F.col("term").alias("term"),
+        F.pmod(F.xxhash64("src_mid"), F.lit(n_seeds)).cast("int").alias("sb"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_movies - 1))).alias("mb"),
+    )
+    right = postings.select(
+        F.col("mid").alias("mid"), F.col("field").alias("field"), F.col("term").alias("term"),
+        F.col("bm25").alias("bm25"),
+        F.pmod(F.xxhash64("mid"), F.lit(n_movies)).cast("int").alias("mb"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_seeds - 1))).alias("sb"),
+    )
+
+    def kernel(seeds: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        if len(seeds) == 0 or len(movies) == 0:
+            return pd.DataFrame({"src_mid": [], "mid": [], "score": []})
+        terms = pd.concat([seeds[["field", "term"]], movies[["field", "term"]]], ignore_index=True)
+        codes, _ = pd.factorize(pd.MultiIndex.from_frame(terms))
+        s_codes, m_codes = codes[: len(seeds)], codes[len(seeds):]
+        s_ids, s_row = np.unique(seeds["src_mid"].to_numpy(dtype=np.int64), return_inverse=True)
+        m_ids, m_row = np.unique(movies["mid"].to_numpy(dtype=np.int64), return_inverse=True)
+        width = int(codes.max()) + 1
+        chosen_m = np.zeros((len(s_ids), width))
+        chosen_m[s_row, s_codes] = 1.0
+        weight_m = np.zeros((len(m_ids), width))
+        weight_m[m_row, m_codes] = movies["bm25"].to_numpy(dtype=np.float64)
+        present = (weight_m != 0).astype(np.float64)
+        present[m_row, m_codes] = 1.0
+        matched = chosen_m @ present.T
+        total = chosen_m @ weight_m.T
+        k = chosen_m.sum(axis=1)
+        need = np.maximum(1.0, np.floor(k * share))
+        ok = (matched >= need[:, None]) & (s_ids[:, None] != m_ids[None, :])
+        keyed = np.where(ok, -np.round(total, 9), np.inf)
+        order = np.argsort(keyed, axis=1, kind="stable")[:, :n]
+        rows = np.repeat(np.arange(len(s_ids)), order.shape[1])
+        cols = order.ravel()
+        keep = ok[rows, cols]
+        return pd.DataFrame({
+            "src_mid": s_ids[rows[keep]], "mid": m_ids[cols[keep]], "score": total[rows[keep], cols[keep]],
+        })
+
+    return (
+        left.groupBy("sb", "mb")
+        .cogroup(right.groupBy("sb", "mb"))
+        .applyInPandas(kernel, "src_mid bigint, mid bigint, score double")
+    )

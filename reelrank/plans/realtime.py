@@ -13,6 +13,7 @@ from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.plans.factors import ITEM_SIMILARITY_SQL_BODY
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, WS
+from reelrank.sources.tables import materialize
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf.item_similarity(inputs.movie_factors(spark, data_dir))
+    """The factor-cosine movie graph, computed once per call and reused by every join."""
+    return materialize(cf.item_similarity(inputs.movie_factors(spark, data_dir)))
 
 
 PAYLOADS_SQL = f"""

@@ -20,7 +20,7 @@ from reelrank.plans.factors import ITEM_SIMILARITY_SQL_BODY, USER_RECS_FROM_FACT
 from reelrank.plans.realtime import PAYLOADS_SQL, events, similarity_graph
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, AVERAGES, CLEAN_MOVIES, CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
 from reelrank.plans.statistics import GENRE_TOP_MOVIES_SQL
-from reelrank.sources.tables import publish, table_path
+from reelrank.sources.tables import materialize, publish, table_path
 
 
 def _page_size(col: str = "num") -> F.Column:
@@ -122,9 +122,9 @@ LEFT JOIN accepted a ON a.uid = c.uid AND a.score = bins.bin GROUP BY c.req_id,
 
 # ---------------------------------------------------------------- offline lists
 def _user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cf.user_recs(
+    return materialize(cf.user_recs(
         inputs.accepted_ratings(spark, data_dir), inputs.user_factors(spark, data_dir), inputs.movie_factors(spark, data_dir)
-    )
+    ))
 
 
 def hydrate_recs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +190,9 @@ SELECT p.uid, gt.rank, gt.mid, gt.avg FROM pick p JOIN gt ON gt.genre = p.genre
 
 # ---------------------------------------------------------------- blended lists
 def _text_neighbours(spark: SparkSession, data_dir: str, seeds: DataFrame, n: int) -> DataFrame:
-    from reelrank.constants import SEARCH_FIELDS
+    from reelrank.plans.search import scored_index
 
-    docs = catalog.movies_with_tags(inputs.movies(spark, data_dir), catalog.tags_by_movie(inputs.tags(spark, data_dir)))
-    scored = srch.scored_postings(srch.build_index(docs, SEARCH_FIELDS))
-    return srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), scored, 100)
+    return srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), scored_index(spark, data_dir), 100)
 
 
 def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE) -> DataFrame:

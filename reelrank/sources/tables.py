@@ -112,3 +112,12 @@ def _join(base: str, *parts: str) -> str:
     if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", out) or out.startswith("/"):
         return out
     return os.path.abspath(out)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate used several times once, into the shared checkpoint folder.
+
+    This cuts the lineage: later uses read the saved rows, and a lost
+    executor does not force the upstream work to run again.
+    """
+    return df.checkpoint(eager=True)
