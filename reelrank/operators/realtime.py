@@ -13,6 +13,7 @@ from reelrank.constants import LIKE_THRESHOLD, RATING_MARKER, STREAM_CANDIDATES,
 from reelrank.functions.numbers import is_decimal, is_long, plain_double
 from reelrank.functions.text import strip_ws
 from reelrank.functions.timefmt import epoch_seconds
+from reelrank.operators.joins import anti_join_large
 from reelrank.operators.ranking import by_score, top_k
 
 EVENT_KEY = ["uid", "mid", "score", "timestamp"]
@@ -96,8 +97,8 @@ def triggers(recent: DataFrame) -> DataFrame:
 
 
 def rated_set(accepted: DataFrame, events: DataFrame) -> DataFrame:
-    """Distinct (uid, mid) the user has rated offline or online."""
-    return accepted.select("uid", "mid").unionByName(events.select("uid", "mid")).distinct()
+    """(uid, mid) pairs the user has rated offline or online, repeats included (for anti joins)."""
+    return accepted.select("uid", "mid").unionByName(events.select("uid", "mid"))
 
 
 def stream_candidates(
@@ -111,7 +112,7 @@ def stream_candidates(
         sims.select(F.col("src_mid").alias("trigger_mid"), "mid", F.col("score").alias("sim")),
         "trigger_mid",
     )
-    unrated = neighbours.join(rated, ["uid", "mid"], "left_anti")
+    unrated = anti_join_large(neighbours, rated, ["uid", "mid"])
     return top_k(unrated, ["uid"], [by_score("sim"), F.asc("mid")], k).select(
         "uid", F.col("rank").cast("int").alias("rank"), "mid", "sim"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.constants import BM25_B, BM25_K1, SEARCH_FIELDS
 from reelrank.functions.text import strip_ws, tokens
+from reelrank.operators.joins import checked_broadcast
 from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.similarity import block_count
 
@@ -58,7 +59,7 @@ def scored_postings(postings: DataFrame, k1: float = BM25_K1, b: float = BM25_B)
     norm = F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
     return (
         postings.join(doc_freq, ["field", "term"])
-        .join(F.broadcast(stats), "field")
+        .join(F.broadcast(stats), "field")  # one row per text field
         .withColumn("idf", idf)
         .withColumn("bm25", F.col("idf") * F.col("tf") * (k1 + 1) / norm)
     )
@@ -92,7 +93,8 @@ def fuzzy_search(queries: DataFrame, scored: DataFrame, n: int = 100, field: str
         F.col("q").isNotNull() & (F.col("q") != "")
     )
     postings = scored.where(F.col("field") == field)
-    vocab = postings.select("term").distinct()
+    # The vocabulary of one field grows with the catalogue, not with the requests.
+    vocab = checked_broadcast(postings.select("term").distinct())
     pairs = q.crossJoin(vocab).withColumn(
         "edits", F.levenshtein("q", "term", 2)
     ).where((F.col("edits") >= 0) & (F.col("edits") <= allowed_edits(F.length("q"))))

@@ -13,6 +13,7 @@ from reelrank.constants import DEFAULT_PAGE_SIZE
 from reelrank.operators import blend, catalog, stats
 from reelrank.operators import collaborative as cf
 from reelrank.operators import ranking
+from reelrank.operators.joins import anti_join_large
 from reelrank.operators import realtime as rt
 from reelrank.operators import search as srch
 from reelrank.plans import inputs
@@ -147,7 +148,7 @@ def nest_recs(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def exclude_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offline user lists without the movies the user ever rated, offline or online."""
     rated = rt.rated_set(inputs.accepted_ratings(spark, data_dir), events(spark, data_dir))
-    return _user_recs(spark, data_dir).join(rated, ["uid", "mid"], "left_anti")
+    return anti_join_large(_user_recs(spark, data_dir), rated, ["uid", "mid"])
 
 
 EXCLUDE_RATED_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL}),

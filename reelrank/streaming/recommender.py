@@ -10,6 +10,7 @@ rewrites the same version from the same inputs: no loss and no double effect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.constants import STREAM_CANDIDATES, STREAM_HISTORY, STREAM_RECENT
 from reelrank.operators import maintenance as mt
@@ -37,6 +38,23 @@ def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
     return rt.parse_events(payloads)
 
 
+def bucket_of(uid_col: str = "uid", buckets: int = 64) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(uid_col)), F.lit(buckets)).cast("int")
+
+
+def publish_rated_by_bucket(base_ratings: DataFrame, path: str, buckets: int) -> DataFrame:
+    """The base (uid, mid) pairs laid out in folders by a hash bucket of uid, written once.
+
+    A micro-batch then reads only the buckets of the users it touches
+    (partition pruning) instead of scanning every base rating.
+    """
+    spark = base_ratings.sparkSession
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not fs_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(fs_path):
+        write_table(base_ratings.select("uid", "mid").withColumn("b", bucket_of("uid", buckets)), path, ["b"])
+    return spark.read.parquet(path)
+
+
 def recommender_batch(
     spark: SparkSession,
     home: str,
@@ -44,6 +62,7 @@ def recommender_batch(
     sims: DataFrame,
     batch: DataFrame,
     batch_id: int,
+    rated_buckets: int = 64,
     history_cap: int = STREAM_HISTORY,
     n_recent: int = STREAM_RECENT,
     k: int = STREAM_CANDIDATES,
@@ -61,11 +80,9 @@ def recommender_batch(
             f"{home}/online_ratings", batch_id,
         )
         recent = rt.history_positions(history.join(users, "uid", "left_semi"), n_recent)
-        rated = (
-            base_ratings.join(users, "uid", "left_semi").select("uid", "mid")
-            .unionByName(online.join(users, "uid", "left_semi").select("uid", "mid"))
-            .distinct()
-        )
+        touched = [r.b for r in users.select(bucket_of("uid", rated_buckets).alias("b")).distinct().collect()]
+        base_rated = base_ratings.where(F.col("b").isin(touched)).join(users, "uid", "left_semi")
+        rated = base_rated.select("uid", "mid").unionByName(online.join(users, "uid", "left_semi").select("uid", "mid"))
         cands = rt.stream_candidates(rt.triggers(recent), sims, rated, k)
         fresh = rt.score_candidates(cands, recent, sims)
         stored = _previous(spark, f"{home}/recs", batch_id)
@@ -78,12 +95,17 @@ def recommender_batch(
 
 def start_streaming_recommender(
     spark: SparkSession, lines: DataFrame, base_ratings: DataFrame, sims: DataFrame, home: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, rated_buckets: int = 64,
 ):
-    """Start the recommender over a stream of log rows; state and lists live under `home`."""
+    """Start the recommender over a stream of log rows; state and lists live under `home`.
+
+    `base_ratings` are the accepted offline ratings; their (uid, mid) pairs are
+    laid out by uid bucket once, before the first micro-batch.
+    """
+    rated = publish_rated_by_bucket(base_ratings, f"{home}/base_rated", rated_buckets)
     return (
         lines.writeStream.foreachBatch(
-            lambda df, batch_id: recommender_batch(spark, home, base_ratings, sims, df, batch_id)
+            lambda df, batch_id: recommender_batch(spark, home, rated, sims, df, batch_id, rated_buckets)
         )
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
