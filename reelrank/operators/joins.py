@@ -30,8 +30,8 @@ def anti_join_large(small: DataFrame, large: DataFrame, keys: Sequence[str],
     join runs between two small tables. Otherwise both sides shuffle.
     """
     keys = list(keys)
-    probe = small.select(*keys).distinct()
-    if not fits_broadcast(probe, max_rows):
+    probe = small.select(*keys).distinct().checkpoint(eager=True)
+    if probe.count() > max_rows:
         return small.join(large.select(*keys), keys, "left_anti")
     present = large.select(*keys).join(F.broadcast(probe), keys, "left_semi")
     return small.join(present, keys, "left_anti")

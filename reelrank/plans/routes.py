@@ -18,7 +18,8 @@ from reelrank.operators import realtime as rt
 from reelrank.operators import search as srch
 from reelrank.plans import inputs
 from reelrank.plans.factors import ITEM_SIMILARITY_SQL_BODY, USER_RECS_FROM_FACTORS_SQL
-from reelrank.plans.realtime import PAYLOADS_SQL, events, similarity_graph
+from reelrank.plans.realtime import PAYLOADS_SQL
+from reelrank.plans.site import SiteData
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, AVERAGES, CLEAN_MOVIES, CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
 from reelrank.plans.statistics import GENRE_TOP_MOVIES_SQL
 from reelrank.sources.tables import materialize, publish, table_path
@@ -28,25 +29,25 @@ def _page_size(col: str = "num") -> F.Column:
     return F.coalesce(F.col(col), F.lit(DEFAULT_PAGE_SIZE))
 
 
-def _averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.average_scores(inputs.accepted_ratings(spark, data_dir))
+def _site(spark: SparkSession, data_dir: str, site: SiteData | None) -> SiteData:
+    return site if site is not None else SiteData(spark, data_dir)
 
 
 # ---------------------------------------------------------------- lookups
-def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_users(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Each named request resolved to a user id, with an existence flag."""
-    return catalog.lookup_users(inputs.requests(spark, data_dir), inputs.users(spark, data_dir))
+    s = _site(spark, data_dir, site)
+    return catalog.lookup_users(s.requests(), s.users)
 
 
 LOOKUP_USERS_SQL = """SELECT r.req_id, r.username, u.uid IS NOT NULL AS found, u.uid
 FROM api_requests r LEFT JOIN users u ON u.username = r.username WHERE r.username IS NOT NULL"""
 
 
-def lookup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_movies(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Movie detail requests with catalogue fields, average score and existence."""
-    return catalog.lookup_movies(
-        inputs.requests(spark, data_dir, "info"), inputs.movies(spark, data_dir), _averages(spark, data_dir)
-    )
+    s = _site(spark, data_dir, site)
+    return catalog.lookup_movies(s.requests("info"), s.movies, s.averages)
 
 
 LOOKUP_MOVIES_SQL = f"""WITH {ACCEPTED_RATINGS}, {AVERAGES}, {CLEAN_MOVIES[1:]}
@@ -56,11 +57,10 @@ FROM api_requests r LEFT JOIN clean_movies m ON m.mid = r.mid LEFT JOIN averages
 WHERE r.route = 'info'"""
 
 
-def lookup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_ratings(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """The caller's current rating of each requested movie, and whether one exists."""
-    return catalog.lookup_ratings(
-        inputs.requests(spark, data_dir), inputs.users(spark, data_dir), inputs.latest_ratings(spark, data_dir)
-    )
+    s = _site(spark, data_dir, site)
+    return catalog.lookup_ratings(s.requests(), s.users, s.latest)
 
 
 LOOKUP_RATINGS_SQL = f"""WITH {LATEST_RATINGS}
@@ -70,11 +70,10 @@ LEFT JOIN latest l ON l.uid = u.uid AND l.mid = r.mid
 WHERE r.mid IS NOT NULL"""
 
 
-def lookup_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_tags(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """All tags of a requested movie, or the caller's own tags on it."""
-    return catalog.lookup_tags(
-        inputs.requests(spark, data_dir, "tag", "mytag"), inputs.users(spark, data_dir), inputs.tags(spark, data_dir)
-    )
+    s = _site(spark, data_dir, site)
+    return catalog.lookup_tags(s.requests("tag", "mytag"), s.users, s.tags)
 
 
 LOOKUP_TAGS_SQL = f"""WITH {CLEAN_TAGS}
@@ -85,12 +84,10 @@ SELECT r.req_id, t.uid, t.mid, t.tag, t."timestamp" FROM api_requests r JOIN use
 JOIN clean_tags t ON t.mid = r.mid AND t.uid = u.uid WHERE r.route = 'mytag'"""
 
 
-def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def rated_movies(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """My-ratings requests: every catalogue movie the caller rated, with the caller's current score."""
-    return catalog.rated_movies(
-        inputs.requests(spark, data_dir, "myrate"), inputs.users(spark, data_dir),
-        inputs.latest_ratings(spark, data_dir), inputs.movies(spark, data_dir),
-    )
+    s = _site(spark, data_dir, site)
+    return catalog.rated_movies(s.requests("myrate"), s.users, s.latest, s.movies)
 
 
 RATED_MOVIES_SQL = f"""WITH {LATEST_RATINGS}, {CLEAN_MOVIES[1:]}
@@ -98,15 +95,14 @@ SELECT r.req_id, l.mid, m.name, l.score FROM api_requests r JOIN users u ON u.us
 JOIN latest l ON l.uid = u.uid JOIN clean_movies m ON m.mid = l.mid WHERE r.route = 'myrate'"""
 
 
-def stat_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def stat_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Rating-chart requests: the caller's count of accepted ratings at each half-star value.
 
     Only the callers' ratings are aggregated (semi join on the caller ids).
     """
-    reqs = catalog.callers(inputs.requests(spark, data_dir, "stat"), inputs.users(spark, data_dir)).select(
-        "req_id", F.col("caller").alias("uid")
-    )
-    mine = inputs.accepted_ratings(spark, data_dir).join(reqs.select("uid").distinct(), "uid", "left_semi")
+    s = _site(spark, data_dir, site)
+    reqs = catalog.callers(s.requests("stat"), s.users).select("req_id", F.col("caller").alias("uid"))
+    mine = s.accepted.join(reqs.select("uid").distinct(), "uid", "left_semi")
     counts = mine.groupBy("uid").agg(
         *[F.count_if(F.col("score") == F.lit(b)).alias(f"b{i}") for i, b in enumerate(stats.HALF_STAR_SCORES)]
     )
@@ -122,15 +118,10 @@ LEFT JOIN accepted a ON a.uid = c.uid AND a.score = bins.bin GROUP BY c.req_id,
 
 
 # ---------------------------------------------------------------- offline lists
-def _user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cf.user_recs(
-        inputs.accepted_ratings(spark, data_dir), inputs.user_factors(spark, data_dir), inputs.movie_factors(spark, data_dir)
-    ))
-
-
-def hydrate_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hydrate_recs(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Offline user lists with movie name, genres and average score; unknown movies drop out."""
-    hydrated = catalog.hydrate(_user_recs(spark, data_dir), inputs.movies(spark, data_dir), _averages(spark, data_dir))
+    s = _site(spark, data_dir, site)
+    hydrated = catalog.hydrate(s.user_recs, s.movies, s.averages)
     return hydrated.select("uid", "rank", "mid", "score", "name", "genres", "avg")
 
 
@@ -142,13 +133,13 @@ FROM ur JOIN clean_movies m ON m.mid = ur.mid LEFT JOIN averages a ON a.mid = ur
 def nest_recs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the offline user lists as one nested (mid, score) array per user."""
     out = out_dir or table_path(spark, "export")
-    return publish(ranking.nest_recs(_user_recs(spark, data_dir)), f"{out}/user_recs_nested")
+    return publish(ranking.nest_recs(SiteData(spark, data_dir).user_recs), f"{out}/user_recs_nested")
 
 
-def exclude_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_rated(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Offline user lists without the movies the user ever rated, offline or online."""
-    rated = rt.rated_set(inputs.accepted_ratings(spark, data_dir), events(spark, data_dir))
-    return anti_join_large(_user_recs(spark, data_dir), rated, ["uid", "mid"])
+    s = _site(spark, data_dir, site)
+    return anti_join_large(s.user_recs, rt.rated_set(s.accepted, s.events), ["uid", "mid"])
 
 
 EXCLUDE_RATED_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL}),
@@ -158,11 +149,11 @@ SELECT * FROM ur WHERE NOT EXISTS (
   SELECT 1 FROM (SELECT uid, mid FROM accepted UNION ALL SELECT uid, mid FROM ev) r WHERE r.uid = ur.uid AND r.mid = ur.mid)"""
 
 
-def same_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Similar-movie requests: the requested movie's best neighbours by factor cosine."""
-    reqs = inputs.requests(spark, data_dir, "same").select("req_id", F.col("mid").alias("src_mid"), _page_size().alias("k"))
-    sims = similarity_graph(spark, data_dir)
-    return reqs.join(sims, "src_mid").where(F.col("rank") <= F.col("k")).select("req_id", "rank", "mid", "score")
+    s = _site(spark, data_dir, site)
+    reqs = s.requests("same").select("req_id", F.col("mid").alias("src_mid"), _page_size().alias("k"))
+    return reqs.join(s.similarity, "src_mid").where(F.col("rank") <= F.col("k")).select("req_id", "rank", "mid", "score")
 
 
 SAME_ROUTE_SQL = f"""WITH {ITEM_SIMILARITY_SQL_BODY}
@@ -170,15 +161,11 @@ SELECT r.req_id, s.rank, s.mid, s.score FROM api_requests r JOIN sims s ON s.src
 WHERE r.route = 'same' AND s.rank <= coalesce(r.num, 6)"""
 
 
-def _genre_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.genre_top_movies(inputs.movies(spark, data_dir), _averages(spark, data_dir))
-
-
-def cold_start_recs(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
+def cold_start_recs(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0,
+                    site: SiteData | None = None) -> DataFrame:
     """Genre fallback lists for users without offline recommendations."""
-    return blend.cold_start_recs(
-        inputs.users(spark, data_dir), _user_recs(spark, data_dir), _genre_top(spark, data_dir), n, seed
-    )
+    s = _site(spark, data_dir, site)
+    return blend.cold_start_recs(s.users, s.user_recs, s.genre_top, n, seed)
 
 
 COLD_START_RECS_SQL = f"""WITH ur AS ({USER_RECS_FROM_FACTORS_SQL}),
@@ -190,33 +177,29 @@ SELECT p.uid, gt.rank, gt.mid, gt.avg FROM pick p JOIN gt ON gt.genre = p.genre
 
 
 # ---------------------------------------------------------------- blended lists
-def _text_neighbours(spark: SparkSession, data_dir: str, seeds: DataFrame, n: int) -> DataFrame:
-    from reelrank.plans.search import scored_index
-
-    return srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), scored_index(spark, data_dir), 100)
-
+def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE,
+                site: SiteData | None = None) -> DataFrame:
+    """Weighted blend of factor neighbours and text neighbours of the user's latest rated movie and the real-time list.
 
-def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Weighted blend of factor neighbours and text neighbours of the user's latest rated movie and the real-time list."""
-    users = inputs.users(spark, data_dir)
-    seeds = blend.latest_rated_movie(inputs.latest_ratings(spark, data_dir))
-    sims = similarity_graph(spark, data_dir)
-    stream = rt.realtime_recs(events(spark, data_dir), inputs.accepted_ratings(spark, data_dir), sims)
-    return blend.hybrid_recs(users, seeds, sims, _text_neighbours(spark, data_dir, seeds, n), stream, n)
+    Text neighbours are computed only for movies that are some user's seed.
+    """
+    s = _site(spark, data_dir, site)
+    seeds = materialize(blend.latest_rated_movie(s.latest))
+    text = srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), s.search_index, 100)
+    return blend.hybrid_recs(s.users, seeds, s.similarity, text, s.realtime_recs, n)
 
 
-def wish_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def wish_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Wish-list requests: the caller's offline list, or the preferred-genre fallback, with movie details."""
-    reqs = catalog.callers(inputs.requests(spark, data_dir, "wish"), inputs.users(spark, data_dir)).select(
-        "req_id", F.col("caller").alias("uid"), _page_size().alias("k")
-    )
-    recs = _user_recs(spark, data_dir)
-    cold = blend.cold_start_recs(inputs.users(spark, data_dir), recs, _genre_top(spark, data_dir), 10, 0)
+    s = _site(spark, data_dir, site)
+    reqs = catalog.callers(s.requests("wish"), s.users).select("req_id", F.col("caller").alias("uid"), _page_size().alias("k"))
+    recs = s.user_recs
+    cold = blend.cold_start_recs(s.users, recs, s.genre_top, 10, 0)
     lists = recs.select("uid", "rank", "mid", F.lit("cf").alias("source")).unionByName(
         cold.select("uid", "rank", "mid", F.lit("genre").alias("source"))
     )
     picked = reqs.join(lists, "uid").where(F.col("rank") <= F.col("k"))
-    return catalog.hydrate(picked, inputs.movies(spark, data_dir), _averages(spark, data_dir), ("name",)).select(
+    return catalog.hydrate(picked, s.movies, s.averages, ("name",)).select(
         "req_id", "rank", "mid", "source", "name", "avg"
     )
 
@@ -232,20 +215,19 @@ FROM c JOIN lists l ON l.uid = c.uid JOIN clean_movies m ON m.mid = l.mid LEFT J
 WHERE l.rank <= c.k"""
 
 
-def home_lists_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_lists_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Hot, most-rated and newest lists for each request, cut to the request's size, with details.
 
     The lists are prefixes of one ordering each, so every list is computed
     once at the largest requested size and each request keeps its prefix.
     """
-    reqs = inputs.requests(spark, data_dir, "hot", "rate", "new").select("req_id", "route", _page_size().alias("k"))
+    s = _site(spark, data_dir, site)
+    reqs = s.requests("hot", "rate", "new").select("req_id", "route", _page_size().alias("k"))
     largest = reqs.agg(F.max("k")).first()[0] or 0
     if largest <= 0:
         return reqs.select("req_id", F.lit(0).alias("rank"), F.lit(None).cast("bigint").alias("mid"),
                            F.lit(None).cast("string").alias("name"), F.lit(0.0).alias("avg")).where("false")
-    accepted = inputs.accepted_ratings(spark, data_dir)
-    movies = inputs.movies(spark, data_dir)
-    avgs = stats.average_scores(accepted)
+    accepted, movies, avgs = s.accepted, s.movies, s.averages
     lists = (
         stats.hot_movies(stats.monthly_rating_counts(accepted), largest).select("rank", "mid", F.lit("hot").alias("route"))
         .unionByName(stats.most_rated(stats.rating_counts(accepted), largest).select("rank", "mid", F.lit("rate").alias("route")))
@@ -270,19 +252,19 @@ JOIN clean_movies m ON m.mid = l.mid LEFT JOIN averages a ON a.mid = l.mid
 WHERE r.route IN ('hot', 'rate', 'new')"""
 
 
-def guess_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def guess_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Home-page guess requests: the caller's blended list, else the genre fallback, with details."""
-    users = inputs.users(spark, data_dir)
-    reqs = catalog.callers(inputs.requests(spark, data_dir, "guess"), users).select(
+    s = _site(spark, data_dir, site)
+    reqs = catalog.callers(s.requests("guess"), s.users).select(
         "req_id", F.col("caller").alias("uid"), _page_size().alias("k")
     )
-    hybrid = hybrid_recs(spark, data_dir, DEFAULT_PAGE_SIZE)
-    cold = blend.cold_start_recs(users, hybrid, _genre_top(spark, data_dir), 10, 0)
+    hybrid = hybrid_recs(spark, data_dir, DEFAULT_PAGE_SIZE, site=s)
+    cold = blend.cold_start_recs(s.users, hybrid, s.genre_top, 10, 0)
     lists = hybrid.select("uid", "rank", "mid", "score", F.lit("hybrid").alias("source")).unionByName(
         cold.select("uid", "rank", "mid", F.col("avg").alias("score"), F.lit("genre").alias("source"))
     )
     picked = reqs.join(lists, "uid").where(F.col("rank") <= F.col("k"))
-    return catalog.hydrate(picked, inputs.movies(spark, data_dir), _averages(spark, data_dir), ("name", "genres")).select(
+    return catalog.hydrate(picked, s.movies, s.averages, ("name", "genres")).select(
         "req_id", "rank", "mid", "source", "score", "name", "genres", "avg"
     )
 
@@ -304,36 +286,36 @@ def serve_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             mid.cast("bigint").alias("mid"), value.cast("double").alias("value"), label.cast("string").alias("label"),
         )
 
-    movies = inputs.movies(spark, data_dir).select("mid", "name")
-    info = lookup_movies(spark, data_dir)
-    stat = stat_route(spark, data_dir).withColumn(
+    s = SiteData(spark, data_dir)
+    movies = s.movies.select("mid", "name")
+    info = lookup_movies(spark, data_dir, s)
+    stat = stat_route(spark, data_dir, s).withColumn(
         "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("bin"))
     )
-    tags = lookup_tags(spark, data_dir).withColumn(
+    tags = lookup_tags(spark, data_dir, s).withColumn(
         "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("timestamp", "tag", "uid"))
     )
-    mine = rated_movies(spark, data_dir).withColumn(
+    mine = rated_movies(spark, data_dir, s).withColumn(
         "rank", F.row_number().over(Window.partitionBy("req_id").orderBy("mid"))
     )
-    reqs = inputs.requests(spark, data_dir)
-    routes_of = reqs.select("req_id", "route")
+    routes_of = s.requests().select("req_id", "route")
     parts = [
         shaped(info, "info", F.lit(1), F.col("mid"), F.col("avg"), F.col("name")),
         shaped(stat, "stat", F.col("rank"), F.lit(None), F.col("count"), F.col("bin")),
         shaped(tags.join(routes_of, "req_id"), "tag", F.col("rank"), F.col("mid"), F.col("timestamp"), F.col("tag"))
         .drop("route").join(routes_of, "req_id").select("req_id", "route", "rank", "mid", "value", "label"),
         shaped(mine, "myrate", F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
-        shaped(same_route(spark, data_dir).join(movies, "mid", "left"), "same",
+        shaped(same_route(spark, data_dir, s).join(movies, "mid", "left"), "same",
                F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
-        shaped(search_plans.search_movies(spark, data_dir).join(movies, "mid", "left"), "search",
+        shaped(search_plans.search_movies(spark, data_dir, site=s).join(movies, "mid", "left"), "search",
                F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
-        shaped(search_plans.fuzzy_genre_search(spark, data_dir).join(movies, "mid", "left"), "genres",
+        shaped(search_plans.fuzzy_genre_search(spark, data_dir, site=s).join(movies, "mid", "left"), "genres",
                F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
-        shaped(home_lists_route(spark, data_dir).join(routes_of, "req_id"), "", F.col("rank"), F.col("mid"),
+        shaped(home_lists_route(spark, data_dir, s).join(routes_of, "req_id"), "", F.col("rank"), F.col("mid"),
                F.col("avg"), F.col("name")).drop("route").join(routes_of, "req_id")
         .select("req_id", "route", "rank", "mid", "value", "label"),
-        shaped(wish_route(spark, data_dir), "wish", F.col("rank"), F.col("mid"), F.col("avg"), F.col("name")),
-        shaped(guess_route(spark, data_dir), "guess", F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
+        shaped(wish_route(spark, data_dir, s), "wish", F.col("rank"), F.col("mid"), F.col("avg"), F.col("name")),
+        shaped(guess_route(spark, data_dir, s), "guess", F.col("rank"), F.col("mid"), F.col("score"), F.col("name")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ from reelrank.operators import collaborative as cf
 from reelrank.operators import ranking
 from reelrank.operators import realtime as rt
 from reelrank.plans import factors, inputs, maintenance, realtime, routes, statistics
+from reelrank.plans.site import SiteData
 
 from .conftest import sf_dir
 
@@ -193,7 +194,7 @@ def cf_register(users, signups):
 
 def test_nest_recs_round_trip(spark):
     d = sf_dir("sf0.01")
-    flat = routes._user_recs(spark, d)
+    flat = SiteData(spark, d).user_recs
     nested = routes.nest_recs(spark, d)
     back = ranking.unnest_recs(nested)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, flat.collect()))
@@ -201,5 +202,5 @@ def test_nest_recs_round_trip(spark):
 
 def test_no_row_udfs_or_cartesian_in_user_recs(spark):
     d = sf_dir("sf0.01")
-    plan = routes._user_recs(spark, d)._jdf.queryExecution().executedPlan().toString()
+    plan = cf.user_recs(inputs.accepted_ratings(spark, d), inputs.user_factors(spark, d), inputs.movie_factors(spark, d))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
