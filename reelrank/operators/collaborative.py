@@ -10,7 +10,13 @@ from pyspark.sql import types as T
 from reelrank.constants import ALS_ITERATIONS, ALS_RANK, ALS_REG, SIMILARITY_THRESHOLD, USER_RECS_SIZE
 from reelrank.functions.vectors import dot
 from reelrank.operators.ranking import by_score, top_k
-from reelrank.operators.similarity import cosine_pairs, top_dot_products
+from reelrank.operators.similarity import (
+    cosine_pairs,
+    grouped_cosine_pairs,
+    nonzero_vectors,
+    simhash_bands,
+    top_dot_products,
+)
 
 INT_MAX = 2**31 - 1
 
@@ -130,44 +136,25 @@ def item_similarity(movie_factors: DataFrame, threshold: float = SIMILARITY_THRE
 def approx_item_similarity(
     movie_factors: DataFrame,
     threshold: float = SIMILARITY_THRESHOLD,
-    bucket_length: float = 1.0,
-    num_tables: int = 12,
+    bands: int = 24,
+    bits: int = 6,
     seed: int = 7,
 ) -> DataFrame:
-    """Near-neighbour pairs by random-projection LSH on unit vectors, scored exactly.
-
-    For unit vectors |a - b|^2 = 2 - 2 cos, so cosine above t is distance
-    below sqrt(2 - 2t). The LSH join only compares vectors sharing a bucket in
-    some hash table; every candidate is re-scored exactly and filtered.
+    """Near-neighbour movie pairs found by sign-random-projection LSH, each scored exactly.
+
+    Vectors are compared only within a shared (band, key) bucket, about
+    bands / 2**bits of all pairs. A pair exactly at the threshold (angle
+    0.927) shares a band with probability 1 - (1 - 0.705**bits)**bands,
+    0.96 with the defaults, and more similar pairs more often. Every
+    candidate is re-scored with its exact cosine and kept only above the
+    threshold, in both directions.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    base = movie_factors.where(
-        F.col("features").isNotNull() & (dot("features", "features") > 0)
-    ).select("mid", F.col("features").cast("array<double>").alias("f"))
-    unit = base.withColumn("n", F.sqrt(dot("f", "f"))).select(
-        "mid", "f", array_to_vector(F.transform(
-            "f", lambda x: F.when(F.col("n") > 0, x / F.col("n")).otherwise(F.lit(0.0))
-        )).alias("v"),
-    )
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=num_tables, seed=seed
-    ).fit(unit)
-    radius = (2.0 - 2.0 * threshold) ** 0.5 + 1e-9
-    joined = lsh.approxSimilarityJoin(unit, unit, radius, distCol="d")
-    cand = joined.select(
-        F.col("datasetA.mid").alias("a"), F.col("datasetB.mid").alias("b"),
-        F.col("datasetA.f").alias("fa"), F.col("datasetB.f").alias("fb"),
-    ).where(F.col("a") < F.col("b"))
-    scored = cand.select(
-        "a", "b",
-        F.try_divide(dot("fa", "fb"), F.sqrt(dot("fa", "fa")) * F.sqrt(dot("fb", "fb"))).alias("score"),
-    ).where(F.col("score") > F.lit(threshold))
-    both = scored.select(F.col("a").alias("src_mid"), F.col("b").alias("mid"), "score").unionByName(
-        scored.select(F.col("b").alias("src_mid"), F.col("a").alias("mid"), "score")
+    clean = nonzero_vectors(movie_factors, "features")
+    banded = simhash_bands(clean, "mid", "features", bands, bits, seed)
+    pairs = grouped_cosine_pairs(banded, ["band", "key"], threshold)
+    return pairs.dropDuplicates(["src", "dst"]).select(
+        F.col("src").alias("src_mid"), F.col("dst").alias("mid"), "score"
     )
-    return both
 
 
 TUNING_SCHEMA = T.StructType([

@@ -59,18 +59,35 @@ def cosine_pairs(
     Zero and null vectors are left out. Both directions of a pair carry the
     same score, computed once as dot / (|a| * |b|) in double precision.
     """
-    clean = nonzero_vectors(vectors, vec_col)
-    n_blocks = block_count(clean.count(), block_rows)
-    # Block pair (i, j) with i <= j: block i goes left of pairs (i, i..B-1),
-    # block j goes right of pairs (0..j, j). Each side is its own projection
-    # so the two cogrouped inputs carry distinct attributes.
-    left = _with_block(clean, id_col, vec_col, n_blocks).select(
-        "id", "vec", F.col("block").alias("lb"),
-        F.explode(F.sequence(F.col("block"), F.lit(n_blocks - 1))).alias("rb"),
+    clean = nonzero_vectors(vectors, vec_col).select(
+        F.lit(0).alias("grp"), F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).cast("array<double>").alias("vec")
     )
-    right = _with_block(clean, id_col, vec_col, n_blocks).select(
-        "id", "vec", F.col("block").alias("rb"),
-        F.explode(F.sequence(F.lit(0), F.col("block"))).alias("lb"),
+    return grouped_cosine_pairs(clean, ["grp"], threshold, block_rows)
+
+
+def grouped_cosine_pairs(
+    rows: DataFrame, group_cols: list[str], threshold: float, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """All-pairs cosine within each group of (group..., id, vec) rows, block against block.
+
+    Each group is cut into ceil(size / block_rows) hashed blocks, so a group
+    holding a third of all rows still spreads over many tasks; block pair
+    (i, j) with i <= j is one cogrouped group scored with one matrix product.
+    """
+    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("nb")
+    )
+    blocked = rows.join(sizes, group_cols).withColumn(
+        "block", F.pmod(F.xxhash64(F.col("id")), F.col("nb")).cast("int")
+    )
+    # Block i goes left of pairs (i, i..nb-1), block j right of pairs (0..j, j);
+    # fresh aliases keep the two cogrouped sides apart.
+    keep = [F.col(c).alias(c) for c in group_cols] + [F.col("id").alias("id"), F.col("vec").alias("vec")]
+    left = blocked.select(
+        *keep, F.col("block").alias("lb"), F.explode(F.sequence(F.col("block"), F.col("nb") - 1)).alias("rb")
+    )
+    right = blocked.select(
+        *keep, F.col("block").alias("rb"), F.explode(F.sequence(F.lit(0), F.col("block"))).alias("lb")
     )
 
     def kernel(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
@@ -86,21 +103,50 @@ def cosine_pairs(
             mask &= np.triu(np.ones_like(mask, dtype=bool), 1)
         li, ri = np.nonzero(mask)
         a, b, s = lid[li], rid[ri], sims[li, ri]
-        keep = a != b
-        a, b, s = a[keep], b[keep], s[keep]
+        keep_pairs = a != b
+        a, b, s = a[keep_pairs], b[keep_pairs], s[keep_pairs]
         return pd.DataFrame({
             "src": np.concatenate([a, b]),
             "dst": np.concatenate([b, a]),
             "score": np.concatenate([s, s]),
         })
 
+    keys = group_cols + ["lb", "rb"]
     return (
-        left.groupBy("lb", "rb")
-        .cogroup(right.groupBy("lb", "rb"))
+        left.groupBy(*keys)
+        .cogroup(right.groupBy(*keys))
         .applyInPandas(kernel, "src bigint, dst bigint, score double")
     )
 
 
+def simhash_bands(
+    vectors: DataFrame, id_col: str, vec_col: str, bands: int, bits: int, seed: int
+) -> DataFrame:
+    """(band, key, id, vec): each vector's sign pattern against `bits` random hyperplanes per band.
+
+    Vectors at angle t agree on one hyperplane with probability 1 - t / pi,
+    so similar vectors tend to share a key in some band. The hyperplanes of
+    band j come from a generator seeded with (seed, j), identical in every task.
+    """
+    def signatures(batches):
+        planes = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            ids, m = _matrix(pdf)
+            out = []
+            for band in range(bands):
+                if band not in planes:
+                    planes[band] = np.random.default_rng([seed, band]).normal(size=(m.shape[1], bits))
+                signs = (m @ planes[band]) > 0
+                keys = (signs * (1 << np.arange(bits))).sum(axis=1).astype(np.int64)
+                out.append(pd.DataFrame({"band": band, "key": keys, "id": ids, "vec": list(m)}))
+            yield pd.concat(out, ignore_index=True)
+
+    base = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
+    return base.mapInPandas(signatures, "band int, key bigint, id bigint, vec array<double>")
+
+
 def top_dot_products(
     left: DataFrame,
     right: DataFrame,
