@@ -72,11 +72,13 @@ def _check_int_ids(ratings: DataFrame) -> None:
         raise ValueError("ALS needs user and movie ids within the 32-bit integer range")
 
 
-def als_estimator(rank: int = ALS_RANK, iters: int = ALS_ITERATIONS, reg: float = ALS_REG, seed: int = 0) -> ALS:
+def als_estimator(rank: int = ALS_RANK, iters: int = ALS_ITERATIONS, reg: float = ALS_REG, seed: int = 0,
+                  blocks: int = 10) -> ALS:
     return ALS(
         rank=rank, maxIter=iters, regParam=reg, seed=seed,
         userCol="uid", itemCol="mid", ratingCol="score",
         implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
@@ -87,7 +89,9 @@ def train_als(latest: DataFrame, rank: int = ALS_RANK, iters: int = ALS_ITERATIO
     data = latest.select(
         F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"), "score"
     )
-    return als_estimator(rank, iters, reg, seed).fit(data)
+    # One factor block per core of the cluster, so every core solves a share.
+    blocks = max(2, latest.sparkSession.sparkContext.defaultParallelism)
+    return als_estimator(rank, iters, reg, seed, blocks).fit(data)
 
 
 def model_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:

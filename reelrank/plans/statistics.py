@@ -173,14 +173,23 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 def statistics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write rating counts, monthly counts, averages and the per-genre top ten; return the top ten.
 
-    The accepted ratings are scanned once per output; the averages table is
-    written first and the genre ranking reads it back instead of recomputing.
+    The rating table is scanned once: the monthly table keeps each
+    (month, movie)'s count and score sum, and the per-movie counts and
+    averages are rolled up from it (half-star sums are exact in double
+    precision). The genre ranking reads the published averages back.
     """
     out = out_dir or table_path(spark, "statistics")
     accepted = inputs.accepted_ratings(spark, data_dir)
-    write_table(stats.rating_counts(accepted), f"{out}/rate_more_movies")
-    write_table(stats.monthly_rating_counts(accepted), f"{out}/rate_more_recently_movies")
-    avgs = publish(stats.average_scores(accepted), f"{out}/average_movies")
+    monthly = publish(
+        stats.rating_months(accepted).groupBy("yearmonth", "mid").agg(
+            F.count(F.lit(1)).alias("count"), F.sum("score").alias("score_sum")
+        ),
+        f"{out}/monthly_partials",
+    )
+    write_table(monthly.select("yearmonth", "mid", "count"), f"{out}/rate_more_recently_movies")
+    per_movie = monthly.groupBy("mid").agg(F.sum("count").alias("count"), F.sum("score_sum").alias("score_sum"))
+    write_table(per_movie.select("mid", "count"), f"{out}/rate_more_movies")
+    avgs = publish(per_movie.select("mid", (F.col("score_sum") / F.col("count")).alias("avg")), f"{out}/average_movies")
     top = stats.genre_top_movies(inputs.movies(spark, data_dir), avgs)
     return publish(top, f"{out}/genres_top_movies")
 
