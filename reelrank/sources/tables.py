@@ -121,3 +121,56 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force the upstream work to run again.
     """
     return df.checkpoint(eager=True)
+
+
+class BucketedTable:
+    """A table laid out in folders `b=<k>` by a hash bucket of a key column.
+
+    A change batch rewrites only the buckets it touches (Spark's dynamic
+    partition overwrite), so the cost of an update follows the batch, not
+    the table. Every rewritten bucket carries one marker row with a null key,
+    so a bucket whose last real row goes away is still replaced; readers drop
+    the marker rows.
+    """
+
+    def __init__(self, path: str, key: str, buckets: int):
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self, col: str | None = None):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def exists(self, spark: SparkSession) -> bool:
+        fs, hpath = _fs(spark, self.path)
+        return fs.exists(hpath)
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame | None:
+        from pyspark.sql import functions as F
+
+        if not self.exists(spark):
+            return None
+        df = spark.read.parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col("b").isin(buckets))
+        return df.where(F.col(self.key).isNotNull()).drop("b")
+
+    def overwrite_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace the listed buckets with `rows` (which must only hold keys of those buckets)."""
+        from pyspark.sql import functions as F
+
+        spark = rows.sparkSession
+        markers = spark.createDataFrame([(b,) for b in buckets], "b int")
+        for field in rows.schema.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        content = rows.withColumn("b", self.bucket()).unionByName(markers)
+        # Materialise first: the new buckets are computed from the old ones.
+        content = content.checkpoint(eager=True)
+        (
+            content.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("b")
+            .parquet(self.path)
+        )

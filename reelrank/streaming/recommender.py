@@ -1,34 +1,34 @@
 """The real-time recommender and the rating upsert as checkpointed streaming jobs.
 
-Each micro-batch of log lines is parsed (rejects are quarantined), folded
-into versioned tables, and used to refresh the lists of the users it
-touches. Table version n is written by micro-batch n from the newest version
-below n, and counts only once complete, so a batch replayed after a failure
-rewrites the same version from the same inputs: no loss and no double effect.
+Each micro-batch of log lines is parsed (rejects are quarantined per batch),
+folded into per-user tables kept in uid buckets, and used to refresh the lists
+of the users it touches; only the touched buckets are read and rewritten.
+Every fold is idempotent, so a micro-batch replayed from the checkpoint after
+a failure leaves the same tables: no loss and no double effect.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.constants import STREAM_CANDIDATES, STREAM_HISTORY, STREAM_RECENT
 from reelrank.operators import maintenance as mt
 from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.sources.schemas import RECS
-from reelrank.sources.tables import latest_version, publish, read_version, write_table, write_version
+from reelrank.sources.tables import BucketedTable, publish, write_table
 from reelrank.streaming.sources import log_source, read_log_stream, stream_home
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    v = latest_version(spark, path, below=batch_id)
-    return None if v is None else read_version(spark, path, v)
+# Buckets of the per-user tables; raise with the number of users so a bucket stays a few hundred MB.
+USER_BUCKETS = 16
 
 
-def _latest(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(spark, path)
-    return None if v is None else read_version(spark, path, v)
+def _tables(home: str, buckets: int) -> dict[str, BucketedTable]:
+    return {
+        name: BucketedTable(f"{home}/{name}", "uid", buckets)
+        for name in ("history", "online_ratings", "recs")
+    }
 
 
 def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
@@ -38,74 +38,79 @@ def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
     return rt.parse_events(payloads)
 
 
-def bucket_of(uid_col: str = "uid", buckets: int = 64) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(uid_col)), F.lit(buckets)).cast("int")
-
-
-def publish_rated_by_bucket(base_ratings: DataFrame, path: str, buckets: int) -> DataFrame:
-    """The base (uid, mid) pairs laid out in folders by a hash bucket of uid, written once.
+def publish_rated_by_bucket(base_ratings: DataFrame, table: BucketedTable) -> None:
+    """The base (uid, mid) pairs laid out by uid bucket, written once before the first micro-batch.
 
     A micro-batch then reads only the buckets of the users it touches
     (partition pruning) instead of scanning every base rating.
     """
     spark = base_ratings.sparkSession
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if not fs_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(fs_path):
-        write_table(base_ratings.select("uid", "mid").withColumn("b", bucket_of("uid", buckets)), path, ["b"])
-    return spark.read.parquet(path)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(table.path + "/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        write_table(base_ratings.select("uid", "mid").withColumn("b", table.bucket()), table.path, ["b"])
 
 
 def recommender_batch(
     spark: SparkSession,
     home: str,
-    base_ratings: DataFrame,
+    rated_table: BucketedTable,
     sims: DataFrame,
     batch: DataFrame,
     batch_id: int,
-    rated_buckets: int = 64,
+    buckets: int = USER_BUCKETS,
     history_cap: int = STREAM_HISTORY,
     n_recent: int = STREAM_RECENT,
     k: int = STREAM_CANDIDATES,
 ) -> None:
-    """Fold one micro-batch into history, online ratings and the real-time lists."""
+    """Fold one micro-batch into history, online ratings and the real-time lists.
+
+    Only the uid buckets of the batch's users are read and rewritten. Each
+    step is idempotent (histories keep the smallest seq per event, online
+    changes compare seqs, lists are recomputed from both), so a batch replayed
+    after a failure, even after a partial commit, leaves the same tables.
+    """
+    tables = _tables(home, buckets)
     events = parse_batch(batch, home, batch_id).persist()
     try:
         users = events.select("uid").distinct()
-        history = write_version(
-            rt.merge_history(_previous(spark, f"{home}/history", batch_id), events, history_cap),
-            f"{home}/history", batch_id,
-        )
-        online = write_version(
-            mt.merge_online_changes(_previous(spark, f"{home}/online_ratings", batch_id), events),
-            f"{home}/online_ratings", batch_id,
-        )
-        recent = rt.history_positions(history.join(users, "uid", "left_semi"), n_recent)
-        touched = [r.b for r in users.select(bucket_of("uid", rated_buckets).alias("b")).distinct().collect()]
-        base_rated = base_ratings.where(F.col("b").isin(touched)).join(users, "uid", "left_semi")
-        rated = base_rated.select("uid", "mid").unionByName(online.join(users, "uid", "left_semi").select("uid", "mid"))
+        touched = [r.b for r in users.select(tables["history"].bucket().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        history = rt.merge_history(tables["history"].read(spark, touched), events, history_cap)
+        tables["history"].overwrite_buckets(history, touched)
+        online = mt.merge_online_changes(tables["online_ratings"].read(spark, touched), events)
+        tables["online_ratings"].overwrite_buckets(online, touched)
+
+        history = tables["history"].read(spark, touched).join(users, "uid", "left_semi")
+        online = tables["online_ratings"].read(spark, touched).join(users, "uid", "left_semi")
+        recent = rt.history_positions(history, n_recent)
+        base_rated = rated_table.read(spark, touched).join(users, "uid", "left_semi")
+        rated = base_rated.select("uid", "mid").unionByName(online.select("uid", "mid"))
         cands = rt.stream_candidates(rt.triggers(recent), sims, rated, k)
         fresh = rt.score_candidates(cands, recent, sims)
-        stored = _previous(spark, f"{home}/recs", batch_id)
+        stored = tables["recs"].read(spark, touched)
         if stored is None:
             stored = spark.createDataFrame([], RECS)
-        write_version(rt.replace_user_recs(stored, users, fresh), f"{home}/recs", batch_id)
+        tables["recs"].overwrite_buckets(rt.replace_user_recs(stored, users, fresh), touched)
     finally:
         events.unpersist()
 
 
 def start_streaming_recommender(
     spark: SparkSession, lines: DataFrame, base_ratings: DataFrame, sims: DataFrame, home: str,
-    trigger: dict | None = None, rated_buckets: int = 64,
+    trigger: dict | None = None, buckets: int = USER_BUCKETS,
 ):
     """Start the recommender over a stream of log rows; state and lists live under `home`.
 
     `base_ratings` are the accepted offline ratings; their (uid, mid) pairs are
-    laid out by uid bucket once, before the first micro-batch.
+    laid out by uid bucket once, before the first micro-batch. `buckets` sets
+    how finely every per-user table is cut (more for more users).
     """
-    rated = publish_rated_by_bucket(base_ratings, f"{home}/base_rated", rated_buckets)
+    rated = BucketedTable(f"{home}/base_rated", "uid", buckets)
+    publish_rated_by_bucket(base_ratings, rated)
     return (
         lines.writeStream.foreachBatch(
-            lambda df, batch_id: recommender_batch(spark, home, rated, sims, df, batch_id, rated_buckets)
+            lambda df, batch_id: recommender_batch(spark, home, rated, sims, df, batch_id, buckets)
         )
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
@@ -127,14 +132,20 @@ def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_
     sims = similarity_table(spark, data_dir, home)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
     start_streaming_recommender(spark, lines, inputs.accepted_ratings(spark, data_dir), sims, home).awaitTermination()
-    recs = _latest(spark, f"{home}/recs")
+    recs = _tables(home, USER_BUCKETS)["recs"].read(spark)
     return recs if recs is not None else spark.createDataFrame([], RECS)
 
 
-def upsert_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int) -> None:
-    events = parse_batch(batch, home, batch_id)
-    merged = mt.merge_online_changes(_previous(spark, f"{home}/online_ratings", batch_id), events)
-    write_version(merged, f"{home}/online_ratings", batch_id)
+def upsert_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int, buckets: int = USER_BUCKETS) -> None:
+    """Merge one micro-batch of events into the online change table, rewriting only touched buckets."""
+    table = _tables(home, buckets)["online_ratings"]
+    events = parse_batch(batch, home, batch_id).persist()
+    try:
+        touched = [r.b for r in events.select(table.bucket().alias("b")).distinct().collect()]
+        if touched:
+            table.overwrite_buckets(mt.merge_online_changes(table.read(spark, touched), events), touched)
+    finally:
+        events.unpersist()
 
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,7 +161,7 @@ def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigg
         .awaitTermination()
     )
     base = inputs.latest_ratings(spark, data_dir)
-    online = _latest(spark, f"{home}/online_ratings")
+    online = _tables(home, USER_BUCKETS)["online_ratings"].read(spark)
     merged = base if online is None else mt.apply_online_changes(base, online)
     return publish(merged.select("uid", "mid", "score", "timestamp"), f"{home}/ratings")
 
