@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import checked_broadcast
+from reelrank.sources.ingest import latest_ratings
+
 
 def tags_by_movie(tags: DataFrame) -> DataFrame:
     """Per movie, its distinct tag values (case-sensitive) sorted by code point and joined with '|'.
@@ -66,12 +69,17 @@ def lookup_movies(requests: DataFrame, movies: DataFrame, avgs: DataFrame) -> Da
     )
 
 
-def lookup_ratings(requests: DataFrame, users: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each request with a movie and a known caller, with the caller's current rating of it."""
+def lookup_ratings(requests: DataFrame, users: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each request with a movie and a known caller, with the caller's current rating of it.
+
+    Only the requested (uid, mid) pairs are reduced to their latest rating:
+    the accepted ratings are first cut to those pairs by a semi join.
+    """
     reqs = callers(requests.where(F.col("mid").isNotNull()), users).select(
         "req_id", F.col("caller").alias("uid"), "mid"
     )
-    r = latest.select("uid", "mid", "score", "timestamp", F.lit(True).alias("_found"))
+    wanted = accepted.join(checked_broadcast(reqs.select("uid", "mid").distinct()), ["uid", "mid"], "left_semi")
+    r = latest_ratings(wanted).select("uid", "mid", "score", "timestamp", F.lit(True).alias("_found"))
     return reqs.join(r, ["uid", "mid"], "left").select(
         "req_id", "uid", "mid",
         F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
@@ -91,9 +99,13 @@ def lookup_tags(requests: DataFrame, users: DataFrame, tags: DataFrame) -> DataF
     return all_tags.select(*cols).unionByName(mine.select(*cols))
 
 
-def rated_movies(requests: DataFrame, users: DataFrame, latest: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per caller request, each catalogue movie the caller rated, with the caller's current score."""
+def rated_movies(requests: DataFrame, users: DataFrame, accepted: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per caller request, each catalogue movie the caller rated, with the caller's current score.
+
+    Only the callers' ratings are reduced to their latest per movie.
+    """
     reqs = callers(requests, users).select("req_id", F.col("caller").alias("uid"))
+    latest = latest_ratings(accepted.join(checked_broadcast(reqs.select("uid").distinct()), "uid", "left_semi"))
     return (
         reqs.join(latest.select("uid", "mid", "score"), "uid", "inner")
         .join(movies.select("mid", "name"), "mid", "inner")

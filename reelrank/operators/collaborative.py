@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from reelrank.constants import ALS_ITERATIONS, ALS_RANK, ALS_REG, SIMILARITY_THRESHOLD, USER_RECS_SIZE
 from reelrank.functions.vectors import dot
+from reelrank.operators.joins import checked_broadcast
 from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.similarity import (
     cosine_pairs,
@@ -29,7 +30,7 @@ def user_item_pairs(accepted: DataFrame) -> DataFrame:
     """
     users = accepted.select("uid").distinct()
     movies = accepted.select("mid").distinct()
-    return users.crossJoin(movies)
+    return users.crossJoin(checked_broadcast(movies))
 
 
 def predict_ratings(pairs: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:

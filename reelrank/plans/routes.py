@@ -60,7 +60,7 @@ WHERE r.route = 'info'"""
 def lookup_ratings(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """The caller's current rating of each requested movie, and whether one exists."""
     s = _site(spark, data_dir, site)
-    return catalog.lookup_ratings(s.requests(), s.users, s.latest)
+    return catalog.lookup_ratings(s.requests(), s.users, s.accepted)
 
 
 LOOKUP_RATINGS_SQL = f"""WITH {LATEST_RATINGS}
@@ -87,7 +87,7 @@ JOIN clean_tags t ON t.mid = r.mid AND t.uid = u.uid WHERE r.route = 'mytag'"""
 def rated_movies(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """My-ratings requests: every catalogue movie the caller rated, with the caller's current score."""
     s = _site(spark, data_dir, site)
-    return catalog.rated_movies(s.requests("myrate"), s.users, s.latest, s.movies)
+    return catalog.rated_movies(s.requests("myrate"), s.users, s.accepted, s.movies)
 
 
 RATED_MOVIES_SQL = f"""WITH {LATEST_RATINGS}, {CLEAN_MOVIES[1:]}
@@ -184,7 +184,7 @@ def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE,
     Text neighbours are computed only for movies that are some user's seed.
     """
     s = _site(spark, data_dir, site)
-    seeds = materialize(blend.latest_rated_movie(s.latest))
+    seeds = materialize(blend.latest_rated_movie(s.accepted))
     text = srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), s.search_index, 100)
     return blend.hybrid_recs(s.users, seeds, s.similarity, text, s.realtime_recs, n)
 
