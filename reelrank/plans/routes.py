@@ -17,8 +17,13 @@ from reelrank.operators.joins import anti_join_large
 from reelrank.operators import realtime as rt
 from reelrank.operators import search as srch
 from reelrank.plans import inputs
-from reelrank.plans.factors import ITEM_SIMILARITY_SQL_BODY, USER_RECS_FROM_FACTORS_SQL
-from reelrank.plans.realtime import PAYLOADS_SQL
+from reelrank.plans.factors import (
+    ITEM_SIMILARITY_FROM_FACTORS_SQL,
+    ITEM_SIMILARITY_SQL_BODY,
+    USER_RECS_FROM_FACTORS_SQL,
+)
+from reelrank.plans.realtime import PAYLOADS_SQL, SCORE_CANDIDATES_SQL
+from reelrank.plans.search import MORE_LIKE_THIS_SQL
 from reelrank.plans.site import SiteData
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, AVERAGES, CLEAN_MOVIES, CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
 from reelrank.plans.statistics import GENRE_TOP_MOVIES_SQL
@@ -189,6 +194,25 @@ def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE,
     return blend.hybrid_recs(s.users, seeds, s.similarity, text, s.realtime_recs, n)
 
 
+HYBRID_RECS_SQL = f"""WITH sims AS ({ITEM_SIMILARITY_FROM_FACTORS_SQL}),
+mlt AS ({MORE_LIKE_THIS_SQL}),
+stream AS ({SCORE_CANDIDATES_SQL}),
+{LATEST_RATINGS[1:]}, {CLEAN_USERS[1:]},
+seeds AS (SELECT uid, arg_max(mid, ("timestamp", mid)) AS seed_mid FROM latest GROUP BY uid),
+legs AS (
+  SELECT u.uid, s.mid, s.score * 0.3 AS score, 1 AS leg
+  FROM clean_users u JOIN seeds d ON d.uid = u.uid JOIN sims s ON s.src_mid = d.seed_mid WHERE s.rank <= 6
+  UNION ALL
+  SELECT u.uid, m.mid, m.score * 0.3, 2
+  FROM clean_users u JOIN seeds d ON d.uid = u.uid JOIN mlt m ON m.src_mid = d.seed_mid WHERE m.rank <= 6
+  UNION ALL
+  SELECT u.uid, r.mid, r.score * 0.4, 3 FROM clean_users u JOIN stream r ON r.uid = u.uid WHERE r.rank <= 6),
+cut AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid, leg) AS pos FROM legs),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY uid, mid ORDER BY pos) AS mpos FROM cut WHERE pos <= 6)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY pos) AS INTEGER) AS rank, mid, score
+FROM firsts WHERE mpos = 1"""
+
+
 def wish_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
     """Wish-list requests: the caller's offline list, or the preferred-genre fallback, with movie details."""
     s = _site(spark, data_dir, site)

@@ -204,3 +204,36 @@ def test_no_row_udfs_or_cartesian_in_user_recs(spark):
     d = sf_dir("sf0.01")
     plan = cf.user_recs(inputs.accepted_ratings(spark, d), inputs.user_factors(spark, d), inputs.movie_factors(spark, d))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_guess_route_uses_one_source_per_request(spark):
+    d = sf_dir("sf0.01")
+    site = SiteData(spark, d)
+    rows = routes.guess_route(spark, d, site).collect()
+    hybrid = {(r.uid, r.rank): r.mid for r in routes.hybrid_recs(spark, d, site=site).collect()}
+    reqs = {r.req_id: r for r in site.requests("guess").join(
+        site.users.select("username", "uid"), "username").collect()}
+    movies = {r.mid for r in site.movies.select("mid").collect()}
+    by_req = defaultdict(list)
+    for r in rows:
+        by_req[r.req_id].append(r)
+    for req_id, got in by_req.items():
+        assert len({r.source for r in got}) == 1
+        k = reqs[req_id].num if reqs[req_id].num is not None else 6
+        assert all(r.rank <= k and r.mid in movies for r in got)
+        if got[0].source == "hybrid":
+            assert all(hybrid[(reqs[req_id].uid, r.rank)] == r.mid for r in got)
+        else:
+            assert not any(u == reqs[req_id].uid for u, _ in hybrid)
+
+
+def test_serve_api_requests_covers_each_route(spark):
+    d = sf_dir("sf0.01")
+    site = SiteData(spark, d)
+    served = routes.serve_api_requests(spark, d)
+    counts = {r.route: r["count"] for r in served.groupBy("route").count().collect()}
+    assert counts["info"] == routes.lookup_movies(spark, d, site).count()
+    assert counts["stat"] == routes.stat_route(spark, d, site).count()
+    assert counts["wish"] == routes.wish_route(spark, d, site).count()
+    assert counts["same"] == routes.same_route(spark, d, site).count()
+    assert counts["tag"] + counts.get("mytag", 0) == routes.lookup_tags(spark, d, site).count()
