@@ -155,15 +155,20 @@ def top_dot_products(
     vec_col: str,
     k: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    right_block_rows: int = 4 * DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """For every left vector, its best `k` right vectors by dot product, ties by smaller right id.
 
     Each block pair emits at most k rows per left id, so the final per-id
     ranking sees (number of right blocks) * k rows per id. Only positive
     products are kept: the best k positives are the positives among the best k.
+
+    Every left vector is copied once per right block and every right vector
+    once per left block; the right side (the catalogue) gets larger blocks so
+    the growing left side (users) is copied fewer times.
     """
     n_left = block_count(left.count(), block_rows)
-    n_right = block_count(right.count(), block_rows)
+    n_right = block_count(right.count(), right_block_rows)
     lb = _with_block(left, left_id, vec_col, n_left).select(
         "id", "vec", F.col("block").alias("lb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("rb"),
