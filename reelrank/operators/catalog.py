@@ -25,6 +25,11 @@ def movies_with_tags(movies: DataFrame, tag_sets: DataFrame) -> DataFrame:
     return movies.join(tag_sets, "mid", "left")
 
 
+def movies_with_scores(movies: DataFrame, avgs: DataFrame) -> DataFrame:
+    """Movies that have an average score, with it; unrated movies drop out."""
+    return movies.join(avgs.select("mid", "avg"), "mid", "inner")
+
+
 def hydrate(recs: DataFrame, movies: DataFrame, avgs: DataFrame, fields=("name", "genres")) -> DataFrame:
     """Attach catalogue fields and average score (0.0 when unrated); unknown movies drop out."""
     cat = movies.select("mid", *fields)
@@ -44,8 +49,14 @@ def callers(requests: DataFrame, users: DataFrame) -> DataFrame:
     ).drop("_u")
 
 
-def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Each request with a username, resolved to (found, uid)."""
+def lookup_users(requests: DataFrame, users: DataFrame, by: str = "username") -> DataFrame:
+    """Each request resolved to a user by exact `username` (or by `uid`), with (found, uid, username)."""
+    if by == "uid":
+        keyed = requests.where(F.col("uid").isNotNull()).select("req_id", F.col("uid").alias("_k"))
+        u = users.select(F.col("uid").alias("_u"), "uid", "username")
+        return keyed.join(u, keyed["_k"] == u["_u"], "left").select(
+            "req_id", F.col("_k").alias("uid"), F.col("_u").isNotNull().alias("found"), "username"
+        )
     named = requests.where(F.col("username").isNotNull()).select("req_id", "username")
     u = users.select(F.col("username").alias("_u"), "uid")
     return named.join(u, named["username"] == u["_u"], "left").select(

@@ -56,7 +56,7 @@ def genre_membership(movies: DataFrame, labels: tuple[str, ...] = GENRE_LABELS)
 
 def genre_top_movies(movies: DataFrame, avgs: DataFrame, k: int = 10) -> DataFrame:
     """Best `k` movies of every genre label by average score, ties by smaller mid."""
-    members = genre_membership(movies).join(avgs, "mid", "inner")
+    members = genre_membership(movies).join(avgs.select("mid", "avg"), "mid", "inner")
     return top_k(members, ["genre"], [F.desc("avg"), F.asc("mid")], k).select(
         "genre", F.col("rank").cast("int").alias("rank"), "mid", "avg"
     )

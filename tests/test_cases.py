@@ -194,3 +194,19 @@ def test_delete_without_cascade(spark):
     keys = spark.createDataFrame([(1, 5, "dark")], "uid bigint, mid bigint, tag string")
     left = maintenance.delete_rows(tags, keys, ["uid", "mid", "tag"]).collect()
     assert sorted((r.uid, r.mid, r.tag) for r in left) == [(1, 6, "x"), (2, 5, "dark")]
+
+
+def test_lookup_users_by_uid(spark):
+    users = spark.createDataFrame([(1, "ann"), (2, "Bob ")], "uid bigint, username string")
+    reqs = spark.createDataFrame([(10, 2), (11, 3)], "req_id bigint, uid bigint")
+    got = sorted(map(tuple, catalog.lookup_users(reqs, users, by="uid").collect()))
+    assert got == [(10, 2, True, "Bob "), (11, 3, False, None)]
+    named = spark.createDataFrame([(12, "bob"), (13, "ann"), (14, None)], "req_id bigint, username string")
+    got = sorted(map(tuple, catalog.lookup_users(named, users).collect()))
+    assert got == [(12, "bob", False, None), (13, "ann", True, 1)]
+
+
+def test_movies_with_scores_drops_unrated(spark):
+    movies = spark.createDataFrame([(1, "A"), (2, "B")], "mid bigint, name string")
+    avgs = spark.createDataFrame([(1, 3.5), (9, 2.0)], "mid bigint, avg double")
+    assert [(r.mid, r.avg) for r in catalog.movies_with_scores(movies, avgs).collect()] == [(1, 3.5)]
