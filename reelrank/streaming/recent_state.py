@@ -41,16 +41,21 @@ def keep_newest(events: pd.DataFrame, cap: int) -> pd.DataFrame:
     return ordered.reset_index(drop=True)
 
 
+TYPES = {"mid": "int64", "score": "float64", "timestamp": "int64", "seq": "int64"}
+
+
 def update_queue(cap: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (uid,) = key
-        parts = [b[EVENT_COLUMNS] for b in batches]
         version = 0
+        kept = pd.DataFrame({c: pd.Series(dtype=t) for c, t in TYPES.items()})
         if state.exists:
             mids, scores, timestamps, seqs, version = state.get
-            parts.append(pd.DataFrame({"mid": mids, "score": scores, "timestamp": timestamps, "seq": seqs}))
-        kept = keep_newest(pd.concat(parts, ignore_index=True).astype(
-            {"mid": "int64", "score": "float64", "timestamp": "int64", "seq": "int64"}), cap)
+            kept = pd.DataFrame({"mid": mids, "score": scores, "timestamp": timestamps, "seq": seqs}).astype(TYPES)
+        # Fold the user's rows chunk by chunk, so memory stays at the queue plus one chunk
+        # even for a user with a large share of a micro-batch.
+        for chunk in batches:
+            kept = keep_newest(pd.concat([kept, chunk[EVENT_COLUMNS].astype(TYPES)], ignore_index=True), cap)
         version += 1
         state.update((
             kept["mid"].tolist(), kept["score"].tolist(), kept["timestamp"].tolist(), kept["seq"].tolist(), version,

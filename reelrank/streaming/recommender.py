@@ -17,7 +17,7 @@ from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.sources.schemas import RECS
 from reelrank.sources.tables import BucketedTable, publish, write_table
-from reelrank.streaming.sources import log_source, read_log_stream, stream_home
+from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, stream_home
 
 
 # Buckets of the per-user tables; raise with the number of users so a bucket stays a few hundred MB.
@@ -125,7 +125,7 @@ def similarity_table(spark: SparkSession, data_dir: str, home: str) -> DataFrame
     return publish(cf.item_similarity(inputs.movie_factors(spark, data_dir)), f"{home}/similarity")
 
 
-def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Run the recommender over the rating log until caught up; return the real-time lists."""
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "recommender", f"{folder}/{pattern}")
@@ -148,7 +148,7 @@ def upsert_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int
         events.unpersist()
 
 
-def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the rating table current from the log: fold every micro-batch, then publish the merged table."""
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "rating_upsert", f"{folder}/{pattern}")

@@ -11,11 +11,15 @@ from reelrank.sources.schemas import RATING_LOG
 from reelrank.sources.tables import table_path
 
 
+# Upper bound of log files per micro-batch, so a backlog is worked off in bounded batches.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def read_log_stream(
     spark: SparkSession,
     folder: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream of log rows (seq, logged_at, line) from the Parquet files in `folder` matching `file_glob`.
 
