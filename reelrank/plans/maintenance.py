@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelrank.constants import ONLINE_TAGS_FROM
 from reelrank.operators import catalog
 from reelrank.operators import maintenance as mt
-from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.plans.realtime import PAYLOADS_SQL, events
 from reelrank.plans.sql_common import CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
@@ -88,11 +87,6 @@ SELECT u.uid, u.username, CASE WHEN a.uid IS NOT NULL THEN false ELSE u."first"
 FROM clean_users u LEFT JOIN agg a ON a.uid = u.uid"""
 
 
-def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online change table built from the whole log in one fold (the stream's final state)."""
-    return mt.merge_online_changes(None, rt.parse_events(rt.extract_payloads(inputs.raw(spark, data_dir, "rating_log"))))
-
-
 DELETE_KEYS = {
     "movies": ["mid"],
     "ratings": ["uid", "mid"],

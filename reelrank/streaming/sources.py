@@ -58,9 +58,12 @@ def read_kafka_log_stream(
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Folder for one streaming job's checkpoint and tables, stable for a given source.
+    """Folder for one streaming job's checkpoint and tables, stable for a given source and release.
 
-    Restarting the job on the same source resumes from its checkpoint.
+    Restarting the job on the same source resumes from its checkpoint; a new
+    release of the library, whose state layout may differ, starts a new one.
     """
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    from reelrank import __version__
+
+    key = hashlib.sha1(f"{__version__}|{source}".encode("utf-8")).hexdigest()[:16]
     return table_path(spark, "streams", name, key)

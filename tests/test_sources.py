@@ -63,3 +63,24 @@ def test_versions_publish_only_complete(spark):
     assert latest_version(spark, root) == 3
     assert latest_version(spark, root, below=3) == 0
     assert read_version(spark, root, 3).count() == 2
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from reelrank.sources.tables import BucketedTable
+
+    table = BucketedTable(os.path.join(tempfile.mkdtemp(prefix="reelrank-buckets-"), "t"), "uid", 4)
+    rows = spark.range(40).select(F.col("id").alias("uid"), (F.col("id") * 10).alias("v"))
+    buckets = sorted({r.b for r in rows.select(table.bucket().alias("b")).collect()})
+    table.overwrite_buckets(rows, buckets)
+    assert table.read(spark).count() == 40
+    first = buckets[0]
+    in_first = rows.where(table.bucket() == first)
+    changed = in_first.where("uid % 2 = 0").withColumn("v", F.lit(-1).cast("bigint"))
+    table.overwrite_buckets(changed, [first])
+    after = {r.uid: r.v for r in table.read(spark).collect()}
+    untouched = {r.uid: r.v for r in rows.where(table.bucket() != first).collect()}
+    assert all(after[u] == v for u, v in untouched.items())
+    assert {u for u, v in after.items() if v == -1} == {r.uid for r in changed.collect()}
+    table.overwrite_buckets(changed.where("false"), [first])
+    assert table.read(spark, [first]).count() == 0
+    assert table.read(spark).count() == len(untouched)
