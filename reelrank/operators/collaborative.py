@@ -120,7 +120,9 @@ def user_recs(
     """
     users = user_factors.join(accepted.select("uid").distinct(), "uid", "left_semi")
     movies = movie_factors.join(accepted.select("mid").distinct(), "mid", "left_semi")
-    scored = top_dot_products(users, movies, "uid", "mid", "features", k)
+    # The unfiltered vector tables bound the block sizes; counting them reads only file footers.
+    scored = top_dot_products(users, movies, "uid", "mid", "features", k,
+                              left_rows=user_factors.count(), right_rows=movie_factors.count())
     ranked = top_k(scored, ["lid"], [by_score(), F.asc("rid")], k)
     return ranked.select(
         F.col("lid").alias("uid"), F.col("rank").cast("int").alias("rank"),

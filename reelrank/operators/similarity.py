@@ -156,6 +156,8 @@ def top_dot_products(
     k: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     right_block_rows: int = 4 * DEFAULT_BLOCK_ROWS,
+    left_rows: int | None = None,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """For every left vector, its best `k` right vectors by dot product, ties by smaller right id.
 
@@ -165,10 +167,12 @@ def top_dot_products(
 
     Every left vector is copied once per right block and every right vector
     once per left block; the right side (the catalogue) gets larger blocks so
-    the growing left side (users) is copied fewer times.
+    the growing left side (users) is copied fewer times. `left_rows` and
+    `right_rows` may give upper bounds of the row counts (to size blocks
+    without counting the inputs).
     """
-    n_left = block_count(left.count(), block_rows)
-    n_right = block_count(right.count(), right_block_rows)
+    n_left = block_count(left.count() if left_rows is None else left_rows, block_rows)
+    n_right = block_count(right.count() if right_rows is None else right_rows, right_block_rows)
     lb = _with_block(left, left_id, vec_col, n_left).select(
         "id", "vec", F.col("block").alias("lb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("rb"),
