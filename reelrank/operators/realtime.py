@@ -6,7 +6,7 @@ of the log and each micro-batch of the live stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.constants import LIKE_THRESHOLD, RATING_MARKER, STREAM_CANDIDATES, STREAM_RECENT
@@ -178,13 +178,12 @@ def merge_history(previous: DataFrame | None, batch_events: DataFrame, cap: int)
     if previous is not None:
         combined = combined.unionByName(previous.join(touched, "uid", "left_semi").select(*cols))
         untouched = previous.join(touched, "uid", "left_anti").select(*cols)
-    ranked = top_k(distinct_events(combined), ["uid"], [F.desc("timestamp"), F.desc("seq")], None, "pos")
-    boundary = ranked.where(F.col("pos") == cap).select("uid", F.col("timestamp").alias("edge"))
-    kept = (
-        ranked.join(boundary, "uid", "left")
-        .where((F.col("pos") <= cap) | (F.col("timestamp") == F.col("edge")))
-        .select(*cols)
-    )
+    # rank() over the timestamp alone is at most `cap` exactly for the newest
+    # `cap` events and those tied with the cap-th; as a rank filter it runs as
+    # a partial limit before the shuffle, so a very active user costs at most
+    # about `cap` rows per task.
+    newest = F.rank().over(Window.partitionBy("uid").orderBy(F.desc("timestamp")))
+    kept = distinct_events(combined).withColumn("r", newest).where(F.col("r") <= cap).select(*cols)
     return kept if untouched is None else untouched.unionByName(kept)
 
 
