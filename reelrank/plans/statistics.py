@@ -145,11 +145,13 @@ FROM u CROSS JOIN bins LEFT JOIN accepted a ON a.uid = u.uid AND a.score = bins.
 GROUP BY u.uid, bins.bin"""
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct raters per movie with HyperLogLog++ sketches (relative error `rsd`).
 
     The sketches merge map-side, so a movie rated by a third of all users costs
-    one fixed-size register array per task, not a set of its raters.
+    one fixed-size register array per task, not a set of its raters. At
+    rsd 0.02 a sketch is 4096 registers (about 3 KB per movie and task), and
+    5% is about three standard errors.
     """
     accepted = inputs.accepted_ratings(spark, data_dir)
     return accepted.groupBy("mid").agg(
