@@ -71,8 +71,10 @@ def search(queries: DataFrame, scored: DataFrame, n: int = 100, fields: Sequence
         "req_id", F.explode(F.array_distinct(tokens("text"))).alias("term")
     )
     hits = terms.join(scored.where(F.col("field").isin(*fields)), "term")
-    per_field = hits.groupBy("req_id", "field", "mid").agg(F.sum("bm25").alias("s"))
-    per_movie = per_field.groupBy("req_id", "mid").agg(F.max("s").alias("score")).where(F.col("score") > 0)
+    # One aggregation per (request, movie): a conditional sum per field, then the best field.
+    field_sums = [F.sum(F.when(F.col("field") == f, F.col("bm25"))) for f in fields]
+    best = field_sums[0] if len(fields) == 1 else F.greatest(*field_sums)
+    per_movie = hits.groupBy("req_id", "mid").agg(best.alias("score")).where(F.col("score") > 0)
     return top_k(per_movie, ["req_id"], [by_score(), F.asc("mid")], n).select(
         "req_id", F.col("rank").cast("int").alias("rank"), "mid", "score"
     )
