@@ -1,10 +1,14 @@
 """Reading and writing tables.
 
 Inputs are read with declared schemas so that a drifting writer is caught at
-the reader. Outputs are written whole (overwrite) or as numbered versions of a
-table: a version is a folder `v=<n>` that counts only once Spark's committer
-has written its `_SUCCESS` marker, so a reader never sees half a version and a
-replayed write of the same version number is harmless.
+the reader. Outputs are written in one of three ways:
+
+- whole (overwrite), for job outputs that are recomputed on every run;
+- as numbered versions: a version is a folder `v=<n>` that counts only once
+  Spark's committer has written its `_SUCCESS` marker, so a reader never sees
+  half a version and a replayed write of the same version number is harmless;
+- in key buckets (`BucketedTable`), where a change batch rewrites only the
+  buckets it touches.
 """
 
 from __future__ import annotations
