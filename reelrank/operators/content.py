@@ -10,6 +10,7 @@ from reelrank.functions.text import split_words
 from reelrank.functions.vectors import dot
 from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.similarity import cosine_pairs
+from reelrank.sources.tables import materialize
 
 
 def genre_tokens(movies: DataFrame) -> DataFrame:
@@ -61,8 +62,9 @@ def content_recs(movies: DataFrame, threshold: float = SIMILARITY_THRESHOLD) ->
     mid) and then expanded to the member movies; members of one signature
     pair with each other at that vector's self-cosine.
     """
-    dense = dense_weights(genre_tfidf(movies)).where(dot("vec", "vec") > F.lit(0.0))
-    groups = dense.groupBy("signature").agg(F.min("mid").alias("sig"), F.first("vec").alias("vec"))
+    # Computed once: the signature vectors and the member lists below both read it several times.
+    dense = materialize(dense_weights(genre_tfidf(movies)).where(dot("vec", "vec") > F.lit(0.0)))
+    groups = materialize(dense.groupBy("signature").agg(F.min("mid").alias("sig"), F.first("vec").alias("vec")))
     members = dense.join(groups.select("signature", "sig"), "signature").select("mid", "sig")
     across = cosine_pairs(groups, "sig", "vec", threshold).select(
         F.col("src").alias("sa"), F.col("dst").alias("sb"), "score"
