@@ -12,12 +12,21 @@ from reelrank.sources import ingest
 from reelrank.sources.tables import publish, table_path, write_table
 
 
+def publish_by_status(by_status: DataFrame, path: str) -> DataFrame:
+    """Write every input row once, in folders by `reason`; return the accepted rows.
+
+    One scan feeds both outputs: `<path>/reason=accepted` is the cleaned table
+    (its files hold exactly the cleaned columns) and the other `reason=` folders
+    are the quarantine, read together as `<path>` filtered on `reason`.
+    """
+    write_table(by_status, path, ["reason"])
+    return by_status.sparkSession.read.parquet(f"{path}/reason={ingest.ACCEPTED}")
+
+
 def ingest_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish cleaned movies; rows without a mid go to the quarantine."""
     out = out_dir or table_path(spark, "ingest")
-    raw = inputs.raw(spark, data_dir, "movies")
-    write_table(ingest.movie_rejects(raw), f"{out}/movies_rejects")
-    return publish(ingest.clean_movies(raw), f"{out}/movies")
+    return publish_by_status(ingest.movies_by_status(inputs.raw(spark, data_dir, "movies")), f"{out}/movies")
 
 
 INGEST_MOVIES_SQL = f"WITH {CLEAN_MOVIES} SELECT * FROM clean_movies"
@@ -26,9 +35,7 @@ INGEST_MOVIES_SQL = f"WITH {CLEAN_MOVIES} SELECT * FROM clean_movies"
 def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish accepted ratings (seconds, half stars); the rest go to the quarantine with a reason."""
     out = out_dir or table_path(spark, "ingest")
-    raw = inputs.raw(spark, data_dir, "ratings")
-    write_table(ingest.rating_rejects(raw), f"{out}/ratings_rejects")
-    return publish(ingest.clean_ratings(raw), f"{out}/ratings")
+    return publish_by_status(ingest.ratings_by_status(inputs.raw(spark, data_dir, "ratings")), f"{out}/ratings")
 
 
 INGEST_RATINGS_SQL = f"WITH {ACCEPTED_RATINGS} SELECT * FROM accepted"
@@ -37,9 +44,7 @@ INGEST_RATINGS_SQL = f"WITH {ACCEPTED_RATINGS} SELECT * FROM accepted"
 def ingest_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish accepted tags (trimmed, seconds); the rest go to the quarantine with a reason."""
     out = out_dir or table_path(spark, "ingest")
-    raw = inputs.raw(spark, data_dir, "tags")
-    write_table(ingest.tag_rejects(raw), f"{out}/tags_rejects")
-    return publish(ingest.clean_tags(raw), f"{out}/tags")
+    return publish_by_status(ingest.tags_by_status(inputs.raw(spark, data_dir, "tags")), f"{out}/tags")
 
 
 INGEST_TAGS_SQL = f"WITH {CLEAN_TAGS} SELECT * FROM clean_tags"
@@ -48,9 +53,7 @@ INGEST_TAGS_SQL = f"WITH {CLEAN_TAGS} SELECT * FROM clean_tags"
 def ingest_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish users with their preference list and without passwords."""
     out = out_dir or table_path(spark, "ingest")
-    raw = inputs.raw(spark, data_dir, "users")
-    write_table(ingest.user_rejects(raw), f"{out}/users_rejects")
-    return publish(ingest.clean_users(raw), f"{out}/users")
+    return publish_by_status(ingest.users_by_status(inputs.raw(spark, data_dir, "users")), f"{out}/users")
 
 
 INGEST_USERS_SQL = f"WITH {CLEAN_USERS} SELECT * FROM clean_users"

@@ -1,9 +1,9 @@
 """Cleaning of the stored tables, with rejected rows sent to a quarantine.
 
-Each `clean_*` function returns the accepted rows in their published shape;
-each `*_rejects` function returns the rows a cleaner refuses, with a reason.
-Both are lazy projections of one scan, so a job that writes both reads the
-input once per output and never collects anything.
+Each `clean_*` function returns the accepted rows in their published shape,
+as a lazy projection for pipelines that only need them. Each `*_by_status`
+function keeps every row with a `reason` ('accepted' or why not), so a job
+can write the cleaned table and the quarantine from one scan.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ def clean_movies(movies: DataFrame) -> DataFrame:
     )
 
 
-def movie_rejects(movies: DataFrame) -> DataFrame:
-    return movies.where(F.col("mid").isNull()).withColumn("reason", F.lit("null_mid"))
 
 
 # ---------------------------------------------------------------- ratings
@@ -47,8 +45,6 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_rejects(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumn("reason", _rating_reason()).where(F.col("reason").isNotNull())
 
 
 def latest_ratings(accepted: DataFrame) -> DataFrame:
@@ -80,8 +76,6 @@ def clean_tags(tags: DataFrame) -> DataFrame:
     )
 
 
-def tag_rejects(tags: DataFrame) -> DataFrame:
-    return tags.withColumn("reason", _tag_reason()).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- users
@@ -96,5 +90,48 @@ def clean_users(users: DataFrame) -> DataFrame:
     )
 
 
-def user_rejects(users: DataFrame) -> DataFrame:
-    return users.where(F.col("uid").isNull()).drop("password").withColumn("reason", F.lit("null_uid"))
+
+
+# ---------------------------------------------------------------- one-pass layout
+ACCEPTED = "accepted"
+
+
+def movies_by_status(movies: DataFrame) -> DataFrame:
+    """Every movie row with `reason` ('accepted' or why not), in the cleaned movie schema."""
+    return movies.select(
+        F.col("mid").cast("bigint").alias("mid"),
+        *[clean_text(f).alias(f) for f in MOVIE_TEXT_FIELDS],
+        F.when(F.col("mid").isNull(), F.lit("null_mid")).otherwise(F.lit(ACCEPTED)).alias("reason"),
+    )
+
+
+def ratings_by_status(ratings: DataFrame) -> DataFrame:
+    """Every rating row with `reason`; accepted rows in seconds, rejected rows as read."""
+    reason = _rating_reason()
+    return ratings.select(
+        "uid", "mid", "score",
+        F.when(reason.isNull(), epoch_seconds("timestamp")).otherwise(F.col("timestamp")).alias("timestamp"),
+        F.coalesce(reason, F.lit(ACCEPTED)).alias("reason"),
+    )
+
+
+def tags_by_status(tags: DataFrame) -> DataFrame:
+    """Every tag row with `reason`; accepted rows trimmed and in seconds, rejected rows as read."""
+    reason = _tag_reason()
+    ok = reason.isNull()
+    return tags.select(
+        "uid", "mid",
+        F.when(ok, strip_ws("tag")).otherwise(F.col("tag")).alias("tag"),
+        F.when(ok, epoch_seconds("timestamp")).otherwise(F.col("timestamp")).alias("timestamp"),
+        F.coalesce(reason, F.lit(ACCEPTED)).alias("reason"),
+    )
+
+
+def users_by_status(users: DataFrame) -> DataFrame:
+    """Every user row with `reason`, in the cleaned user schema (no password)."""
+    return users.select(
+        "uid", "username", "first",
+        split_trimmed("genres", "|").alias("pref_genres"),
+        epoch_seconds("timestamp").alias("timestamp"),
+        F.when(F.col("uid").isNull(), F.lit("null_uid")).otherwise(F.lit(ACCEPTED)).alias("reason"),
+    )

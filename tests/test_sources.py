@@ -84,3 +84,19 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     table.overwrite_buckets(changed.where("false"), [first])
     assert table.read(spark, [first]).count() == 0
     assert table.read(spark).count() == len(untouched)
+
+
+def test_ingest_quarantine_counts(spark):
+    from reelrank.plans import loading
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = tempfile.mkdtemp(prefix="reelrank-ingest-")
+    clean = loading.ingest_ratings(spark, data, out)
+    everything = spark.read.parquet(os.path.join(out, "ratings"))
+    raw = spark.read.parquet(os.path.join(data, "ratings.parquet"))
+    rejected = everything.where("reason <> 'accepted'")
+    assert clean.columns == ["uid", "mid", "score", "timestamp"]
+    assert clean.count() + rejected.count() == raw.count()
+    reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
+    assert reasons <= {"null_field", "off_scale"} and reasons
+    assert rejected.where("reason = 'off_scale' AND score IN (0.0, 6.0, 10.0)").count() > 0
