@@ -144,9 +144,11 @@ def _register_brute_force(users, signups):
 
     names = {u.username for u in users}
     uids = {u.uid for u in users}
-    key = lambda r: (r.signed_up_at, r.username, r.password is not None, r.password or "")
+    def order(r):
+        return (r.signed_up_at, r.username, r.password is not None, r.password or "")
+
     out = []
-    for r in sorted(signups, key=key):
+    for r in sorted(signups, key=order):
         h = jhash(r.username)
         if r.password is None:
             out.append((r.username, r.signed_up_at, False, None, "no_password"))
