@@ -20,8 +20,30 @@ from reelrank.sources.tables import BucketedTable, publish, write_table
 from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, stream_home
 
 
-# Buckets of the per-user tables; raise with the number of users so a bucket stays a few hundred MB.
+# Fewest buckets of the per-user tables, and the number of users one bucket is sized for.
 USER_BUCKETS = 16
+USERS_PER_BUCKET = 50_000
+
+
+def bucket_layout(spark: SparkSession, home: str, base_ratings: DataFrame) -> int:
+    """Bucket count of a job's per-user tables: fixed at the first start, read back on restarts.
+
+    It grows with the number of rating users (one bucket per USERS_PER_BUCKET,
+    at least USER_BUCKETS) and is recorded as a `layout/buckets=<n>` folder,
+    since changing it later would move users between buckets.
+    """
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{home}/layout")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("buckets="):
+                return int(name.split("=", 1)[1])
+    users = base_ratings.select("uid").distinct().count()
+    buckets = max(USER_BUCKETS, -(-users // USERS_PER_BUCKET))
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder, f"buckets={buckets}"))
+    return buckets
 
 
 def _tables(home: str, buckets: int) -> dict[str, BucketedTable]:
@@ -131,8 +153,10 @@ def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_
     home = stream_home(spark, "recommender", f"{folder}/{pattern}")
     sims = similarity_table(spark, data_dir, home)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
-    start_streaming_recommender(spark, lines, inputs.accepted_ratings(spark, data_dir), sims, home).awaitTermination()
-    recs = _tables(home, USER_BUCKETS)["recs"].read(spark)
+    base = inputs.accepted_ratings(spark, data_dir)
+    buckets = bucket_layout(spark, home, base)
+    start_streaming_recommender(spark, lines, base, sims, home, buckets=buckets).awaitTermination()
+    recs = _tables(home, buckets)["recs"].read(spark)
     return recs if recs is not None else spark.createDataFrame([], RECS)
 
 
@@ -152,16 +176,17 @@ def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigg
     """Keep the rating table current from the log: fold every micro-batch, then publish the merged table."""
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "rating_upsert", f"{folder}/{pattern}")
+    base = inputs.latest_ratings(spark, data_dir)
+    buckets = bucket_layout(spark, home, base)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
     (
-        lines.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, home, df, batch_id))
+        lines.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, home, df, batch_id, buckets))
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    base = inputs.latest_ratings(spark, data_dir)
-    online = _tables(home, USER_BUCKETS)["online_ratings"].read(spark)
+    online = _tables(home, buckets)["online_ratings"].read(spark)
     merged = base if online is None else mt.apply_online_changes(base, online)
     return publish(merged.select("uid", "mid", "score", "timestamp"), f"{home}/ratings")
 
