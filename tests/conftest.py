@@ -46,11 +46,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="reelrank-scratch-")
-
-
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
