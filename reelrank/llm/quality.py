@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
-# What is left of a text without these runs is the count of one class of characters.
-_CLASSES = {"lower": r"[^a-z]+", "upper": r"[^A-Z]+", "digit": r"[^0-9]+", "space": r"[^\x20\x09-\x0D]+", "symbol": r"[^!-/:-@\[-`{-~]+"}
+# Lower-case letters first: each class is counted on what the ones before it left over.
+_CLASSES = ("[a-z]+", _SPACES, "[A-Z]+", "[0-9]+", r"[!-/:-@\[-`{-~]+")
 _WINDOW = 8
 
 
@@ -47,10 +47,15 @@ def split_words(text: str | Column) -> Column:
 
 
 def class_counts(text: str | Column) -> Column:
-    """Number of characters of each class, other characters last."""
-    counts = F.array(*[F.length(F.regexp_replace(text, rest, "")).cast("double") for rest in _CLASSES.values()])
-    total = F.length(text).cast("double")
-    return _let(counts, lambda c: F.concat(c, F.array(total - F.aggregate(c, F.lit(0.0), lambda s, x: s + x))))
+    """Number of lower-case letters, spaces, capitals, digits, ASCII symbols and other characters."""
+
+    def count(rest: Column, classes: tuple[str, ...], counts: list[Column]) -> Column:
+        if not classes:
+            return F.array(*counts, F.length(rest).cast("double"))
+        return _let(F.regexp_replace(rest, classes[0], ""), lambda less: count(
+            less, classes[1:], [*counts, (F.length(rest) - F.length(less)).cast("double")]))
+
+    return count(F.col(text) if isinstance(text, str) else text, _CLASSES, [])
 
 
 def repeated_words(words: str | Column) -> Column:
@@ -109,7 +114,7 @@ def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
 
 def judge_quality(docs: DataFrame, references: list[LanguageReference], id_col: str = "doc_id", text_col: str = "text",
-                  min_words: int = 50, most_class: float = 0.35, most_word: float = 0.5) -> DataFrame:
+                  min_words: int = 50, most_class: float = 0.3, most_word: float = 0.42) -> DataFrame:
     """Counts, distances and verdict for every row.
 
     Returns `id`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`,
