@@ -8,24 +8,34 @@ from pyspark.sql import functions as F
 from reelrank.sources.tables import materialize
 
 
+def _ends(steps: DataFrame) -> DataFrame:
+    """Follow every `next` to a node that points at itself, doubling the distance each time."""
+    while True:
+        after = steps.select(F.col("node").alias("next"), F.col("next").alias("end"))
+        longer = materialize(steps.join(after, "next").select("node", "next", "end"))
+        if longer.where("next <> end").isEmpty():
+            return steps
+        steps = longer.select("node", F.col("end").alias("next"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node of every node that has an edge.
 
     `edges` holds two integer columns `a` and `b`; direction, repeats and self
     loops do not matter. Returns `node` and `component`, one row per node.
 
-    Each pass sends every node to its smallest neighbour and contracts the
-    graph to those targets. Every component loses at least half of its nodes
-    per pass, so the number of passes follows the logarithm of the longest
-    chain, and all work is joins and partial aggregates: a node with millions
-    of links is combined before the shuffle.
+    Each pass sends every node to its smallest neighbour, follows these steps
+    to their end, and contracts the graph to the ends. Stars take two passes and
+    a chain one, with as many joins as the logarithm of its length. All work is
+    joins and partial aggregates: a node with millions of links is combined
+    before the shuffle.
     """
     edges = materialize(edges.where("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = None
     while not edges.isEmpty():
         ends = edges.select("a", "b").union(edges.select("b", "a"))
-        target = materialize(ends.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("next")))
+        target = _ends(materialize(ends.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("next"))))
         if labels is None:
             labels = target.withColumnRenamed("next", "component")
         else:

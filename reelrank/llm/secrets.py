@@ -48,13 +48,19 @@ def _codes(text: str) -> np.ndarray:
 
 
 def fit_randomness(samples: Iterable[tuple[str, bool]]) -> RandomnessModel:
-    """Train on (string, is random) pairs; unseen pairs of characters count once in both models."""
+    """Train on (string, is random) pairs.
+
+    Rare pairs fall back on how frequent the second character is, and 1% of
+    that on chance, so characters that ordinary words lack count as evidence.
+    """
     size = len(_ALPHABET) + 1
-    counts = np.ones((2, size, size))
+    counts = np.zeros((2, size, size))
     for text, is_random in samples:
         codes = _codes(text)
         np.add.at(counts[int(is_random)], (codes[:-1], codes[1:]), 1)
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True)
+    single = 0.99 * single / np.maximum(single.sum(axis=2, keepdims=True), 1) + 0.01 / size
+    chance = np.log((counts + 10 * single) / (counts.sum(axis=2, keepdims=True) + 10))
     return RandomnessModel(chance[1] - chance[0])
 
 
