@@ -99,7 +99,7 @@ def find_secrets(text: str | None, model: RandomnessModel, margin: float) -> lis
     return [(KINDS[k], a, b) for a, k, b in sorted((a, k, b) for k, a, b in found)]
 
 
-def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 0.4) -> Column:
+def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 1.0) -> Column:
     """Spans of secrets in whole texts as an array of `kind`, `start` and `end` (code points, end exclusive).
 
     Kinds are `assign` (a value given to a password-like name), `access` (an
