@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,13 +44,14 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encoder and decoder for a word-end BPE vocabulary."""
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         model = stored["model"]
         ids, end = model["vocab"], model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
+        named = {i: t for t, i in [*ids.items(), *self.special.items()]}
+        self.tokens = np.array([named.get(i) for i in range(max(named) + 1)], object)
         split = next(p for p in stored["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -57,7 +59,7 @@ class WordBpe:
         self.inner = np.array([ids[c] for c in letters], np.int32)
         self.last = np.array([ids[c + end] for c in letters], np.int32)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.pad = max(self.tokens) + 1
+        self.pad = len(self.tokens)
         pairs = np.array([ids[a] * (self.pad + 1) + ids[b] for a, b in merges], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.rank = pairs[order], order.astype(np.int32)
@@ -177,9 +179,9 @@ class WordBpe:
         self._learn({c for chunks in split for c in chunks if c not in self.known})
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32) for chunks in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """Tokens as the vocabulary spells them, joined by spaces; special tokens stay."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(self.tokens[np.asarray(ids, np.int64)].tolist())
 
 
 @functools.lru_cache(maxsize=2)
@@ -211,6 +213,10 @@ def decode(ids: str | Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in lists:
-            yield pa.array([None if i is None else load(path).decode(i) for i in batch.to_pylist()], pa.string())
+            # A null list has no values here, so every list starts where the one before it ends.
+            ends = np.cumsum(pc.list_value_length(batch).fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            flat, known = batch.flatten().to_numpy(zero_copy_only=False), load(path)
+            texts = [known.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
+            yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
     return text(ids)
