@@ -189,9 +189,14 @@ def hybrid_recs(spark: SparkSession, data_dir: str, n: int = DEFAULT_PAGE_SIZE,
     Text neighbours are computed only for movies that are some user's seed.
     """
     s = _site(spark, data_dir, site)
-    seeds = materialize(blend.latest_rated_movie(s.accepted))
+    return blended_lists(s, s.users.select("uid", F.lit(n).alias("n"))).drop("n")
+
+
+def blended_lists(s: SiteData, wanted: DataFrame) -> DataFrame:
+    """The blended list of every wanted (uid, n)."""
+    seeds = materialize(blend.latest_rated_movie(s.accepted).join(wanted.select("uid").distinct(), "uid", "left_semi"))
     text = srch.more_like_this(seeds.select(F.col("seed_mid").alias("mid")).distinct(), s.search_index, 100)
-    return blend.hybrid_recs(s.users, seeds, s.similarity, text, s.realtime_recs, n)
+    return blend.hybrid_lists(wanted, seeds, s.similarity, text, s.realtime_recs)
 
 
 HYBRID_RECS_SQL = f"""WITH sims AS ({ITEM_SIMILARITY_FROM_FACTORS_SQL}),
@@ -277,17 +282,20 @@ WHERE r.route IN ('hot', 'rate', 'new')"""
 
 
 def guess_route(spark: SparkSession, data_dir: str, site: SiteData | None = None) -> DataFrame:
-    """Home-page guess requests: the caller's blended list, else the genre fallback, with details."""
+    """Home-page guess requests: the caller's blended list at the request's size, else the genre fallback, with details."""
     s = _site(spark, data_dir, site)
     reqs = catalog.callers(s.requests("guess"), s.users).select(
         "req_id", F.col("caller").alias("uid"), _page_size().alias("k")
     )
-    hybrid = hybrid_recs(spark, data_dir, DEFAULT_PAGE_SIZE, site=s)
-    cold = blend.cold_start_recs(s.users, hybrid, s.genre_top, 10, 0)
-    lists = hybrid.select("uid", "rank", "mid", "score", F.lit("hybrid").alias("source")).unionByName(
-        cold.select("uid", "rank", "mid", F.col("avg").alias("score"), F.lit("genre").alias("source"))
-    )
-    picked = reqs.join(lists, "uid").where(F.col("rank") <= F.col("k"))
+    callers = reqs.where("k > 0").select("uid", F.col("k").alias("n")).distinct()
+    hybrid = materialize(blended_lists(s, callers))
+    asking = s.users.join(callers.select("uid").distinct(), "uid", "left_semi")
+    cold = blend.cold_start_recs(asking, hybrid, s.genre_top, 10, 0)
+    columns = ["req_id", "uid", "k", "rank", "mid", "score", "source"]
+    blended = reqs.join(hybrid.withColumnRenamed("n", "k"), ["uid", "k"]).withColumn("source", F.lit("hybrid"))
+    fallback = reqs.join(cold.withColumnRenamed("avg", "score"), "uid").where(F.col("rank") <= F.col("k")).withColumn(
+        "source", F.lit("genre"))
+    picked = blended.select(columns).unionByName(fallback.select(columns))
     return catalog.hydrate(picked, s.movies, s.averages, ("name", "genres")).select(
         "req_id", "rank", "mid", "source", "score", "name", "genres", "avg"
     )

@@ -54,7 +54,7 @@ class SiteData:
 
     @cached_property
     def averages(self) -> DataFrame:
-        return stats.average_scores(self.accepted)
+        return materialize(stats.average_scores(self.accepted))
 
     @cached_property
     def genre_top(self) -> DataFrame:

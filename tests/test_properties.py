@@ -212,21 +212,24 @@ def test_guess_route_uses_one_source_per_request(spark):
     d = sf_dir("sf0.01")
     site = SiteData(spark, d)
     rows = routes.guess_route(spark, d, site).collect()
-    hybrid = {(r.uid, r.rank): r.mid for r in routes.hybrid_recs(spark, d, site=site).collect()}
     reqs = {r.req_id: r for r in site.requests("guess").join(
         site.users.select("username", "uid"), "username").collect()}
     movies = {r.mid for r in site.movies.select("mid").collect()}
     by_req = defaultdict(list)
     for r in rows:
         by_req[r.req_id].append(r)
+    sizes = {6 if r.num is None else r.num for r in reqs.values()}
+    hybrid = {n: {(r.uid, r.rank): r.mid for r in routes.hybrid_recs(spark, d, n, site=site).collect() if r.mid in movies}
+              for n in sizes if n > 0}
+    assert max(len(got) for got in by_req.values() if got[0].source == "hybrid") > 6
     for req_id, got in by_req.items():
         assert len({r.source for r in got}) == 1
         k = reqs[req_id].num if reqs[req_id].num is not None else 6
         assert all(r.rank <= k and r.mid in movies for r in got)
         if got[0].source == "hybrid":
-            assert all(hybrid[(reqs[req_id].uid, r.rank)] == r.mid for r in got)
+            assert {r.rank: r.mid for r in got} == {n: m for (u, n), m in hybrid[k].items() if u == reqs[req_id].uid}
         else:
-            assert not any(u == reqs[req_id].uid for u, _ in hybrid)
+            assert not any(u == reqs[req_id].uid for u, _ in hybrid[k])
 
 
 def test_serve_api_requests_covers_each_route(spark):
