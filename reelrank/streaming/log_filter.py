@@ -28,7 +28,7 @@ def start_log_filter(lines: DataFrame, out_path: str, checkpoint: str, trigger:
 def log_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the filter over the log folder's rating_log until caught up; return every forwarded payload."""
     folder, pattern = log_source(data_dir)
-    home = stream_home(spark, "log_filter", f"{folder}/{pattern}")
+    home = stream_home(spark, "log_filter", folder)
     query = start_log_filter(read_log_stream(spark, folder, pattern), f"{home}/payloads", f"{home}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{home}/payloads").select("seq", "payload")

@@ -98,7 +98,7 @@ def current_queues(snapshots: DataFrame) -> DataFrame:
 def recent_ratings_state(spark: SparkSession, data_dir: str, cap: int = STREAM_HISTORY) -> DataFrame:
     """Run the queue over the rating log until caught up; return every user's newest 40 events."""
     folder, pattern = log_source(data_dir)
-    home = stream_home(spark, "recent_state", f"{folder}/{pattern}")
+    home = stream_home(spark, "recent_state", folder)
     query = start_recent_state(read_log_stream(spark, folder, pattern), f"{home}/snapshots", f"{home}/checkpoint", cap)
     query.awaitTermination()
     return current_queues(spark.read.parquet(f"{home}/snapshots"))

@@ -150,7 +150,7 @@ def similarity_table(spark: SparkSession, data_dir: str, home: str) -> DataFrame
 def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Run the recommender over the rating log until caught up; return the real-time lists."""
     folder, pattern = log_source(data_dir)
-    home = stream_home(spark, "recommender", f"{folder}/{pattern}")
+    home = stream_home(spark, "recommender", folder)
     sims = similarity_table(spark, data_dir, home)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
     base = inputs.accepted_ratings(spark, data_dir)
@@ -175,7 +175,7 @@ def upsert_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int
 def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the rating table current from the log: fold every micro-batch, then publish the merged table."""
     folder, pattern = log_source(data_dir)
-    home = stream_home(spark, "rating_upsert", f"{folder}/{pattern}")
+    home = stream_home(spark, "rating_upsert", folder)
     base = inputs.latest_ratings(spark, data_dir)
     buckets = bucket_layout(spark, home, base)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)

@@ -32,14 +32,27 @@ def read_log_stream(
 
 
 def log_source(data_dir: str) -> tuple[str, str]:
-    """(folder, file pattern) of the rating log inside a folder of tables."""
-    return data_dir.rstrip("/"), "rating_log*.parquet"
+    """(paths, file pattern) of the rating log inside a folder of tables.
+
+    The log may be one file, several, or folders of part files, as for batch
+    reads; the paths are matched anew for every micro-batch.
+    """
+    return f"{data_dir.rstrip('/')}/rating_log*.parquet", "*.parquet"
+
+
+def with_arrival_number(records: DataFrame) -> DataFrame:
+    """Adds `seq`, unique over all of a topic's partitions (up to 4096) and increasing within each.
+
+    Offsets count per partition. Producers must key records by user, so that a
+    user's events share a partition and keep their order.
+    """
+    return records.withColumn("seq", F.col("offset") * 4096 + F.col("partition"))
 
 
 def read_kafka_log_stream(
     spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest"
 ) -> DataFrame:
-    """Stream of log rows from a Kafka topic; the record offset serves as the arrival number.
+    """Stream of log rows from a Kafka topic, numbered by `with_arrival_number`.
 
     Needs the Spark Kafka connector on the classpath.
     """
@@ -50,8 +63,8 @@ def read_kafka_log_stream(
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("seq"),
+    return with_arrival_number(raw).select(
+        "seq",
         F.col("timestamp").cast("timestamp_ntz").alias("logged_at"),
         F.col("value").cast("string").alias("line"),
     )
