@@ -11,7 +11,8 @@ from reelrank.constants import MILLIS_THRESHOLD
 def epoch_seconds(col: Column | str) -> Column:
     """Epoch seconds from a value that may be seconds or milliseconds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c >= F.lit(MILLIS_THRESHOLD), F.floor(c / F.lit(1000))).otherwise(c).cast("bigint")
+    whole = c.cast("bigint")  # division as doubles would round large values
+    return F.when(whole >= F.lit(MILLIS_THRESHOLD), F.call_function("div", whole, F.lit(1000))).otherwise(whole)
 
 
 def utc_yearmonth(seconds: Column | str) -> Column:

@@ -20,7 +20,9 @@ def publish_by_status(by_status: DataFrame, path: str) -> DataFrame:
     are the quarantine, read together as `<path>` filtered on `reason`.
     """
     write_table(by_status, path, ["reason"])
-    return by_status.sparkSession.read.parquet(f"{path}/reason={ingest.ACCEPTED}")
+    # Read through the parent with the known schema: an input may have no accepted row, and so no such folder.
+    written = by_status.sparkSession.read.schema(by_status.schema).parquet(path)
+    return written.where(F.col("reason") == ingest.ACCEPTED).select([c for c in by_status.columns if c != "reason"])
 
 
 def ingest_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
