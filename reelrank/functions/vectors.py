@@ -12,8 +12,3 @@ def dot(a: Column | str, b: Column | str) -> Column:
     b = F.col(b) if isinstance(b, str) else b
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
-def norm(a: Column | str) -> Column:
-    """Euclidean length of a numeric array."""
-    return F.sqrt(dot(a, a))

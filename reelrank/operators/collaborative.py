@@ -84,14 +84,17 @@ def als_estimator(rank: int = ALS_RANK, iters: int = ALS_ITERATIONS, reg: float
 
 
 def train_als(latest: DataFrame, rank: int = ALS_RANK, iters: int = ALS_ITERATIONS,
-              reg: float = ALS_REG, seed: int = 0) -> ALSModel:
-    """Fit explicit-feedback ALS on one rating per (uid, mid)."""
+              reg: float = ALS_REG, seed: int = 0, blocks: int = 16) -> ALSModel:
+    """Fit explicit-feedback ALS on one rating per (uid, mid).
+
+    The initial vectors depend on the number of factor blocks, so it is a
+    parameter and not taken from the cluster's cores. Raise it for data
+    whose blocks outgrow an executor.
+    """
     _check_int_ids(latest)
     data = latest.select(
         F.col("uid").cast("int").alias("uid"), F.col("mid").cast("int").alias("mid"), "score"
     )
-    # One factor block per core of the cluster, so every core solves a share.
-    blocks = max(2, latest.sparkSession.sparkContext.defaultParallelism)
     return als_estimator(rank, iters, reg, seed, blocks).fit(data)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import java_string_hash, split_trimmed
 from reelrank.functions.timefmt import wall_clock_seconds
 from reelrank.operators.catalog import tags_by_movie
-from reelrank.operators.joins import DEFAULT_BROADCAST_ROWS
 
 
 # ---------------------------------------------------------------- ratings
@@ -29,37 +28,20 @@ def change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
-def upsert_ratings(base: DataFrame, changes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Merge events into a table with one rating per (uid, mid).
+def upsert_ratings(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge events into a table with one rating per (uid, mid), in one pass over the table.
 
     The score of a pair's last change (largest seq) wins; the timestamp stays
     the base one when the pair existed, else the first change's. Applying the
     same changes twice gives the same table.
-
-    When the per-pair change summary fits a broadcast, the base table streams
-    through a broadcast left join and is never shuffled; new pairs are the
-    summary rows whose key the base lacks. Otherwise a full outer join merges.
     """
-    ch = change_summary(changes).checkpoint(eager=True)
-    base = base.select("uid", "mid", "score", "timestamp")
     keys = ["uid", "mid"]
-    if ch.count() > max_broadcast_rows:
-        merged = base.join(ch, keys, "full_outer")
-        return merged.select(
-            *keys,
-            F.coalesce(F.col("c_score"), F.col("score")).alias("score"),
-            F.coalesce(F.col("timestamp"), F.col("c_ts")).alias("timestamp"),
-        )
-    updated = base.join(F.broadcast(ch), keys, "left").select(
+    merged = base.select(*keys, "score", "timestamp").join(change_summary(changes), keys, "full_outer")
+    return merged.select(
         *keys,
         F.coalesce(F.col("c_score"), F.col("score")).alias("score"),
-        "timestamp",
-    )
-    existing = base.select(*keys).join(F.broadcast(ch.select(*keys)), keys, "left_semi")
-    added = ch.join(existing, keys, "left_anti").select(
-        *keys, F.col("c_score").alias("score"), F.col("c_ts").alias("timestamp")
+        F.coalesce(F.col("timestamp"), F.col("c_ts")).alias("timestamp"),
     )
-    return updated.unionByName(added)
 
 
 ONLINE_STATE_COLUMNS = ["uid", "mid", "score", "timestamp", "first_seq", "last_seq"]

@@ -67,9 +67,3 @@ def unnest_recs(nested: DataFrame, key: str = "uid") -> DataFrame:
     return nested.select(key, F.posexplode("recs").alias("pos", "r")).select(
         key, (F.col("pos") + 1).cast("int").alias("rank"), "r.mid", "r.score"
     )
-
-
-def take_recs(ranked: DataFrame, keys: DataFrame, key: str, n_col: str | Column) -> DataFrame:
-    """Best n of a stored ranked list for each requested key; a missing key gives nothing."""
-    n = F.col(n_col) if isinstance(n_col, str) else n_col
-    return ranked.join(keys, key, "inner").where(F.col("rank") <= n)
