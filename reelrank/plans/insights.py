@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.timefmt import utc_yearmonth
@@ -10,7 +10,7 @@ from reelrank.operators import stats
 from reelrank.operators.joins import checked_broadcast
 from reelrank.operators.ranking import top_k
 from reelrank.plans import inputs
-from reelrank.plans.sql_common import CLEAN_MOVIES, CLEAN_TAGS, LATEST_RATINGS
+from reelrank.plans.sql_common import ACCEPTED_RATINGS, AVERAGES, CLEAN_MOVIES, CLEAN_TAGS, LATEST_RATINGS
 from reelrank.plans.statistics import LABELS_SQL
 
 
@@ -67,3 +67,65 @@ t AS (SELECT CAST(year(to_timestamp("timestamp") AT TIME ZONE 'UTC') * 100
 p AS (SELECT yearmonth, tag, count(*) AS uses, count(DISTINCT uid) AS users FROM t GROUP BY yearmonth, tag),
 r AS (SELECT *, row_number() OVER (PARTITION BY yearmonth ORDER BY uses DESC, tag) AS rank FROM p)
 SELECT yearmonth, CAST(rank AS INTEGER) AS rank, tag, uses, users FROM r WHERE rank <= 10"""
+
+
+def tag_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags of every calendar month (UTC) within each genre label, most used first.
+
+    A tag row counts once under each label of its movie; repeats count. Tags of
+    movies without a label or outside the catalogue drop out.
+    """
+    members = checked_broadcast(stats.genre_membership(inputs.movies(spark, data_dir)))
+    # Counting per movie first keeps a much-tagged movie from multiplying its rows by its labels.
+    per_movie = inputs.tags(spark, data_dir).groupBy("mid", utc_yearmonth("timestamp").alias("yearmonth"), "tag").count()
+    uses = per_movie.join(members, "mid").groupBy("yearmonth", "genre", "tag").agg(F.sum("count").alias("uses"))
+    return top_k(uses, ["yearmonth", "genre"], [F.desc("uses"), F.asc("tag")], None).select(
+        "yearmonth", "genre", "tag", "uses", F.col("rank").cast("int").alias("rank")
+    )
+
+
+TAG_GENRE_POPULARITY_SQL = f"""WITH {CLEAN_TAGS}, {CLEAN_MOVIES[1:]},
+members AS (SELECT mid, genre FROM clean_movies, (SELECT unnest({LABELS_SQL}) AS genre) l
+            WHERE contains(lower(genres), lower(genre))),
+t AS (SELECT CAST(year(to_timestamp("timestamp") AT TIME ZONE 'UTC') * 100
+                  + month(to_timestamp("timestamp") AT TIME ZONE 'UTC') AS INTEGER) AS yearmonth, genre, tag
+      FROM clean_tags c JOIN members m ON m.mid = c.mid),
+u AS (SELECT yearmonth, genre, tag, count(*) AS uses FROM t GROUP BY yearmonth, genre, tag)
+SELECT *, CAST(row_number() OVER (PARTITION BY yearmonth, genre ORDER BY uses DESC, tag) AS INTEGER) AS rank FROM u"""
+
+
+def movie_activity_dashboard(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Ratings and average score of every movie over the `days` days up to each day with a rating (UTC)."""
+    day = F.floor(F.col("timestamp") / 86400).cast("int")
+    daily = inputs.accepted_ratings(spark, data_dir).groupBy("mid", day.alias("n")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("score").alias("total"))
+    span = Window.partitionBy("mid").orderBy("n").rangeBetween(1 - days, 0)
+    return daily.select("mid", F.date_from_unix_date("n").alias("day"), F.sum("ratings").over(span).alias("count"),
+                        (F.sum("total").over(span) / F.sum("ratings").over(span)).alias("avg"))
+
+
+MOVIE_ACTIVITY_DASHBOARD_SQL = f"""WITH {ACCEPTED_RATINGS},
+r AS (SELECT mid, CAST(to_timestamp("timestamp") AT TIME ZONE 'UTC' AS DATE) AS day, score FROM accepted),
+d AS (SELECT mid, day, count(*) AS n, sum(score) AS total FROM r GROUP BY mid, day)
+SELECT a.mid, a.day, CAST(sum(b.n) AS BIGINT) AS count, sum(b.total) / sum(b.n) AS avg
+FROM d a JOIN d b ON b.mid = a.mid AND b.day BETWEEN a.day - 29 AND a.day GROUP BY a.mid, a.day"""
+
+
+def newest_by_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalogue by real release date, latest first; movies without a valid date follow at the end."""
+    dated = [F.when(F.col("issue").rlike(shape), F.try_to_timestamp("issue", F.lit(form)).cast("date"))
+             for shape, form in ((r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+                                 (r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z", "MM/dd/yyyy"))]
+    movies = inputs.movies(spark, data_dir).select("mid", F.coalesce(*dated).alias("released"))
+    averages = stats.average_scores(inputs.accepted_ratings(spark, data_dir))
+    order = Window.orderBy(F.desc_nulls_last("released"), "mid")  # the catalogue does not grow with volume
+    return movies.join(averages, "mid", "left").select(
+        F.row_number().over(order).alias("rank"), "mid", "released", F.coalesce("avg", F.lit(0.0)).alias("avg"))
+
+
+NEWEST_BY_RELEASE_DATE_SQL = f"""WITH {CLEAN_MOVIES}, {ACCEPTED_RATINGS[1:]}, {AVERAGES[1:]},
+d AS (SELECT mid, CASE WHEN regexp_full_match(issue, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(issue, '%Y-%m-%d')
+                       WHEN regexp_full_match(issue, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(issue, '%m/%d/%Y')
+                  END::DATE AS released FROM clean_movies)
+SELECT CAST(row_number() OVER (ORDER BY released DESC NULLS LAST, d.mid) AS INTEGER) AS rank, d.mid, released,
+       coalesce(a.avg, 0.0) AS avg FROM d LEFT JOIN averages a ON a.mid = d.mid"""
