@@ -55,7 +55,8 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, size: int)
 def _groups(classes: DataFrame) -> DataFrame:
     """(`leader`, `id`): classes that share a rare enough sketch value with the leader of its list."""
     values = classes.select("id", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+    # Saved before the join, so that the join may split a value that many sketches hold.
+    shared = materialize(values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1"))
     # A value of a single document cannot link it, but takes a place among its rarest values.
     indexed = (
         values.join(shared, "value")

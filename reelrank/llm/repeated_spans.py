@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sources.tables import materialize
+
 _BREAK = re.compile(r"(?<=[.!?])\s+|\n\s*")
 _WORD = re.compile(r"\S+")
 
@@ -82,8 +84,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
     spans = (rows.where("id is not null and text is not null").select("id", "text")
              .mapInArrow(hash_runs, "id long, at int, hash long"))
-    firsts = (spans.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select("hash", "first"))
+    # Saved before the join, so that the join may split a passage that much of the corpus holds.
+    firsts = materialize(spans.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies"))
+                         .where("copies > 1").select("hash", "first"))
     later = (spans.join(firsts, "hash").where(F.struct("id", "at") != F.col("first"))
              .groupBy("id").agg(F.collect_list(F.struct("at", "hash")).alias("later")))
 
