@@ -44,7 +44,7 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encoder and decoder for a word-end BPE vocabulary."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         model = stored["model"]
