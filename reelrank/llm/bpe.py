@@ -201,8 +201,8 @@ def encode(text: str | Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            rows = batch.to_pylist()
-            yield _lists([i for at in range(0, len(rows), 256) for i in load(path).encode(rows[at:at + 256])])
+            # Few texts at a time, so that a batch is not held as Python strings whole.
+            yield _lists([i for at in range(0, len(batch), 256) for i in load(path).encode(batch.slice(at, 256).to_pylist())])
 
     return ids(text)
 
