@@ -195,18 +195,39 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
 
+def _encoded(texts: Iterator[pa.Array], known: WordBpe) -> Iterator[list[np.ndarray]]:
+    # Few texts at a time, so that neither a batch nor its tokens are held as Python objects whole.
+    for batch in texts:
+        for at in range(0, len(batch), 256):
+            yield known.encode(batch.slice(at, 256).to_pylist())
+
+
 def encode(text: str | Column, path: str) -> Column:
     """Token ids (array<int>) of whole texts; null and empty texts give an empty array."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            # Few texts at a time, so that a batch is not held as Python strings whole.
-            yield _lists([i for at in range(0, len(batch), 256) for i in load(path).encode(batch.slice(at, 256).to_pylist())])
+        yield from map(_lists, _encoded(texts, load(path)))
 
     return ids(text)
 
 
+def encode_and_decode(text: str | Column, path: str) -> Column:
+    """Struct of `ids`, as `encode` gives them, and `decoded`, the text that `decode` makes of these ids.
+
+    One Python process does both, so a task holds one copy of the vocabulary
+    and the ids are not sent back to Python.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = load(path)
+        for ids in _encoded(texts, known):
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(map(known.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: str | Column, path: str) -> Column:
     """Text of token ids; null gives null, and an id outside the vocabulary is an error."""
 

@@ -30,9 +30,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     path = vocabulary("word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode("text", path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode("ids", path).alias("decoded"))
-    return decoded.select(
+    tokens = docs.select("doc_id", bpe.encode_and_decode("text", path).alias("tokens")).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
