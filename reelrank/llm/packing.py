@@ -163,8 +163,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                                               [f.split()[0] for f in PIECE.split(", ")])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                packer.add(doc, np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), last))
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                packer.add(doc.as_py(), np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), last))
                 if packer.size >= 2 * pool:
                     packer.pack(pool)
                 if len(packer.rows) >= 4096:
