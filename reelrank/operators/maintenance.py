@@ -44,32 +44,20 @@ def upsert_ratings(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-ONLINE_STATE_COLUMNS = ["uid", "mid", "score", "timestamp", "first_seq", "last_seq"]
+def online_changes(events: DataFrame) -> DataFrame:
+    """Events in the form of the online change table, one row each."""
+    return events.select("uid", "mid", "score", "timestamp", F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
 
 
-def merge_online_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Fold a batch of events into the per-pair online change table.
+def merge_online_changes(changes: DataFrame) -> DataFrame:
+    """One row per pair touched online, from changes that may be merged already.
 
-    The table keeps, per pair touched online, the score of the largest seq
-    seen and the timestamp of the smallest seq seen, so batches may arrive
-    in any cut and a replayed batch changes nothing.
+    It keeps the score of the largest seq and the timestamp of the smallest
+    seq, so batches may arrive in any cut and a repeated batch changes nothing.
     """
-    ch = change_summary(changes)
-    if state is None:
-        return ch.select(
-            "uid", "mid", F.col("c_score").alias("score"), F.col("c_ts").alias("timestamp"),
-            F.col("c_first").alias("first_seq"), F.col("c_last").alias("last_seq"),
-        )
-    j = state.join(ch, ["uid", "mid"], "full_outer")
-    newer = F.col("c_last").isNotNull() & (F.col("last_seq").isNull() | (F.col("c_last") > F.col("last_seq")))
-    earlier = F.col("c_first").isNotNull() & (F.col("first_seq").isNull() | (F.col("c_first") < F.col("first_seq")))
-    return j.select(
-        "uid", "mid",
-        F.when(newer, F.col("c_score")).otherwise(F.col("score")).alias("score"),
-        F.when(earlier, F.col("c_ts")).otherwise(F.col("timestamp")).alias("timestamp"),
-        F.least("first_seq", "c_first").alias("first_seq"),
-        F.greatest("last_seq", "c_last").alias("last_seq"),
-    )
+    return changes.groupBy("uid", "mid").agg(
+        F.max_by("score", "last_seq").alias("score"), F.min_by("timestamp", "first_seq").alias("timestamp"),
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
 
 
 def apply_online_changes(base: DataFrame, online: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ the reader. Outputs are written in one of three ways:
 - as numbered versions: a version is a folder `v=<n>` that counts only once
   Spark's committer has written its `_SUCCESS` marker, so a reader never sees
   half a version and a replayed write of the same version number is harmless;
-- in key buckets (`BucketedTable`), where a change batch rewrites only the
-  buckets it touches.
+- as changes (`ChangeTable`), where a batch writes only the rows it adds.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,54 +128,53 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class BucketedTable:
-    """A table laid out in folders `b=<k>` by a hash bucket of a key column.
+class ChangeTable:
+    """A table kept as the rows each batch adds, with a merged state now and then.
 
-    A change batch rewrites only the buckets it touches (Spark's dynamic
-    partition overwrite), so the cost of an update follows the batch, not
-    the table. Every rewritten bucket carries one marker row with a null key,
-    so a bucket whose last real row goes away is still replaced; readers drop
-    the marker rows.
+    `changes/v=<n>` holds the rows of batch n and `states/v=<n>` the merged
+    rows of all batches up to n. A folder counts once it is complete, and a
+    batch that runs again replaces its own folders only, so a crash between two
+    writes loses nothing. A batch costs what it changes, not what is stored.
+
+    `merge` turns any union of added and merged rows into the table's rows; the
+    cut into batches must not matter to it. Every `merge_every` batches a state
+    is written. Folders that this object wrote itself are removed when no later
+    batch, nor a repeat of the current one, can need them.
     """
 
-    def __init__(self, path: str, key: str, buckets: int):
-        self.path = path
-        self.key = key
-        self.buckets = buckets
-
-    def bucket(self, col: str | None = None):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
-
-    def exists(self, spark: SparkSession) -> bool:
-        fs, hpath = _fs(spark, self.path)
-        return fs.exists(hpath)
-
-    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame | None:
-        from pyspark.sql import functions as F
-
-        if not self.exists(spark):
-            return None
-        df = spark.read.parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col("b").isin(buckets))
-        return df.where(F.col(self.key).isNotNull()).drop("b")
-
-    def overwrite_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
-        """Replace the listed buckets with `rows` (which must only hold keys of those buckets)."""
-        from pyspark.sql import functions as F
-
-        spark = rows.sparkSession
-        markers = spark.createDataFrame([(b,) for b in buckets], "b int")
-        for field in rows.schema.fields:
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        content = rows.withColumn("b", self.bucket()).unionByName(markers)
-        # Materialise first: the new buckets are computed from the old ones.
-        content = content.checkpoint(eager=True)
-        (
-            content.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("b")
-            .parquet(self.path)
-        )
+    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = 20):
+        self.path, self.merge, self.merge_every = path, merge, merge_every
+        self._written: list[tuple[int, str]] = []
+
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame | None:
+        """Unmerged rows up to and with batch `batch_id` (all by default); None before the first batch."""
+        changes, states = _join(self.path, "changes"), _join(self.path, "states")
+        state = latest_version(spark, states, below=batch_id)
+        found = [read_version(spark, states, state)] if state is not None else []
+        later = [v for v in list_versions(spark, changes)
+                 if (state is None or v > state) and (batch_id is None or v <= batch_id)]
+        if later:
+            found.append(spark.read.parquet(*[_join(changes, f"v={v}") for v in later]))
+        return functools.reduce(DataFrame.unionByName, found) if found else None
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what batch `batch_id` adds; call `settle` once the batch is done."""
+        self._write(rows, "changes", batch_id)
+
+    def settle(self, spark: SparkSession, batch_id: int) -> bool:
+        """Write a merged state if one is due after `batch_id`; true if it was."""
+        if (batch_id + 1) % self.merge_every:
+            return False
+        before = latest_version(spark, _join(self.path, "states"), below=batch_id)
+        self._write(self.merge(self.read(spark, batch_id)), "states", batch_id)
+        if before is not None:
+            for version, folder in self._written:
+                if version < before or (version == before and "/changes/" in folder):
+                    fs, hpath = _fs(spark, folder)
+                    fs.delete(hpath, True)
+            self._written = [w for w in self._written if w[0] > before or (w[0] == before and "/states/" in w[1])]
+        return True
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        write_version(rows, _join(self.path, kind), batch_id)
+        self._written.append((batch_id, _join(self.path, kind, f"v={batch_id}")))

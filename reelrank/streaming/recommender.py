@@ -1,58 +1,33 @@
 """The real-time recommender and the rating upsert as checkpointed streaming jobs.
 
 Each micro-batch of log lines is parsed (rejects are quarantined per batch),
-folded into per-user tables kept in uid buckets, and used to refresh the lists
-of the users it touches; only the touched buckets are read and rewritten.
-Every fold is idempotent, so a micro-batch replayed from the checkpoint after
-a failure leaves the same tables: no loss and no double effect.
+its changes are added to per-user tables, and the lists of the users it touches
+are computed anew. Rows of earlier batches are not rewritten. A micro-batch
+that runs again after a failure replaces its own rows only: no loss and no
+double effect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reelrank.constants import STREAM_CANDIDATES, STREAM_HISTORY, STREAM_RECENT
+from reelrank.operators import collaborative as cf
 from reelrank.operators import maintenance as mt
 from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.sources.schemas import RECS
-from reelrank.sources.tables import BucketedTable, publish, write_table
+from reelrank.sources.tables import ChangeTable, latest_version, publish, write_table, write_version
 from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, stream_home
 
-
-# Fewest buckets of the per-user tables, and the number of users one bucket is sized for.
-USER_BUCKETS = 16
+# The offline ratings are dealt over folders by user, so that a small batch reads few of them.
+LEAST_BUCKETS = 16
 USERS_PER_BUCKET = 50_000
 
 
-def bucket_layout(spark: SparkSession, home: str, base_ratings: DataFrame) -> int:
-    """Bucket count of a job's per-user tables: fixed at the first start, read back on restarts.
-
-    It grows with the number of rating users (one bucket per USERS_PER_BUCKET,
-    at least USER_BUCKETS) and is recorded as a `layout/buckets=<n>` folder,
-    since changing it later would move users between buckets.
-    """
-    jvm = spark._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{home}/layout")
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(folder):
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("buckets="):
-                return int(name.split("=", 1)[1])
-    users = base_ratings.select("uid").distinct().count()
-    buckets = max(USER_BUCKETS, -(-users // USERS_PER_BUCKET))
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder, f"buckets={buckets}"))
-    return buckets
-
-
-def _tables(home: str, buckets: int) -> dict[str, BucketedTable]:
-    return {
-        name: BucketedTable(f"{home}/{name}", "uid", buckets)
-        for name in ("history", "online_ratings", "recs")
-    }
-
-
 def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
     """Parse one micro-batch of log rows; write its rejects; return its accepted events."""
     payloads = rt.extract_payloads(batch)
@@ -60,134 +35,133 @@ def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
     return rt.parse_events(payloads)
 
 
-def publish_rated_by_bucket(base_ratings: DataFrame, table: BucketedTable) -> None:
-    """The base (uid, mid) pairs laid out by uid bucket, written once before the first micro-batch.
+def newest_lists(recs: DataFrame) -> DataFrame:
+    """Each user's rows of the last batch that computed a list; a row without a rank marks an empty list."""
+    last = F.max("batch").over(Window.partitionBy("uid"))
+    return recs.withColumn("last", last).where("batch = last").drop("last")
+
+
+def history_table(home: str, cap: int = STREAM_HISTORY) -> ChangeTable:
+    return ChangeTable(f"{home}/history", lambda rows: rt.merge_history(None, rows, cap))
+
+
+def online_table(home: str) -> ChangeTable:
+    return ChangeTable(f"{home}/online_ratings", mt.merge_online_changes)
+
+
+def recs_table(home: str) -> ChangeTable:
+    return ChangeTable(f"{home}/recs", newest_lists)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int")
+
+
+def publish_rated(base_ratings: DataFrame, home: str) -> tuple[DataFrame, int]:
+    """The offline (uid, mid) pairs in folders `b` by user, and the number of folders.
 
-    A micro-batch then reads only the buckets of the users it touches
-    (partition pruning) instead of scanning every base rating.
+    They are written anew at each start, so ratings added since the last one count too.
     """
-    spark = base_ratings.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(table.path + "/_SUCCESS")
-    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        write_table(base_ratings.select("uid", "mid").withColumn("b", table.bucket()), table.path, ["b"])
+    users = base_ratings.agg(F.approx_count_distinct("uid")).first()[0]
+    buckets = max(LEAST_BUCKETS, users // USERS_PER_BUCKET)
+    rows = base_ratings.select("uid", "mid").withColumn("b", _bucket(buckets))
+    return publish(rows.repartition("b"), f"{home}/base_rated", ["b"]), buckets
 
 
 def recommender_batch(
-    spark: SparkSession,
     home: str,
-    rated_table: BucketedTable,
+    tables: dict[str, ChangeTable],
+    base_rated: DataFrame,
+    buckets: int,
     sims: DataFrame,
     batch: DataFrame,
     batch_id: int,
-    buckets: int = USER_BUCKETS,
-    history_cap: int = STREAM_HISTORY,
     n_recent: int = STREAM_RECENT,
     k: int = STREAM_CANDIDATES,
 ) -> None:
-    """Fold one micro-batch into history, online ratings and the real-time lists.
-
-    Only the uid buckets of the batch's users are read and rewritten. Each
-    step is idempotent (histories keep the smallest seq per event, online
-    changes compare seqs, lists are recomputed from both), so a batch replayed
-    after a failure, even after a partial commit, leaves the same tables.
-    """
-    tables = _tables(home, buckets)
+    """Add one micro-batch to the histories and online ratings, and compute the lists of its users."""
+    spark = batch.sparkSession
     events = parse_batch(batch, home, batch_id).persist()
     try:
         users = events.select("uid").distinct()
-        touched = [r.b for r in users.select(tables["history"].bucket().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        history = rt.merge_history(tables["history"].read(spark, touched), events, history_cap)
-        tables["history"].overwrite_buckets(history, touched)
-        online = mt.merge_online_changes(tables["online_ratings"].read(spark, touched), events)
-        tables["online_ratings"].overwrite_buckets(online, touched)
-
-        history = tables["history"].read(spark, touched).join(users, "uid", "left_semi")
-        online = tables["online_ratings"].read(spark, touched).join(users, "uid", "left_semi")
-        recent = rt.history_positions(history, n_recent)
-        base_rated = rated_table.read(spark, touched).join(users, "uid", "left_semi")
-        rated = base_rated.select("uid", "mid").unionByName(online.select("uid", "mid"))
-        cands = rt.stream_candidates(rt.triggers(recent), sims, rated, k)
-        fresh = rt.score_candidates(cands, recent, sims)
-        stored = tables["recs"].read(spark, touched)
-        if stored is None:
-            stored = spark.createDataFrame([], RECS)
-        tables["recs"].overwrite_buckets(rt.replace_user_recs(stored, users, fresh), touched)
+        touched = [r.b for r in users.select(_bucket(buckets).alias("b")).distinct().collect()]
+        if touched:
+            tables["history"].add(tables["history"].merge(events), batch_id)
+            tables["online"].add(tables["online"].merge(mt.online_changes(events)), batch_id)
+            of_users = lambda rows: rows.join(users, "uid", "left_semi")
+            history = tables["history"].merge(of_users(tables["history"].read(spark, batch_id)))
+            recent = rt.history_positions(history, n_recent)
+            rated = of_users(base_rated.where(F.col("b").isin(touched))).select("uid", "mid").unionByName(
+                of_users(tables["online"].read(spark, batch_id)).select("uid", "mid"))
+            cands = rt.stream_candidates(rt.triggers(recent), sims, rated, k)
+            fresh = rt.score_candidates(cands, recent, sims)
+            lists = fresh.unionByName(users, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("long"))
+            tables["recs"].add(lists, batch_id)
+        for table in tables.values():
+            if table.read(spark, batch_id) is not None:
+                table.settle(spark, batch_id)
     finally:
         events.unpersist()
 
 
 def start_streaming_recommender(
-    spark: SparkSession, lines: DataFrame, base_ratings: DataFrame, sims: DataFrame, home: str,
-    trigger: dict | None = None, buckets: int = USER_BUCKETS,
+    lines: DataFrame, base_ratings: DataFrame, sims: DataFrame, home: str, trigger: dict | None = None,
 ):
     """Start the recommender over a stream of log rows; state and lists live under `home`.
 
-    `base_ratings` are the accepted offline ratings; their (uid, mid) pairs are
-    laid out by uid bucket once, before the first micro-batch. `buckets` sets
-    how finely every per-user table is cut (more for more users).
+    `base_ratings` are the accepted offline ratings as of this start; their
+    movies are never recommended to the users who rated them.
     """
-    rated = BucketedTable(f"{home}/base_rated", "uid", buckets)
-    publish_rated_by_bucket(base_ratings, rated)
+    rated, buckets = publish_rated(base_ratings, home)
+    tables = {"history": history_table(home), "online": online_table(home), "recs": recs_table(home)}
     return (
-        lines.writeStream.foreachBatch(
-            lambda df, batch_id: recommender_batch(spark, home, rated, sims, df, batch_id, buckets)
-        )
+        lines.writeStream.foreachBatch(partial(recommender_batch, home, tables, rated, buckets, sims))
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def similarity_table(spark: SparkSession, data_dir: str, home: str) -> DataFrame:
-    """The movie similarity graph, published once next to the job and read back."""
-    from reelrank.operators import collaborative as cf
-
-    return publish(cf.item_similarity(inputs.movie_factors(spark, data_dir)), f"{home}/similarity")
-
-
 def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Run the recommender over the rating log until caught up; return the real-time lists."""
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "recommender", folder)
-    sims = similarity_table(spark, data_dir, home)
+    sims = publish(cf.item_similarity(inputs.movie_factors(spark, data_dir)), f"{home}/similarity")
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
-    base = inputs.accepted_ratings(spark, data_dir)
-    buckets = bucket_layout(spark, home, base)
-    start_streaming_recommender(spark, lines, base, sims, home, buckets=buckets).awaitTermination()
-    recs = _tables(home, buckets)["recs"].read(spark)
-    return recs if recs is not None else spark.createDataFrame([], RECS)
+    start_streaming_recommender(lines, inputs.accepted_ratings(spark, data_dir), sims, home).awaitTermination()
+    recs = recs_table(home).read(spark)
+    if recs is None:
+        return spark.createDataFrame([], RECS)
+    return newest_lists(recs).where("rank is not null").select(*RECS.names)
 
 
-def upsert_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int, buckets: int = USER_BUCKETS) -> None:
-    """Merge one micro-batch of events into the online change table, rewriting only touched buckets."""
-    table = _tables(home, buckets)["online_ratings"]
-    events = parse_batch(batch, home, batch_id).persist()
-    try:
-        touched = [r.b for r in events.select(table.bucket().alias("b")).distinct().collect()]
-        if touched:
-            table.overwrite_buckets(mt.merge_online_changes(table.read(spark, touched), events), touched)
-    finally:
-        events.unpersist()
+def publish_ratings(base: DataFrame, online: ChangeTable, home: str, batch_id: int | None = None) -> DataFrame:
+    """Write the offline ratings with the online changes over them as the next version of the rating table."""
+    changes = online.read(base.sparkSession, batch_id)
+    merged = base if changes is None else mt.apply_online_changes(base, mt.merge_online_changes(changes))
+    current = latest_version(base.sparkSession, f"{home}/ratings")
+    return write_version(merged.select("uid", "mid", "score", "timestamp"), f"{home}/ratings", 0 if current is None else current + 1)
+
+
+def upsert_batch(home: str, online: ChangeTable, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch of events to the online changes; publish the ratings whenever these are merged."""
+    spark = batch.sparkSession
+    online.add(online.merge(mt.online_changes(parse_batch(batch, home, batch_id))), batch_id)
+    if online.settle(spark, batch_id):
+        publish_ratings(base, online, home, batch_id)
 
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Keep the rating table current from the log: fold every micro-batch, then publish the merged table."""
+    """Keep the rating table current from the log; every published version is complete, also while the stream runs."""
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "rating_upsert", folder)
-    base = inputs.latest_ratings(spark, data_dir)
-    buckets = bucket_layout(spark, home, base)
+    base, online = inputs.latest_ratings(spark, data_dir), online_table(home)
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
     (
-        lines.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, home, df, batch_id, buckets))
+        lines.writeStream.foreachBatch(partial(upsert_batch, home, online, base))
         .option("checkpointLocation", f"{home}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    online = _tables(home, buckets)["online_ratings"].read(spark)
-    merged = base if online is None else mt.apply_online_changes(base, online)
-    return publish(merged.select("uid", "mid", "score", "timestamp"), f"{home}/ratings")
-
-
+    return publish_ratings(base, online, home)

@@ -65,25 +65,28 @@ def test_versions_publish_only_complete(spark):
     assert read_version(spark, root, 3).count() == 2
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
-    from reelrank.sources.tables import BucketedTable
-
-    table = BucketedTable(os.path.join(tempfile.mkdtemp(prefix="reelrank-buckets-"), "t"), "uid", 4)
-    rows = spark.range(40).select(F.col("id").alias("uid"), (F.col("id") * 10).alias("v"))
-    buckets = sorted({r.b for r in rows.select(table.bucket().alias("b")).collect()})
-    table.overwrite_buckets(rows, buckets)
-    assert table.read(spark).count() == 40
-    first = buckets[0]
-    in_first = rows.where(table.bucket() == first)
-    changed = in_first.where("uid % 2 = 0").withColumn("v", F.lit(-1).cast("bigint"))
-    table.overwrite_buckets(changed, [first])
-    after = {r.uid: r.v for r in table.read(spark).collect()}
-    untouched = {r.uid: r.v for r in rows.where(table.bucket() != first).collect()}
-    assert all(after[u] == v for u, v in untouched.items())
-    assert {u for u, v in after.items() if v == -1} == {r.uid for r in changed.collect()}
-    table.overwrite_buckets(changed.where("false"), [first])
-    assert table.read(spark, [first]).count() == 0
-    assert table.read(spark).count() == len(untouched)
+def test_change_table_survives_a_repeated_batch(spark):
+    from reelrank.sources.tables import ChangeTable
+
+    root = tempfile.mkdtemp(prefix="reelrank-changes-")
+    sums = lambda rows: rows.groupBy("uid").agg(F.max("v").alias("v"))
+    table = ChangeTable(root, sums, merge_every=2)
+    content = lambda: {r.uid: r.v for r in sums(table.read(spark)).collect()}
+    files = lambda n: {f: os.stat(os.path.join(root, "changes", f"v={n}", f)).st_mtime_ns
+                       for f in os.listdir(os.path.join(root, "changes", f"v={n}"))}
+    assert table.read(spark) is None
+    for n in range(6):
+        before = files(n - 1) if n else None
+        rows = spark.createDataFrame([(n, n), (99, n)], "uid long, v long")
+        table.add(rows, n)
+        if n == 3:  # stopped after the first write; the batch then runs again in a new process
+            table = ChangeTable(root, sums, merge_every=2)
+            table.add(rows, n)
+        table.settle(spark, n)
+        table.settle(spark, n)
+        assert content() == {k: k for k in range(n + 1)} | {99: n}
+        assert before is None or not os.path.isdir(os.path.join(root, "changes", f"v={n - 1}")) or files(n - 1) == before
+    assert sorted(os.listdir(os.path.join(root, "states"))) == ["v=1", "v=3", "v=5"]  # v=1 is of the stopped process
 
 
 def test_ingest_quarantine_counts(spark):

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +60,25 @@ def test_recommender_batches_and_restart(spark, split_folder):
     assert len(os.listdir(os.path.join(home, "rejects"))) == 4
 
 
+def test_recommender_sees_offline_ratings_added_before_a_restart(spark):
+    folder, staged = _split_log(sf_dir("sf0.001"), 2)
+    _release(folder, staged, 1)
+    recommender.streaming_recommender_job(spark, folder)
+    path = os.path.join(folder, "ratings.parquet")
+    ratings = pq.read_table(path)
+    # Made up for the test: every user of the log has now rated the movies of the first lists.
+    listed = realtime.realtime_recs(spark, sf_dir("sf0.001")).select("uid", "mid").collect()
+    assert listed
+    added = pa.table({"uid": [r.uid for r in listed], "mid": [r.mid for r in listed],
+                      "score": [4.0] * len(listed), "timestamp": [1_600_000_000] * len(listed)})
+    pq.write_table(pa.concat_tables([ratings, added.cast(ratings.schema)]), path)
+    _release(folder, staged, 2)
+    late = pq.read_table(staged[1]).column("line").to_pylist()
+    users = {int(p.split("|")[0]) for line in late if len(p := line.partition("MOVIE_RATING_PREFIX:")[2].strip()) and p.split("|")[0].isdigit()}
+    got = {(r.uid, r.mid) for r in recommender.streaming_recommender_job(spark, folder).collect()}
+    assert not {p for p in got if p[0] in users} & {(r.uid, r.mid) for r in listed}
+
+
 def test_rating_upsert_batches(spark, split_folder):
     folder, staged = split_folder
     _release(folder, staged, 4)
