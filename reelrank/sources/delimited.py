@@ -18,20 +18,13 @@ CORRUPT = "_corrupt_record"
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> tuple[DataFrame, DataFrame]:
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    df = (
-        spark.read.option("sep", sep)
-        .option("header", "false")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .schema(with_corrupt)
-        .csv(path)
-    ).cache()
+    options = {
+        "sep": sep, "quote": "", "escape": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000", "emptyValue": "",
+    }
+    # Lines are parsed whole as an expression: a CSV scan would skip the fields that a query does not read.
+    lines = spark.read.text(path).where("trim(value) <> ''")
+    df = lines.select(F.from_csv("value", with_corrupt.simpleString(), options).alias("row")).select("row.*")
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), F.lit("unparsable").alias("reason"))
     return good, bad
