@@ -1,18 +1,24 @@
 """Substring dedup by sliding spans of consecutive sentences.
 
 A text is cut into sentences (after `.`, `!` or `?` before white space, and at
-line ends); a sentence of more than `sentence_words` words counts as several,
-so a passage does not escape by having few, long sentences. From every sentence
-on, the shortest run of at least `run_sentences` sentences and `run_words` words
-is hashed. A run found more than once in the corpus stays where it comes first,
-by document id and then position; sentences that any later copy covers are
-removed. Short repeated phrases stay, since they fill no run.
+line ends). A sentence of more than `sentence_words` words is cut further, and
+every `sentence_words` words of it count as a sentence, so a passage does not
+escape by having few, long sentences. The words around a place decide whether a
+cut lies there, so a passage gets the same cuts wherever in a sentence it begins.
+
+From every part on, and up to every part, the shortest run worth `run_sentences`
+sentences and of at least `run_words` words is hashed. A run found more than once
+in the corpus stays where it comes first, by document id and then position; parts
+that any later copy covers are removed. Short repeated phrases stay, since they
+fill no run.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +32,33 @@ _BREAK = re.compile(r"(?<=[.!?])\s+|\n\s*")
 _WORD = re.compile(r"\S+")
 
 
-def sentences(text: str, most_words: int) -> list[tuple[int, int, list[str]]]:
-    """(start, end, words) of each sentence; the parts cover the text without gaps."""
+class Part(NamedTuple):
+    """A sentence, or a piece of a long one."""
+
+    start: int
+    end: int
+    words: list[str]
+    weight: int  # in words; a whole sentence weighs as much as the longest one that is not cut
+
+
+def _cuts(words: list[str], most_words: int) -> list[int]:
+    """Places before which to cut, at most `most_words` apart: the word of least hash in every window of that many."""
+    hashes = list(map(xxhash.xxh3_64_intdigest, words))
+    out, at = [], -1
+    for begin in range(len(words) - most_words + 1):
+        end = begin + most_words
+        if at < begin:
+            at = hashes.index(min(hashes[begin:end]), begin)
+        elif hashes[end - 1] < hashes[at]:
+            at = end - 1
+        else:
+            continue
+        out.append(at)
+    return out[1:] if out[0] == 0 else out
+
+
+def sentences(text: str, most_words: int) -> list[Part]:
+    """The parts of a text in order; they cover it without gaps."""
     cuts, at = [], 0
     for m in _BREAK.finditer(text):
         cuts.append((at, m.end()))
@@ -38,32 +69,39 @@ def sentences(text: str, most_words: int) -> list[tuple[int, int, list[str]]]:
         words = text[start:end].split()
         if len(words) <= most_words:
             if words:
-                out.append((start, end, words))
+                out.append(Part(start, end, words, most_words))
             continue
-        begins = [start + m.start() for m in _WORD.finditer(text[start:end])][::most_words]
-        begins[0] = start
-        for k, (a, b) in enumerate(zip(begins, [*begins[1:], end])):
-            out.append((a, b, words[k * most_words:(k + 1) * most_words]))
+        begins = [start, *[m.start() for m in _WORD.finditer(text, start, end)], end]
+        del begins[1]
+        # Pieces of half a sentence leave little of a passage outside the cuts that its copies share.
+        places = [0, *_cuts(words, max(1, most_words // 2)), len(words)]
+        out += [Part(begins[a], begins[b], words[a:b], b - a) for a, b in zip(places, places[1:])]
     return out
 
 
-def runs(parts: list[tuple[int, int, list[str]]], run_sentences: int, run_words: int) -> tuple[list[int], list[int], list[int]]:
-    """First sentence, end (exclusive) and 64-bit hash of every run."""
-    total = np.cumsum([0] + [len(p[2]) for p in parts])
-    first = np.arange(len(parts))
-    last = np.maximum(first + run_sentences, np.searchsorted(total, total[:-1] + run_words))
-    first = first[last <= len(parts)]
-    last = last[:len(first)]
-    joined = [" ".join(p[2]) for p in parts]
-    hashes = [xxhash.xxh3_64_intdigest(" ".join(joined[a:b])) - 2**63 for a, b in zip(first, last)]
-    return first.tolist(), last.tolist(), hashes
+def runs(parts: list[Part], run_sentences: int, run_words: int, sentence_words: int) -> tuple[list[int], list[int], list[int]]:
+    """First part, end (exclusive) and 64-bit hash of every run."""
+    words = np.cumsum([0] + [len(p.words) for p in parts])
+    weight = np.cumsum([0] + [p.weight for p in parts])
+    enough = (run_sentences - 1) * sentence_words + 1  # the last sentence counts from its first word on
+    last = np.maximum(np.searchsorted(words, words[:-1] + run_words), np.searchsorted(weight, weight[:-1] + enough))
+    first = np.minimum(np.searchsorted(words, words[1:] - run_words, "right"),
+                       np.searchsorted(weight, weight[1:] - enough, "right")) - 1
+    found = {(a, b) for a, b in enumerate(last.tolist()) if b <= len(parts)}
+    found.update((a, b) for b, a in enumerate(first.tolist(), 1) if a >= 0)
+    spans = sorted(found)
+    joined = [" ".join(p.words).encode() for p in parts]
+    begins = [0, *itertools.accumulate(len(j) + 1 for j in joined)]
+    whole = b" ".join(joined)
+    hashes = [xxhash.xxh3_64_intdigest(whole[begins[a]:begins[b] - 1]) - 2**63 for a, b in spans]
+    return [a for a, _ in spans], [b for _, b in spans], hashes
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_sentences: int = 3,
                           run_words: int = 16, sentence_words: int = 16, removed_col: str | None = None) -> DataFrame:
     """`docs` with the repeated sentences cut out of the text; all rows and other columns stay as they are.
 
-    With `removed_col`, a column of that name holds the number of sentences removed.
+    With `removed_col`, a column of that name holds the number of parts removed.
 
     Null texts stay null and texts without repeats stay unchanged to the
     character. Rows with a null id neither lose sentences nor claim any.
@@ -74,7 +112,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             ids, at, hashes = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                first, _, found = runs(sentences(text, sentence_words), run_sentences, run_words)
+                first, _, found = runs(sentences(text, sentence_words), run_sentences, run_words, sentence_words)
                 ids += [doc] * len(first)
                 at += first
                 hashes += found
@@ -99,12 +137,12 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
             parts = sentences(texts[k], sentence_words)
             gone = np.zeros(len(parts), bool)
             known = {(c["at"], c["hash"]) for c in copies}
-            for a, b, h in zip(*runs(parts, run_sentences, run_words)):
+            for a, b, h in zip(*runs(parts, run_sentences, run_words, sentence_words)):
                 if (a, h) in known:
                     gone[a:b] = True
             if gone.any():
                 # White space before the first sentence belongs to no part and goes with it.
-                texts[k] = "".join(texts[k][p[0]:p[1]] for p, g in zip(parts, gone) if not g)
+                texts[k] = "".join(texts[k][p.start:p.end] for p, g in zip(parts, gone) if not g)
                 removed[k] = int(gone.sum())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
