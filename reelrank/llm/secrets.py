@@ -24,7 +24,8 @@ _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LEAST = 20  # characters of a string that the model judges
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{_LEAST},}}")
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 
 
@@ -92,10 +93,13 @@ def find_secrets(text: str | None, model: RandomnessModel, margin: float) -> lis
     if "=" in text or ":" in text:
         # The value's length is checked after matching: a short value still uses up its text.
         found += [(0, *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
-    base = list(found)
+    base = sorted((a, b) for _, a, b in found)
     for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for _, a, b in base) and model.score(m[0]) >= margin:
-            found.append((3, *m.span()))
+        at = m.start()
+        for a, b in [*((a, b) for a, b in base if a < m.end() and m.start() < b), (m.end(), m.end())]:
+            if a - at >= _LEAST and model.score(text[at:a]) >= margin:
+                found.append((3, at, a))
+            at = max(at, b)
     return [(KINDS[k], a, b) for a, k, b in sorted((a, k, b) for k, a, b in found)]
 
 
@@ -104,7 +108,7 @@ def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 1.0
 
     Kinds are `assign` (a value given to a password-like name), `access` (an
     access key id), `hex` (a long hexadecimal string) and `random` (found by
-    the model, outside the others). Null and empty texts give an empty array.
+    the model, in what the others leave of a long string). Null and empty texts give an empty array.
     """
 
     @F.arrow_udf(SPANS)
