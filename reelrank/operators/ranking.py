@@ -1,4 +1,4 @@
-"""Ordering helpers: per-key top-k, global top-n, and nested list export."""
+"""Ordering helpers: per-key top-k, global top-n, numbering of all rows, and nested list export."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.sources.tables import materialize
 
 SCORE_DIGITS = 9
 
@@ -52,6 +53,22 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w))
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows numbered 1.. in `order`, without one task having to see them all.
+
+    Sorted rows lie in consecutive ranges, one a task. A row's number is its place
+    in its range plus the sizes of the ranges before; only these sizes meet in one task.
+    """
+    # Saved, so that sizes and places come from the same ranges.
+    placed = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (placed.join(F.broadcast(before), "_range").withColumn(rank_col, number.cast("int"))
+            .drop("_range", "_place", "_before"))
+
+
 def nest_recs(recs: DataFrame, key: str = "uid") -> DataFrame:
     """Ranked rows (key, rank, mid, score) to one array of (mid, score) per key, in rank order."""
     return recs.groupBy(key).agg(

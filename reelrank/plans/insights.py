@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.timefmt import utc_yearmonth
 from reelrank.operators import stats
 from reelrank.operators.joins import checked_broadcast
-from reelrank.operators.ranking import top_k
+from reelrank.operators.ranking import number_rows, top_k
 from reelrank.plans import inputs
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, AVERAGES, CLEAN_MOVIES, CLEAN_TAGS, LATEST_RATINGS
 from reelrank.plans.statistics import LABELS_SQL
@@ -118,9 +118,8 @@ def newest_by_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
                                  (r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z", "MM/dd/yyyy"))]
     movies = inputs.movies(spark, data_dir).select("mid", F.coalesce(*dated).alias("released"))
     averages = stats.average_scores(inputs.accepted_ratings(spark, data_dir))
-    order = Window.orderBy(F.desc_nulls_last("released"), "mid")  # the catalogue does not grow with volume
-    return movies.join(averages, "mid", "left").select(
-        F.row_number().over(order).alias("rank"), "mid", "released", F.coalesce("avg", F.lit(0.0)).alias("avg"))
+    ranked = number_rows(movies, [F.desc_nulls_last("released"), F.asc("mid")], "rank")
+    return ranked.join(averages, "mid", "left").select("rank", "mid", "released", F.coalesce("avg", F.lit(0.0)).alias("avg"))
 
 
 NEWEST_BY_RELEASE_DATE_SQL = f"""WITH {CLEAN_MOVIES}, {ACCEPTED_RATINGS[1:]}, {AVERAGES[1:]},

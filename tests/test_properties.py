@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import collaborative as cf
 from reelrank.operators import ranking
 from reelrank.operators import realtime as rt
-from reelrank.plans import factors, inputs, maintenance, realtime, routes, statistics
+from reelrank.plans import factors, inputs, insights, maintenance, realtime, routes, statistics
 from reelrank.plans.site import SiteData
 
 from .conftest import sf_dir
@@ -242,3 +242,18 @@ def test_serve_api_requests_covers_each_route(spark):
     assert counts["wish"] == routes.wish_route(spark, d, site).count()
     assert counts["same"] == routes.same_route(spark, d, site).count()
     assert counts["tag"] + counts.get("mytag", 0) == routes.lookup_tags(spark, d, site).count()
+
+
+def test_catalogue_is_numbered_in_several_tasks(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("day"), F.col("id").alias("mid"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = ranking.number_rows(rows, [F.desc_nulls_last("day"), F.asc("mid")]).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    want = sorted(rows.collect(), key=lambda r: (r.day is None, -(r.day or 0), r.mid))
+    assert [(r.day, r.mid) for r in sorted(got, key=lambda r: r.rank)] == [tuple(r) for r in want]
+    assert sorted(r.rank for r in got) == list(range(1, 2001))
+    plan = insights.newest_by_release_date(spark, sf_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "row_number" not in plan
