@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, languages, near_copies, near_vectors, packing, quality, repeated_spans, secrets, sharding, warc
+from reelrank.llm import (
+    bpe, languages, near_copies, near_vectors, packing, quality, ranked_search, repeated_spans, secrets, sharding, source_divergence, warc)
 from reelrank.sources.tables import read_table, table_path
 
 
@@ -104,3 +105,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     found = near_copies.near_copies(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search.ranked_search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
