@@ -49,7 +49,7 @@ def _document_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy()
-            for part in words(batch.column("text"), LETTERS, 16 << 20):
+            for part in words(batch.column("text"), LETTERS):
                 terms = part.words.dictionary_encode()
                 n = max(1, len(terms.dictionary))
                 once = np.unique(part.rows * n + terms.indices.to_numpy())
@@ -133,7 +133,7 @@ def _recount(docs: DataFrame, shards: list[Shard], most_slots: int) -> DataFrame
             groups = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
             numbers: dict[tuple[str, str], int] = {}
             group = np.array([numbers.setdefault((g["lang"], g["source"]), len(numbers)) for g in groups], np.int64)
-            for part in words(batch.column("text"), LETTERS, 16 << 20):
+            for part in words(batch.column("text"), LETTERS):
                 terms = part.words.dictionary_encode()
                 n = max(1, len(terms.dictionary))
                 digest = perfect_hash.digests(terms.dictionary.to_pylist())
