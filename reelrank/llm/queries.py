@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
-    bpe, languages, near_copies, near_vectors, packing, quality, ranked_search, repeated_spans, secrets, sharding, source_divergence, warc)
+    bpe, languages, near_copies, near_vectors, packing, quality, ranked_search, repeated_bytes, repeated_spans, secrets, sharding,
+    source_divergence, warc)
 from reelrank.sources.tables import read_table, table_path
 
 
@@ -107,6 +108,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur anywhere else too."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words that mark each source."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))

@@ -183,7 +183,7 @@ def _distances(key: tuple, shares: pd.DataFrame, sources: pd.DataFrame) -> pd.Da
 
 
 def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", least_docs: int = 30,
-                      top_terms: int = 50, shard_terms: int = 1 << 16, pass_bytes: int = 64 << 20, most_slots: int = 8 << 20) -> DataFrame:
+                      top_terms: int = 50, shard_terms: int = 1 << 14, pass_bytes: int = 64 << 20, most_slots: int = 8 << 20) -> DataFrame:
     """Distances between the sources of a language and the terms that mark each source.
 
     Returns `lang`, `source`, `part`, `item`, `value`, `rank`. Part `pair`: every other
@@ -212,9 +212,9 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     groups = materialize(groups)
     shares = materialize(counts.join(groups, ["lang", "source"]).withColumn("share", _share("count", "total", "terms")))
 
-    # A block holds about a million shares, or one term of very many sources.
+    # A block holds about 130,000 shares, or one term of very many sources.
     blocks = groups.groupBy("lang").agg(
-        F.ceil(F.max("terms") * F.count("*") / (1 << 20)).cast("int").alias("blocks"))
+        F.ceil(F.max("terms") * F.count("*") / (1 << 17)).cast("int").alias("blocks"))
     others = groups.where("terms > 0").join(blocks, "lang").select(
         "lang", "source", _share(F.lit(0), "total", "terms").alias("unseen"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
