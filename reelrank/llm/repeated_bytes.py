@@ -172,6 +172,8 @@ def _repeated_parts(texts: DataFrame, hits: DataFrame, window: int, shard_blocks
         .withColumn("shard", F.pmod(F.xxhash64("anchor", F.pmod("print", "parts")), F.lit(shards)))
         .select("anchor", "print", "bytes", "shard", (F.col("parts") > 1).alias("dealt"))
     )
+    # Few shards a task, since they hold little text for the work they make.
+    blocks = blocks.repartition(max(1, shards // 4), "shard")
     found = materialize(blocks.groupBy("shard").applyInPandas(_shard(window), "anchor long, print long, begin long, end long, window long"))
     prints = found.where("end = 0")
     slots = max(1, prints.count() >> 18)

@@ -15,10 +15,8 @@ fill no run.
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +26,8 @@ from pyspark.sql import functions as F
 
 from reelrank.sources.tables import materialize
 
-_BREAK = re.compile(r"(?<=[.!?])\s+|\n\s*")
 _WORD = re.compile(r"\S+")
-
-
-class Part(NamedTuple):
-    """A sentence, or a piece of a long one."""
-
-    start: int
-    end: int
-    words: list[str]
-    weight: int  # in words; a whole sentence weighs as much as the longest one that is not cut
+_STOPS = np.frombuffer(b".!?", np.uint8)
 
 
 def _cuts(words: list[str], most_words: int) -> list[int]:
@@ -57,44 +46,48 @@ def _cuts(words: list[str], most_words: int) -> list[int]:
     return out[1:] if out[0] == 0 else out
 
 
-def sentences(text: str, most_words: int) -> list[Part]:
-    """The parts of a text in order; they cover it without gaps."""
-    cuts, at = [], 0
-    for m in _BREAK.finditer(text):
-        cuts.append((at, m.end()))
-        at = m.end()
-    cuts.append((at, len(text)))
-    out = []
-    for start, end in cuts:
-        words = text[start:end].split()
-        if len(words) <= most_words:
-            if words:
-                out.append(Part(start, end, words, most_words))
-            continue
-        begins = [start, *[m.start() for m in _WORD.finditer(text, start, end)], end]
-        del begins[1]
+class Parts:
+    """The sentences of a text, and the pieces of its long ones, in order."""
+
+    def __init__(self, text: str, most_words: int):
+        words, ends = [], []
+        for line in text.split("\n"):
+            words += line.split()
+            ends.append(len(words))
+        self.joined = " ".join(words).encode("utf-8", "surrogatepass")
+        data = np.frombuffer(self.joined, np.uint8)
+        gaps = np.append(np.flatnonzero(data == 32), len(data))
+        stops = np.isin(data[gaps[:len(words)] - 1], _STOPS)
+        stops[[e - 1 for e in ends if e]] = True
+        bounds = np.concatenate(([0], np.flatnonzero(stops) + 1))
+        sizes = np.diff(bounds)
+        long = np.flatnonzero(sizes > most_words)
         # Pieces of half a sentence leave little of a passage outside the cuts that its copies share.
-        places = [0, *_cuts(words, max(1, most_words // 2)), len(words)]
-        out += [Part(begins[a], begins[b], words[a:b], b - a) for a, b in zip(places, places[1:])]
-    return out
-
-
-def runs(parts: list[Part], run_sentences: int, run_words: int, sentence_words: int) -> tuple[list[int], list[int], list[int]]:
-    """First part, end (exclusive) and 64-bit hash of every run."""
-    words = np.cumsum([0] + [len(p.words) for p in parts])
-    weight = np.cumsum([0] + [p.weight for p in parts])
-    enough = (run_sentences - 1) * sentence_words + 1  # the last sentence counts from its first word on
-    last = np.maximum(np.searchsorted(words, words[:-1] + run_words), np.searchsorted(weight, weight[:-1] + enough))
-    first = np.minimum(np.searchsorted(words, words[1:] - run_words, "right"),
-                       np.searchsorted(weight, weight[1:] - enough, "right")) - 1
-    found = {(a, b) for a, b in enumerate(last.tolist()) if b <= len(parts)}
-    found.update((a, b) for b, a in enumerate(first.tolist(), 1) if a >= 0)
-    spans = sorted(found)
-    joined = [" ".join(p.words).encode() for p in parts]
-    begins = [0, *itertools.accumulate(len(j) + 1 for j in joined)]
-    whole = b" ".join(joined)
-    hashes = [xxhash.xxh3_64_intdigest(whole[begins[a]:begins[b] - 1]) - 2**63 for a, b in spans]
-    return [a for a, _ in spans], [b for _, b in spans], hashes
+        inner = [a + c for a, b in zip(bounds[long].tolist(), bounds[long + 1].tolist()) for c in _cuts(words[a:b], max(1, most_words // 2))]
+        pieces = np.repeat(sizes > most_words, sizes)
+        self.bounds = np.sort(np.concatenate((bounds, np.array(inner, np.int64))))  # first word of each part, and the end
+        # In words; a whole sentence weighs as much as the longest one that is not cut.
+        self.weights = np.where(pieces[self.bounds[:-1]], np.diff(self.bounds), most_words)
+        self.begins = np.concatenate(([0], gaps + 1))[self.bounds]  # in `joined`
+
+    def hash(self, first: int, last: int) -> int:
+        return xxhash.xxh3_64_intdigest(memoryview(self.joined)[self.begins[first]:self.begins[last] - 1]) - 2**63
+
+    def runs(self, run_sentences: int, run_words: int, sentence_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """First part, end (exclusive) and 64-bit hash of every run."""
+        words, weight = self.bounds, np.concatenate(([0], np.cumsum(self.weights)))
+        n = len(self.weights)
+        enough = (run_sentences - 1) * sentence_words + 1  # the last sentence counts from its first word on
+        last = np.maximum(np.searchsorted(words, words[:-1] + run_words), np.searchsorted(weight, weight[:-1] + enough))
+        first = np.minimum(np.searchsorted(words, words[1:] - run_words, "right"),
+                           np.searchsorted(weight, weight[1:] - enough, "right")) - 1
+        places = np.arange(n)
+        spans = np.concatenate((places * (n + 1) + last, first * (n + 1) + places + 1))
+        first, last = np.divmod(np.unique(spans[np.concatenate((last <= n, first >= 0))]), n + 1)
+        whole = memoryview(self.joined)
+        hashes = [xxhash.xxh3_64_intdigest(whole[a:b]) - 2**63
+                  for a, b in zip(self.begins[first].tolist(), (self.begins[last] - 1).tolist())]
+        return first, last, hashes
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_sentences: int = 3,
@@ -110,23 +103,26 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, at, hashes = [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                first, _, found = runs(sentences(text, sentence_words), run_sentences, run_words, sentence_words)
-                ids += [doc] * len(first)
-                at += first
+            ids, first, last, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                a, b, found = Parts(text.as_py(), sentence_words).runs(run_sentences, run_words, sentence_words)
+                ids += [doc] * len(a)
+                first.append(a)
+                last.append(b)
                 hashes += found
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes, pa.int64())], ["id", "at", "hash"])
+            first, last = np.concatenate(first), np.concatenate(last)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(last - first, pa.int32()),
+                pa.array(hashes, pa.int64())], ["id", "at", "parts", "hash"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
     spans = (rows.where("id is not null and text is not null").select("id", "text")
-             .mapInArrow(hash_runs, "id long, at int, hash long"))
+             .mapInArrow(hash_runs, "id long, at int, parts int, hash long"))
     # Saved before the join, so that the join may split a passage that much of the corpus holds.
     firsts = materialize(spans.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies"))
                          .where("copies > 1").select("hash", "first"))
     later = (spans.join(firsts, "hash").where(F.struct("id", "at") != F.col("first"))
-             .groupBy("id").agg(F.collect_list(F.struct("at", "hash")).alias("later")))
+             .groupBy("id").agg(F.collect_list(F.struct("at", "parts", "hash")).alias("later")))
 
     @F.arrow_udf("struct<text string, removed int>")
     def cut(text: pa.Array, later: pa.Array) -> pa.Array:
@@ -134,16 +130,19 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for k, copies in enumerate(later.to_pylist()):
             if not copies or texts[k] is None:
                 continue
-            parts = sentences(texts[k], sentence_words)
-            gone = np.zeros(len(parts), bool)
-            known = {(c["at"], c["hash"]) for c in copies}
-            for a, b, h in zip(*runs(parts, run_sentences, run_words, sentence_words)):
-                if (a, h) in known:
-                    gone[a:b] = True
-            if gone.any():
-                # White space before the first sentence belongs to no part and goes with it.
-                texts[k] = "".join(texts[k][p.start:p.end] for p, g in zip(parts, gone) if not g)
-                removed[k] = int(gone.sum())
+            parts = Parts(texts[k], sentence_words)
+            edges = np.zeros(len(parts.weights) + 1, np.int64)
+            for c in copies:
+                a, b = c["at"], c["at"] + c["parts"]
+                # Rows may share an id but not a text; the run must be in this one.
+                if b < len(edges) and parts.hash(a, b) == c["hash"]:
+                    edges[a] += 1
+                    edges[b] -= 1
+            gone = np.cumsum(edges[:-1]) > 0
+            words = [m.start() for m in _WORD.finditer(texts[k])]
+            begins = [0, *(words[b] for b in parts.bounds[1:-1]), len(texts[k])]
+            texts[k] = "".join(texts[k][a:b] for a, b, g in zip(begins, begins[1:], gone) if not g)
+            removed[k] = int(gone.sum())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
     done = rows.join(later, "id", "left").select("row", cut("text", "later").alias("cut"))

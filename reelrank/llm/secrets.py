@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -74,15 +75,37 @@ def random_samples(count: int = 4000, seed: int = 11) -> Iterator[tuple[str, boo
         yield "".join(draw.choices(letters, k=draw.randint(20, 64))), True
 
 
-def ordinary_samples(docs: DataFrame, text_col: str = "text", words: int = 20_000) -> list[tuple[str, bool]]:
-    """At most `words` different words of letters from the corpus, labelled ordinary.
+def ordinary_samples(docs: DataFrame, text_col: str = "text", words: int = 20_000, texts: int = 4000) -> list[tuple[str, bool]]:
+    """At most `words` different words of letters from about `texts` texts, labelled ordinary, and as many strings made of them.
 
-    Words are dealt over hash slots and every slot keeps one, so the sample
-    depends neither on order nor on partitioning.
+    Texts are chosen by hash. Words are dealt over hash slots and every slot keeps
+    one, so the sample depends neither on order nor on partitioning.
     """
-    found = docs.select(F.explode(F.split(text_col, r"[^A-Za-z_-]+")).alias("word")).where("length(word) between 2 and 60")
+    share = max(1, docs.count() // texts)
+    chosen = docs.where(F.pmod(F.xxhash64(text_col), F.lit(share)) == 0)
+    found = chosen.select(F.explode(F.split(text_col, r"[^A-Za-z_-]+")).alias("word")).where("length(word) between 2 and 60")
     slots = found.groupBy(F.pmod(F.xxhash64("word"), F.lit(words)).alias("slot")).agg(F.min("word").alias("word"))
-    return [(r.word, False) for r in slots.collect()]
+    known = sorted(r.word for r in slots.collect())
+    return [(w, False) for w in [*known, *ordinary_strings(known)]]
+
+
+def ordinary_strings(words: list[str], count: int = 20_000, seed: int = 12) -> Iterator[str]:
+    """Long strings that are no secrets: numbers, dates, times, UUIDs, versions, paths and names with numbers in them."""
+    draw = random.Random(seed)
+    words = words or ["page", "index", "file"]
+    digits = lambda n: "".join(draw.choices(string.digits, k=n))
+    date = lambda sep: sep.join((f"{draw.randint(1970, 2049)}", f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"))
+    time = lambda sep: sep.join(f"{draw.randint(0, n):02}" for n in (23, 59, 59))
+    for k in range(count):
+        name = draw.choice("-_/").join(draw.choices(words, k=draw.randint(1, 5)))
+        yield (
+            digits(draw.randint(8, 30)),
+            f"{date(draw.choice('-_/'))}{draw.choice('_-/T')}{time(draw.choice('-_'))}{draw.choice('_-/')}{name}",
+            f"{date('-')}/{date('-')}",
+            str(uuid.UUID(int=draw.getrandbits(128))),
+            f"{name}/{date('/')}/{name}-{digits(draw.randint(1, 6))}",
+            f"{name}{draw.choice('-_=')}{digits(draw.randint(1, 12))}",
+        )[k % 6]
 
 
 def find_secrets(text: str | None, model: RandomnessModel, margin: float) -> list[tuple[str, int, int]]:
@@ -103,7 +126,7 @@ def find_secrets(text: str | None, model: RandomnessModel, margin: float) -> lis
     return [(KINDS[k], a, b) for a, k, b in sorted((a, k, b) for k, a, b in found)]
 
 
-def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 1.0) -> Column:
+def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 2.0) -> Column:
     """Spans of secrets in whole texts as an array of `kind`, `start` and `end` (code points, end exclusive).
 
     Kinds are `assign` (a value given to a password-like name), `access` (an
@@ -121,19 +144,12 @@ def scan_secrets(text: str | Column, model: RandomnessModel, margin: float = 1.0
 
 def redact(text: str | Column, spans: str | Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by `mark`; overlapping spans are replaced as one."""
+    text = F.col(text) if isinstance(text, str) else text
+
+    def step(done: Column, span: Column) -> Column:
+        more = F.concat(done.text, F.substring(text, done.at + 1, span.start - done.at), F.lit(mark))
+        return F.struct(F.when(span.start >= done.at, more).otherwise(done.text).alias("text"), F.greatest(done.at, span.end).alias("at"))
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = texts.to_pylist()
-        for k, found in enumerate(spans.to_pylist()):
-            if not found or out[k] is None:
-                continue
-            parts, at = [], 0
-            for s in found:
-                if s["start"] >= at:
-                    parts += [out[k][at:s["start"]], mark]
-                at = max(at, s["end"])
-            out[k] = "".join(parts) + out[k][at:]
-        return pa.array(out, pa.string())
-
-    return cut(text, spans)
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    cut = F.aggregate(spans, begin, step, lambda done: F.concat(done.text, F.substring(text, done.at + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
