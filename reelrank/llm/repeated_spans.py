@@ -70,9 +70,6 @@ class Parts:
         self.weights = np.where(pieces[self.bounds[:-1]], np.diff(self.bounds), most_words)
         self.begins = np.concatenate(([0], gaps + 1))[self.bounds]  # in `joined`
 
-    def hash(self, first: int, last: int) -> int:
-        return xxhash.xxh3_64_intdigest(memoryview(self.joined)[self.begins[first]:self.begins[last] - 1]) - 2**63
-
     def runs(self, run_sentences: int, run_words: int, sentence_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
         """First part, end (exclusive) and 64-bit hash of every run."""
         words, weight = self.bounds, np.concatenate(([0], np.cumsum(self.weights)))
@@ -98,54 +95,54 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Null texts stay null and texts without repeats stay unchanged to the
     character. Rows with a null id neither lose sentences nor claim any.
-    Rows that repeat both id and text count as one document and stay equal.
+    Rows that share an id count as one document, so they lose nothing to each other.
     """
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first, last, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                a, b, found = Parts(text.as_py(), sentence_words).runs(run_sentences, run_words, sentence_words)
-                ids += [doc] * len(a)
-                first.append(a)
-                last.append(b)
-                hashes += found
-            first, last = np.concatenate(first), np.concatenate(last)
+            sizes, hashes, twice = [], [], []
+            for text in batch.column(1):
+                found = Parts(text.as_py(), sentence_words).runs(run_sentences, run_words, sentence_words)[2]
+                different, copies = np.unique(np.array(found, np.int64), return_counts=True)
+                sizes.append(len(different))
+                hashes.append(different)
+                twice.append(copies > 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(last - first, pa.int32()),
-                pa.array(hashes, pa.int64())], ["id", "at", "parts", "hash"])
+                batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(np.concatenate(hashes)),
+                pa.array(np.concatenate(twice))], ["id", "hash", "twice"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    # Each different run of a document is one row; where in it the run lies is found again when cutting.
     spans = (rows.where("id is not null and text is not null").select("id", "text")
-             .mapInArrow(hash_runs, "id long, at int, parts int, hash long"))
+             .mapInArrow(hash_runs, "id long, hash long, twice boolean"))
     # Saved before the join, so that the join may split a passage that much of the corpus holds.
-    firsts = materialize(spans.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies"))
-                         .where("copies > 1").select("hash", "first"))
-    later = (spans.join(firsts, "hash").where(F.struct("id", "at") != F.col("first"))
-             .groupBy("id").agg(F.collect_list(F.struct("at", "parts", "hash")).alias("later")))
+    firsts = materialize(spans.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("docs"), F.max("twice").alias("any"))
+                         .where("docs > 1 or any").select("hash", "first"))
+    copies = lambda own: F.collect_list(F.when((F.col("id") == F.col("first")) == F.lit(own), F.col("hash")))
+    later = (spans.join(firsts, "hash").where("twice or id <> first")
+             .groupBy("id").agg(copies(False).alias("known"), copies(True).alias("own")))
 
     @F.arrow_udf("struct<text string, removed int>")
-    def cut(text: pa.Array, later: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, known: pa.Array, own: pa.Array) -> pa.Array:
         texts, removed = text.to_pylist(), [0] * len(text)
-        for k, copies in enumerate(later.to_pylist()):
-            if not copies or texts[k] is None:
+        for k, (all_, later_) in enumerate(zip(known.to_pylist(), own.to_pylist())):
+            if texts[k] is None or not (all_ or later_):
                 continue
+            gone_runs, first_stays = set(all_), set(later_)
             parts = Parts(texts[k], sentence_words)
-            edges = np.zeros(len(parts.weights) + 1, np.int64)
-            for c in copies:
-                a, b = c["at"], c["at"] + c["parts"]
-                # Rows may share an id but not a text; the run must be in this one.
-                if b < len(edges) and parts.hash(a, b) == c["hash"]:
-                    edges[a] += 1
-                    edges[b] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+            gone = np.zeros(len(parts.weights), bool)
+            for a, b, h in zip(*parts.runs(run_sentences, run_words, sentence_words)):
+                if h in gone_runs:
+                    gone[a:b] = True
+                elif h in first_stays:
+                    gone_runs.add(h)
             words = [m.start() for m in _WORD.finditer(texts[k])]
             begins = [0, *(words[b] for b in parts.bounds[1:-1]), len(texts[k])]
             texts[k] = "".join(texts[k][a:b] for a, b, g in zip(begins, begins[1:], gone) if not g)
             removed[k] = int(gone.sum())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
-    done = rows.join(later, "id", "left").select("row", cut("text", "later").alias("cut"))
+    done = rows.join(later, "id", "left").select("row", cut("text", "known", "own").alias("cut"))
     columns: list[Column] = [
         (F.col("cut.text") if name == text_col else F.col("row").getField(name)).alias(name) for name in docs.columns]
     if removed_col:
