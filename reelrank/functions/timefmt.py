@@ -16,9 +16,9 @@ def epoch_seconds(col: Column | str) -> Column:
 
 
 def utc_yearmonth(seconds: Column | str) -> Column:
-    """year * 100 + month of an epoch second read in UTC, independent of the session zone."""
+    """year * 100 + month of an epoch second read in UTC, independent of the session zone; null beyond Spark's dates."""
     c = F.col(seconds) if isinstance(seconds, str) else seconds
-    day = F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))
+    day = F.date_from_unix_date(F.floor(c / F.lit(86400)).try_cast("int"))
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 

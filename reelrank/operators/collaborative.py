@@ -11,6 +11,7 @@ from reelrank.constants import ALS_ITERATIONS, ALS_RANK, ALS_REG, SIMILARITY_THR
 from reelrank.functions.vectors import dot
 from reelrank.operators.joins import checked_broadcast
 from reelrank.operators.ranking import by_score, top_k
+from reelrank.operators.retrieval import best_products, fits_catalogue
 from reelrank.operators.similarity import (
     cosine_pairs,
     grouped_cosine_pairs,
@@ -118,11 +119,13 @@ def user_recs(
     """Best `k` movies per rating user by dot product, positives only, ties by smaller mid.
 
     Users are rating users with a vector, candidates are rated movies with a
-    vector; already-rated movies stay in. Scoring runs block against block
-    (see similarity.top_dot_products), never materialising users x movies.
+    vector; already-rated movies stay in. A catalogue of bounded size goes to
+    the users; a larger one is scored block against block.
     """
     users = user_factors.join(accepted.select("uid").distinct(), "uid", "left_semi")
     movies = movie_factors.join(accepted.select("mid").distinct(), "mid", "left_semi")
+    if fits_catalogue(movies):
+        return best_products(users, movies, k)
     # The unfiltered vector tables bound the block sizes; counting them reads only file footers.
     scored = top_dot_products(users, movies, "uid", "mid", "features", k,
                               left_rows=user_factors.count(), right_rows=movie_factors.count())

@@ -84,13 +84,6 @@ def append_tags(tags: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFra
     return new_table, refreshed
 
 
-def refresh_documents(docs: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Search documents with the tag string of the touched movies replaced."""
-    untouched = docs.join(refreshed.select("mid"), "mid", "left_anti")
-    touched = docs.drop("tags").join(refreshed, "mid", "inner")
-    return untouched.unionByName(touched.select(*docs.columns))
-
-
 # ---------------------------------------------------------------- users
 def register_users(users: DataFrame, signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide every signup request and return (decisions, accepted new users).

@@ -95,9 +95,12 @@ SELECT *, CAST(row_number() OVER (PARTITION BY yearmonth, genre ORDER BY uses DE
 
 
 def movie_activity_dashboard(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Ratings and average score of every movie over the `days` days up to each day with a rating (UTC)."""
-    day = F.floor(F.col("timestamp") / 86400).cast("int")
-    daily = inputs.accepted_ratings(spark, data_dir).groupBy("mid", day.alias("n")).agg(
+    """Ratings and average score of every movie over the `days` days up to each day with a rating (UTC).
+
+    Ratings whose time lies beyond Spark's dates have no day and are left out.
+    """
+    day = F.floor(F.col("timestamp") / 86400).try_cast("int")
+    daily = inputs.accepted_ratings(spark, data_dir).where(day.isNotNull()).groupBy("mid", day.alias("n")).agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("score").alias("total"))
     span = Window.partitionBy("mid").orderBy("n").rangeBetween(1 - days, 0)
     return daily.select("mid", F.date_from_unix_date("n").alias("day"), F.sum("ratings").over(span).alias("count"),

@@ -9,7 +9,7 @@ from reelrank.operators import catalog
 from reelrank.plans import inputs
 from reelrank.plans.sql_common import ACCEPTED_RATINGS, CLEAN_MOVIES, CLEAN_TAGS, CLEAN_USERS
 from reelrank.sources import ingest
-from reelrank.sources.tables import publish, table_path, write_table
+from reelrank.sources.tables import export_table, publish, table_path, write_table
 
 
 def publish_by_status(by_status: DataFrame, path: str) -> DataFrame:
@@ -90,3 +90,14 @@ def data_loader_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 DATA_LOADER_JOB_SQL = f"""WITH {CLEAN_MOVIES}, {CLEAN_TAGS[1:]},
 t AS (SELECT mid, array_to_string(list_sort(list(DISTINCT tag)), '|') AS tags FROM clean_tags GROUP BY mid)
 SELECT m.mid, m.name, m.genres, t.tags FROM clean_movies m LEFT JOIN t ON t.mid = m.mid"""
+
+
+def export_documents(spark: SparkSession, data_dir: str, fmt: str = "json", out_dir: str | None = None) -> DataFrame:
+    """Write the searchable movie documents as JSON lines, CSV, Parquet or ORC for another store; returns them read back."""
+    documents = catalog.movies_with_tags(inputs.movies(spark, data_dir), catalog.tags_by_movie(inputs.tags(spark, data_dir)))
+    return export_table(documents, f"{out_dir or table_path(spark, 'exports')}/documents_{fmt}", fmt)
+
+
+EXPORT_DOCUMENTS_SQL = f"""WITH {CLEAN_MOVIES}, {CLEAN_TAGS[1:]},
+t AS (SELECT mid, array_to_string(list_sort(list(DISTINCT tag)), '|') AS tags FROM clean_tags GROUP BY mid)
+SELECT m.*, t.tags FROM clean_movies m LEFT JOIN t ON t.mid = m.mid"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from reelrank.operators import maintenance as mt
 from reelrank.plans import inputs
 from reelrank.plans.realtime import PAYLOADS_SQL, events
 from reelrank.plans.sql_common import CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
-from reelrank.sources.tables import latest_version, publish, table_path, write_version
+from reelrank.sources.tables import latest_version, publish, replace_by_key, table_exists, table_path, write_by_key, write_version
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,8 +38,9 @@ FROM latest l FULL OUTER JOIN ch ON ch.uid = l.uid AND ch.mid = l.mid"""
 def append_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the online tags (2025 on) to the older ones and refresh the touched movies' tag sets.
 
-    Writes the new tag table and new search documents in which only the
-    touched movies changed; returns the refreshed (mid, tags) rows.
+    Writes the new tag table, and replaces the search documents of the touched
+    movies in place; returns the refreshed (mid, tags) rows. The documents are
+    written whole only where there are none yet.
     """
     out = out_dir or table_path(spark, "maintenance")
     tags = inputs.tags(spark, data_dir)
@@ -46,8 +49,12 @@ def append_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     new_table, refreshed = mt.append_tags(base, changes)
     publish(new_table, f"{out}/tags")
     refreshed = publish(refreshed, f"{out}/touched_tag_sets")
-    docs = catalog.movies_with_tags(inputs.movies(spark, data_dir), catalog.tags_by_movie(base))
-    publish(mt.refresh_documents(docs, refreshed), f"{out}/search_documents")
+    # The documents outlive this run, so those of another site must not be taken for them.
+    site = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
+    movies, path = inputs.movies(spark, data_dir), f"{out}/search_documents/{site}"
+    if not table_exists(spark, path):
+        write_by_key(catalog.movies_with_tags(movies, catalog.tags_by_movie(base)), path, "mid")
+    replace_by_key(movies.join(refreshed, "mid"), path, "mid")
     return refreshed
 
 

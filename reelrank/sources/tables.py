@@ -15,13 +15,15 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.sources.schemas import RAW_SCHEMAS
 
 OUTPUT_ROOT_CONF = "reelrank.output.dir"
+PART = "part"  # partition column of tables laid out by key
 
 
 # Tables that arrive in pieces: every file named <name>*.<fmt> belongs to them.
@@ -66,18 +68,79 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.save(path)
 
 
+# Options under which text comes back from CSV unchanged: quotes are doubled, white space and line
+# breaks stay, and a quoted empty text differs from null.
+_CSV = {"header": True, "escape": '"', "quote": '"', "multiLine": True, "lineSep": "\n", "nullValue": "", "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\x1c"  # stands for a quoted empty text while reading, which Spark would take for null
+EXPORT_FORMATS = {"json": {}, "csv": _CSV, "parquet": {}, "orc": {}}
+
+
+def export_table(df: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Replace an export of whole rows in JSON lines, CSV, Parquet or ORC; returns it read back with the same types and values.
+
+    The one text that CSV cannot keep is a lone file separator (U+001C), which comes back empty.
+    """
+    if fmt not in EXPORT_FORMATS:
+        raise ValueError(f"unknown format {fmt!r}; choose one of {', '.join(EXPORT_FORMATS)}")
+    options = EXPORT_FORMATS[fmt]
+    df.write.mode("overwrite").options(**options).format(fmt).save(path)
+    reader = df.sparkSession.read.schema(df.schema).format(fmt)
+    if fmt != "csv":
+        return reader.load(path)
+    back = reader.options(**options | {"emptyValue": _EMPTY}).load(path)
+    texts = {c for c, kind in df.dtypes if kind == "string"}
+    return back.select([F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in back.columns])
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table whole and return it read back, so callers do not recompute its lineage."""
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
+def write_by_key(df: DataFrame, path: str, key: str, within: Sequence[str] = (), parts: int = 64) -> DataFrame:
+    """Replace a table whose rows lie in partitions by `within` and a hash of `key`; returns it read back."""
+    _dealt(df, key, within, parts).write.mode("overwrite").partitionBy(*within, PART).parquet(path)
+    return df.sparkSession.read.parquet(path).select(df.columns)
+
+
+def replace_by_key(rows: DataFrame, path: str, key: str, within: Sequence[str] = (), parts: int = 64) -> None:
+    """Put `rows` in place of all stored rows with the same `within` and `key`.
+
+    Only partitions that hold such keys are read and written. `parts` must be that of
+    `write_by_key`. Running it again with the same rows changes nothing.
+    """
+    columns = [*within, PART]
+    fresh = materialize(_dealt(rows, key, within, parts))
+    touched = [tuple(r) for r in fresh.select(columns).distinct().collect()]  # partitions, not rows
+    if not touched:
+        return
+    chosen = functools.reduce(Column.__or__, [
+        functools.reduce(Column.__and__, [F.col(c) == F.lit(v) for c, v in zip(columns, values)]) for values in touched])
+    stored = rows.sparkSession.read.parquet(path).where(chosen).select(fresh.columns)
+    kept = stored.join(fresh.select(*within, key).distinct(), [*within, key], "left_anti").select(fresh.columns)
+    # The new content is saved before Spark removes the files it is read from.
+    new = materialize(kept.unionByName(fresh)).repartition(*columns)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def _dealt(df: DataFrame, key: str, within: Sequence[str], parts: int) -> DataFrame:
+    return df.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).repartition(*within, PART)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to the folder has completed."""
+    fs, hpath = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)
+
+
 def list_versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the complete versions of a versioned table, ascending."""
     fs, hpath = _fs(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.timefmt import epoch_seconds
 from reelrank.operators import blend
 from reelrank.plans import loading, maintenance, realtime
-from reelrank.streaming import log_filter, recent_state, recommender
+from reelrank.streaming import live_statistics, log_filter, recent_state, recommender
 from reelrank.streaming.sources import with_arrival_number
 
 from .conftest import assert_same_rows, duck_for, sf_dir
@@ -35,7 +35,10 @@ def test_blended_list_is_cut_at_each_wanted_size(spark):
 def folder_tables(spark, tmp_path):
     """The small tables with the rating log as a folder of part files."""
     home = tmp_path / "site"
-    shutil.copytree(sf_dir("sf0.001"), home, ignore=shutil.ignore_patterns("rating_log*"))
+    home.mkdir()
+    for name in os.listdir(sf_dir("sf0.001")):
+        if not name.startswith("rating_log"):
+            shutil.copyfile(os.path.join(sf_dir("sf0.001"), name), home / name)  # the samples may be read-only
     log = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "rating_log.parquet"))
     log.repartitionByRange(3, "seq").write.parquet(str(home / "rating_log.parquet"))
     return str(home)
@@ -46,6 +49,7 @@ def folder_tables(spark, tmp_path):
     (recent_state.recent_ratings_state, realtime.RECENT_RATINGS_STATE_SQL),
     (recommender.streaming_recommender_job, realtime.SCORE_CANDIDATES_SQL),
     (recommender.stream_rating_upsert, maintenance.UPSERT_RATINGS_SQL),
+    (live_statistics.live_statistics_job, live_statistics.LIVE_STATISTICS_SQL),
 ], ids=lambda f: getattr(f, "__name__", ""))
 def test_streams_read_a_log_of_part_files(spark, folder_tables, query, sql):
     assert_same_rows(query(spark, folder_tables), duck_for(sf_dir("sf0.001")), sql)

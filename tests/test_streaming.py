@@ -12,7 +12,7 @@ import pytest
 
 from reelrank.operators import realtime as rt
 from reelrank.plans import inputs, maintenance, realtime
-from reelrank.streaming import log_filter, recent_state, recommender
+from reelrank.streaming import live_statistics, log_filter, recent_state, recommender
 
 from .conftest import sf_dir
 
@@ -21,7 +21,7 @@ def _split_log(source: str, parts: int) -> tuple[str, list[str]]:
     """A folder with the source's tables and its rating log cut into `parts` files by seq."""
     folder = tempfile.mkdtemp(prefix="reelrank-stream-")
     for name in ("ratings", "movie_factors", "users", "movies"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     log = pq.read_table(os.path.join(source, "rating_log.parquet")).sort_by("seq")
     step = -(-log.num_rows // parts)
     staged = []
@@ -36,7 +36,7 @@ def _release(folder: str, staged: list[str], upto: int) -> None:
     for i, path in enumerate(staged[:upto]):
         target = os.path.join(folder, f"rating_log-{i:03d}.parquet")
         if not os.path.exists(target):
-            shutil.copy(path, target)
+            shutil.copyfile(path, target)
 
 
 def _rows(df):
@@ -111,3 +111,27 @@ def test_base_ratings_in_rated_set(spark, split_folder):
     recs = realtime.realtime_recs(spark, folder)
     rated = inputs.accepted_ratings(spark, folder).select("uid", "mid")
     assert recs.join(rated, ["uid", "mid"], "left_semi").count() == 0
+
+
+def test_live_statistics_do_not_depend_on_batches_restarts_or_repeated_batches(spark):
+    folder, staged = _split_log(sf_dir("sf0.01"), 4)
+    whole, parts = _split_log(sf_dir("sf0.01"), 1)
+    _release(whole, parts, 1)
+    want = _rows(live_statistics.live_statistics_job(spark, whole))
+    _release(folder, staged, 2)
+    early = _rows(live_statistics.live_statistics_job(spark, folder, max_files_per_trigger=1))
+    assert early != want
+    _release(folder, staged, 4)
+    assert _rows(live_statistics.live_statistics_job(spark, folder, max_files_per_trigger=1)) == want
+    assert _rows(live_statistics.live_statistics_job(spark, folder)) == want  # nothing new, nothing counted twice
+
+
+def test_a_repeated_batch_of_score_changes_counts_once(spark, tmp_path):
+    home = str(tmp_path)
+    rated = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0)], "uid long, mid long, score double")
+    live_statistics.write_version(rated, f"{home}/ratings", 0)
+    live_statistics.write_version(live_statistics._totals(rated), f"{home}/totals", 0)
+    changes = [[(1, 10, None, 5.0), (3, 10, None, 3.5), (3, 11, None, 1.0)], [(3, 11, 1.0, 7.25), (1, 10, 5.0, 0.5)]]
+    for batch, rows in ((0, changes[0]), (0, changes[0]), (1, changes[1]), (1, changes[1])):
+        live_statistics.add_changes(home, spark.createDataFrame(rows, live_statistics.CHANGES), batch)
+    assert _rows(live_statistics.current_statistics(spark, home)) == [(10, 3, 2.0)]
