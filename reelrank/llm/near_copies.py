@@ -125,8 +125,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = materialize(sketches(docs, id_col, text_col, width, size))
     usable = rows.where("n > 0 and id is not null")
-    # One row per distinct set, under its smallest id.
-    reps = usable.groupBy("key").agg(F.min("id").alias("rep"))
+    # One row per distinct set, under its smallest id; saved, so that the join may split a set with many copies.
+    reps = materialize(usable.groupBy("key").agg(F.min("id").alias("rep")))
     members = materialize(usable.select("key", "id").join(reps, "key").select("key", "id", "rep"))
     classes = rows.where("n > 0").join(members.where("id = rep").select("key", "id").distinct(), ["key", "id"])
     classes = materialize(classes.select("id", "sketch").distinct())

@@ -113,7 +113,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         "bucket", F.xxhash64("label", F.size("vector"), "table", "sign")).drop("label", "sign")
     large = placed.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
     # Small buckets share tasks' groups; each pair of blocks of a large bucket is a group of its own.
-    groups = largest * tables // block + 16
+    groups = classes.count() * tables // block + 16
     dealt = (
         placed.join(large, "bucket", "left")
         .withColumn("shared", F.when(F.col("blocks").isNull(), F.pmod("bucket", F.lit(groups))).otherwise(F.col("bucket")))
