@@ -77,7 +77,8 @@ def _shards(kept: DataFrame, shard_terms: int) -> DataFrame:
 
     sizes = kept.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).cast("int").alias("parts"))
     dealt = kept.join(sizes, "lang").withColumn("part", F.pmod(F.xxhash64("term"), "parts").cast("int"))
-    return dealt.groupBy("lang", "part").applyInPandas(
+    # Dealt anew, as the join may have left a whole language in one task.
+    return dealt.repartition("lang", "part").groupBy("lang", "part").applyInPandas(
         shard, "lang string, part int, parts int, sizes array<long>, words binary, terms array<binary>, bytes long")
 
 
