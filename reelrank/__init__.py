@@ -13,4 +13,4 @@ Layout:
     streaming/  Structured Streaming jobs over the rating log
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

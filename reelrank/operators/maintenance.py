@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import java_string_hash, split_trimmed
 from reelrank.functions.timefmt import wall_clock_seconds
 from reelrank.operators.catalog import tags_by_movie
+from reelrank.operators.joins import anti_join_large, checked_broadcast
 
 
 # ---------------------------------------------------------------- ratings
@@ -60,16 +61,32 @@ def merge_online_changes(changes: DataFrame) -> DataFrame:
         F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
 
 
-def apply_online_changes(base: DataFrame, online: DataFrame) -> DataFrame:
-    """The current rating table: base ratings overlaid with the online change table."""
-    j = base.select("uid", "mid", F.col("score").alias("b_score"), F.col("timestamp").alias("b_ts")).join(
-        online.select("uid", "mid", "score", "timestamp"), ["uid", "mid"], "full_outer"
-    )
-    return j.select(
-        "uid", "mid",
-        F.coalesce(F.col("score"), F.col("b_score")).alias("score"),
-        F.coalesce(F.col("b_ts"), F.col("timestamp")).alias("timestamp"),
+def before_online_changes(ratings: DataFrame) -> DataFrame:
+    """A rating table in the form that `apply_online_changes` continues: no pair has been touched online."""
+    none = F.lit(None).cast("bigint")
+    return ratings.select("uid", "mid", "score", "timestamp", none.alias("first_seq"), none.alias("last_seq"))
+
+
+def apply_online_changes(ratings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rating table after merged changes, each pair with the seq range of its online events.
+
+    The score of the largest seq wins. A pair's timestamp is the offline one, or else that of its
+    smallest seq. Changes may come in any order and repeatedly. The table is not
+    shuffled as long as the changes fit a broadcast.
+    """
+    keys = ["uid", "mid"]
+    new = changes.select(*keys, *[F.col(c).alias(f"new_{c}") for c in ("score", "timestamp", "first_seq", "last_seq")])
+    both = ratings.join(checked_broadcast(new), keys, "left")
+    later = F.col("last_seq").isNull() | (F.col("new_last_seq") > F.col("last_seq"))
+    touched = both.select(
+        *keys,
+        F.when(F.col("new_last_seq").isNotNull() & later, F.col("new_score")).otherwise(F.col("score")).alias("score"),
+        F.when(F.col("new_first_seq") < F.col("first_seq"), F.col("new_timestamp")).otherwise(F.col("timestamp")).alias("timestamp"),
+        # Only pairs that began online have a first seq; offline ones keep their timestamp for good.
+        F.when(F.col("first_seq").isNotNull(), F.least("first_seq", "new_first_seq")).alias("first_seq"),
+        F.greatest("last_seq", "new_last_seq").alias("last_seq"),
     )
+    return touched.unionByName(anti_join_large(changes, ratings, keys).select(touched.columns))
 
 
 # ---------------------------------------------------------------- tags

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from reelrank.constants import BM25_B, BM25_K1, SEARCH_FIELDS
 from reelrank.functions.text import strip_ws, tokens
-from reelrank.operators.joins import checked_broadcast
 from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.similarity import block_count
 
@@ -85,21 +84,46 @@ def allowed_edits(length: Column) -> Column:
     return F.when(length <= 2, F.lit(0)).when(length <= 5, F.lit(1)).otherwise(F.lit(2))
 
 
+def similar_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(`q`, `term`, `edits`) for every word and vocabulary term within the word's allowed edits.
+
+    A term cut into one piece more than there may be edits keeps at least one piece whole, and the
+    word holds it at most that many places away. So pairs are found by equal pieces, and only
+    these are measured. Work grows with the two lists, not with their product.
+    """
+    start, size = F.expr("i * l div n"), F.expr("(i + 1) * l div n - i * l div n")
+    pieces = (
+        vocabulary.select("term", F.length("term").alias("l"), F.explode(F.sequence(F.lit(1), F.lit(3))).alias("n"))
+        .where("l >= n")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+        .select("n", "l", "i", F.substring("term", start + 1, size).alias("piece"), "term")
+    )
+    places = (
+        words.select("q", F.length("q").alias("own")).where("own > 0").distinct()
+        .withColumn("n", allowed_edits(F.col("own")) + 1)
+        .select("*", F.explode(F.sequence(F.greatest("n", F.expr("own - n + 1")), F.expr("own + n - 1"))).alias("l"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+        .select("*", start.alias("start"), size.alias("size"), F.explode(F.sequence(F.expr("1 - n"), F.expr("n - 1"))).alias("shift"))
+        .where("start + shift >= 0 and start + shift + size <= own")
+        .select("n", "l", "i", F.substring("q", F.expr("start + shift + 1"), F.col("size")).alias("piece"), "q")
+    )
+    return (
+        places.join(pieces, ["n", "l", "i", "piece"]).select("q", "term").distinct()
+        .withColumn("edits", F.levenshtein("q", "term", 2))
+        .where((F.col("edits") >= 0) & (F.col("edits") <= allowed_edits(F.length("q"))))
+    )
+
+
 def fuzzy_search(queries: DataFrame, scored: DataFrame, n: int = 100, field: str = "genres") -> DataFrame:
     """Typo-tolerant whole-query match against the terms of one field.
 
-    The query is compared with the field's distinct vocabulary (a small,
-    catalogue-sized table), and matching terms are joined to their postings.
+    Similar terms of the field's vocabulary are found by `similar_words` and joined to their postings.
     """
     q = queries.select("req_id", F.lower(strip_ws("text")).alias("q")).where(
         F.col("q").isNotNull() & (F.col("q") != "")
     )
     postings = scored.where(F.col("field") == field)
-    # The vocabulary of one field grows with the catalogue, not with the requests.
-    vocab = checked_broadcast(postings.select("term").distinct())
-    pairs = q.crossJoin(vocab).withColumn(
-        "edits", F.levenshtein("q", "term", 2)
-    ).where((F.col("edits") >= 0) & (F.col("edits") <= allowed_edits(F.length("q"))))
+    pairs = q.join(similar_words(q, postings.select("term").distinct()), "q")
     hits = pairs.join(postings, "term").withColumn(
         "s",
         F.col("bm25") * (1 - F.col("edits") / F.least(F.length("q"), F.length("term"))),

@@ -1,13 +1,12 @@
 """Reading and writing tables.
 
 Inputs are read with declared schemas so that a drifting writer is caught at
-the reader. Outputs are written in one of three ways:
+the reader. Outputs are written in one of two ways:
 
 - whole (overwrite), for job outputs that are recomputed on every run;
 - as numbered versions: a version is a folder `v=<n>` that counts only once
   Spark's committer has written its `_SUCCESS` marker, so a reader never sees
-  half a version and a replayed write of the same version number is harmless;
-- as changes (`ChangeTable`), where a batch writes only the rows it adds.
+  half a version and a replayed write of the same version number is harmless.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,53 +190,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class ChangeTable:
-    """A table kept as the rows each batch adds, with a merged state now and then.
+class RecentVersions:
+    """Writer of a versioned table that keeps two of the versions it wrote itself, the newest ones.
 
-    `changes/v=<n>` holds the rows of batch n and `states/v=<n>` the merged
-    rows of all batches up to n. A folder counts once it is complete, and a
-    batch that runs again replaces its own folders only, so a crash between two
-    writes loses nothing. A batch costs what it changes, not what is stored.
-
-    `merge` turns any union of added and merged rows into the table's rows; the
-    cut into batches must not matter to it. Every `merge_every` batches a state
-    is written. Folders that this object wrote itself are removed when no later
-    batch, nor a repeat of the current one, can need them.
+    The older of the two is what a micro-batch reads when it runs again. Versions of
+    other runs stay. A reader that needs a version for longer copies it.
     """
 
-    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = 20):
-        self.path, self.merge, self.merge_every = path, merge, merge_every
-        self._written: list[tuple[int, str]] = []
-
-    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame | None:
-        """Unmerged rows up to and with batch `batch_id` (all by default); None before the first batch."""
-        changes, states = _join(self.path, "changes"), _join(self.path, "states")
-        state = latest_version(spark, states, below=batch_id)
-        found = [read_version(spark, states, state)] if state is not None else []
-        later = [v for v in list_versions(spark, changes)
-                 if (state is None or v > state) and (batch_id is None or v <= batch_id)]
-        if later:
-            found.append(spark.read.parquet(*[_join(changes, f"v={v}") for v in later]))
-        return functools.reduce(DataFrame.unionByName, found) if found else None
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store what batch `batch_id` adds; call `settle` once the batch is done."""
-        self._write(rows, "changes", batch_id)
-
-    def settle(self, spark: SparkSession, batch_id: int) -> bool:
-        """Write a merged state if one is due after `batch_id`; true if it was."""
-        if (batch_id + 1) % self.merge_every:
-            return False
-        before = latest_version(spark, _join(self.path, "states"), below=batch_id)
-        self._write(self.merge(self.read(spark, batch_id)), "states", batch_id)
-        if before is not None:
-            for version, folder in self._written:
-                if version < before or (version == before and "/changes/" in folder):
-                    fs, hpath = _fs(spark, folder)
-                    fs.delete(hpath, True)
-            self._written = [w for w in self._written if w[0] > before or (w[0] == before and "/states/" in w[1])]
-        return True
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        write_version(rows, _join(self.path, kind), batch_id)
-        self._written.append((batch_id, _join(self.path, kind, f"v={batch_id}")))
+    def __init__(self, path: str):
+        self.path = path
+        self._own: list[int] = []
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        written = write_version(df, self.path, version)
+        self._own = [v for v in self._own if v != version] + [version]
+        while len(self._own) > 2:
+            fs, hpath = _fs(df.sparkSession, _join(self.path, f"v={self._own.pop(0)}"))
+            fs.delete(hpath, True)
+        return written

@@ -18,11 +18,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelrank.constants import HALF_STAR_SCORES
 from reelrank.operators.joins import checked_broadcast
-from reelrank.operators.realtime import extract_payloads, parse_events, payload_rejects
+from reelrank.operators.realtime import extract_payloads, parse_events
 from reelrank.plans import inputs
 from reelrank.plans.maintenance import UPSERT_RATINGS_SQL
 from reelrank.sources.tables import latest_version, materialize, read_version, write_version
-from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, stream_home
+from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, start_rejects, stream_home
 
 STATE = "mids array<bigint>, scores array<double>, seqs array<bigint>"
 CHANGES = "uid bigint, mid bigint, old double, new double"
@@ -79,8 +79,7 @@ def current_statistics(spark: SparkSession, home: str) -> DataFrame:
 def start_live_statistics(lines: DataFrame, home: str):
     """Start the stream of statistics and that of rejected payloads, both until they are caught up."""
     payloads = extract_payloads(lines)
-    rejects = (payload_rejects(payloads).writeStream.format("parquet").option("path", f"{home}/rejects")
-               .option("checkpointLocation", f"{home}/rejects_checkpoint").trigger(availableNow=True).start())
+    rejects = start_rejects(payloads, home, {"availableNow": True})
     changes = parse_events(payloads).groupBy("uid").applyInPandasWithState(
         score_changes, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
     totals = (changes.writeStream.foreachBatch(partial(add_changes, home)).option("checkpointLocation", f"{home}/checkpoint")

@@ -1,18 +1,20 @@
 """The real-time recommender and the rating upsert as checkpointed streaming jobs.
 
-Each micro-batch of log lines is parsed (rejects are quarantined per batch),
-its changes are added to per-user tables, and the lists of the users it touches
-are computed anew. Rows of earlier batches are not rewritten. A micro-batch
-that runs again after a failure replaces its own rows only: no loss and no
-double effect.
+Spark's keyed state holds what the recommender knows of each user: the newest events and
+the movies rated online. A micro-batch gets the state of its own users only, and a batch that
+runs again after a failure starts from the state before it and replaces its own output: no
+loss and no double effect. Rejected payloads go to a quarantine table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelrank.constants import STREAM_CANDIDATES, STREAM_HISTORY, STREAM_RECENT
 from reelrank.operators import collaborative as cf
@@ -20,106 +22,71 @@ from reelrank.operators import maintenance as mt
 from reelrank.operators import realtime as rt
 from reelrank.plans import inputs
 from reelrank.sources.schemas import RECS
-from reelrank.sources.tables import ChangeTable, latest_version, publish, write_table, write_version
-from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, stream_home
-
-# The offline ratings are dealt over folders by user, so that a small batch reads few of them.
-LEAST_BUCKETS = 16
-USERS_PER_BUCKET = 50_000
-
-
-def parse_batch(batch: DataFrame, home: str, batch_id: int) -> DataFrame:
-    """Parse one micro-batch of log rows; write its rejects; return its accepted events."""
-    payloads = rt.extract_payloads(batch)
-    write_table(rt.payload_rejects(payloads), f"{home}/rejects/batch={batch_id}")
-    return rt.parse_events(payloads)
-
-
-def newest_lists(recs: DataFrame) -> DataFrame:
-    """Each user's rows of the last batch that computed a list; a row without a rank marks an empty list."""
-    last = F.max("batch").over(Window.partitionBy("uid"))
-    return recs.withColumn("last", last).where("batch = last").drop("last")
-
-
-def history_table(home: str, cap: int = STREAM_HISTORY) -> ChangeTable:
-    return ChangeTable(f"{home}/history", lambda rows: rt.merge_history(None, rows, cap))
-
-
-def online_table(home: str) -> ChangeTable:
-    return ChangeTable(f"{home}/online_ratings", mt.merge_online_changes)
-
-
-def recs_table(home: str) -> ChangeTable:
-    return ChangeTable(f"{home}/recs", newest_lists)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int")
-
-
-def publish_rated(base_ratings: DataFrame, home: str) -> tuple[DataFrame, int]:
-    """The offline (uid, mid) pairs in folders `b` by user, and the number of folders.
-
-    They are written anew at each start, so ratings added since the last one count too.
-    """
-    users = base_ratings.agg(F.approx_count_distinct("uid")).first()[0]
-    buckets = max(LEAST_BUCKETS, users // USERS_PER_BUCKET)
-    rows = base_ratings.select("uid", "mid").withColumn("b", _bucket(buckets))
-    return publish(rows.repartition("b"), f"{home}/base_rated", ["b"]), buckets
-
-
-def recommender_batch(
-    home: str,
-    tables: dict[str, ChangeTable],
-    base_rated: DataFrame,
-    buckets: int,
-    sims: DataFrame,
-    batch: DataFrame,
-    batch_id: int,
-    n_recent: int = STREAM_RECENT,
-    k: int = STREAM_CANDIDATES,
-) -> None:
-    """Add one micro-batch to the histories and online ratings, and compute the lists of its users."""
-    spark = batch.sparkSession
-    events = parse_batch(batch, home, batch_id).persist()
-    try:
-        users = events.select("uid").distinct()
-        touched = [r.b for r in users.select(_bucket(buckets).alias("b")).distinct().collect()]
-        if touched:
-            tables["history"].add(tables["history"].merge(events), batch_id)
-            tables["online"].add(tables["online"].merge(mt.online_changes(events)), batch_id)
-            of_users = lambda rows: rows.join(users, "uid", "left_semi")
-            history = tables["history"].merge(of_users(tables["history"].read(spark, batch_id)))
-            recent = rt.history_positions(history, n_recent)
-            rated = of_users(base_rated.where(F.col("b").isin(touched))).select("uid", "mid").unionByName(
-                of_users(tables["online"].read(spark, batch_id)).select("uid", "mid"))
-            cands = rt.stream_candidates(rt.triggers(recent), sims, rated, k)
-            fresh = rt.score_candidates(cands, recent, sims)
-            lists = fresh.unionByName(users, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("long"))
-            tables["recs"].add(lists, batch_id)
-        for table in tables.values():
-            if table.read(spark, batch_id) is not None:
-                table.settle(spark, batch_id)
-    finally:
-        events.unpersist()
+from reelrank.sources.tables import RecentVersions, latest_version, list_versions, materialize, publish, read_version, write_version
+from reelrank.streaming.recent_state import EVENT_COLUMNS, TYPES, keep_newest
+from reelrank.streaming.sources import DEFAULT_FILES_PER_TRIGGER, log_source, read_log_stream, start_rejects, stream_home
+
+STATE = "mids array<bigint>, scores array<double>, timestamps array<bigint>, seqs array<bigint>, rated array<bigint>"
+TASTES = "uid bigint, mids array<bigint>, scores array<double>, rated array<bigint>"
+
+
+def update_taste(recent: int, cap: int = STREAM_HISTORY):
+    """State function: fold a user's new events in, and give the newest `recent` ones and all movies rated online."""
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *stored, rated = state.get if state.exists else ([], [], [], [], [])
+        newest, rated = pd.DataFrame(dict(zip(EVENT_COLUMNS, stored))).astype(TYPES), set(rated)
+        for batch in batches:  # in pieces, so a very active user needs no more memory than others
+            rated.update(batch.mid.tolist())
+            newest = keep_newest(pd.concat([newest, batch[EVENT_COLUMNS].astype(TYPES)], ignore_index=True), cap)
+        rated = sorted(rated)
+        state.update((*[newest[c].tolist() for c in EVENT_COLUMNS], rated))
+        head = newest.head(recent)
+        yield pd.DataFrame({"uid": [key[0]], "mids": [head.mid.tolist()], "scores": [head.score.tolist()], "rated": [rated]})
+
+    return update
+
+
+def replace_lists(home: str, offline: DataFrame, sims: DataFrame, k: int, tastes: DataFrame, batch_id: int) -> None:
+    """Write the new lists of one micro-batch's users; a row without a rank marks a list that is now empty."""
+    tastes = materialize(tastes)
+    if tastes.isEmpty():
+        return
+    recent = tastes.select("uid", F.posexplode(F.arrays_zip("mids", "scores")).alias("at", "event")).select(
+        "uid", (F.col("at") + 1).alias("pos"), F.col("event.mids").alias("mid"), F.col("event.scores").alias("score"))
+    online = tastes.select("uid", F.explode("rated").alias("mid"))
+    # The offline ratings are read past the few candidates, and not shuffled.
+    candidates = rt.stream_candidates(rt.triggers(recent), sims, rt.rated_set(offline, online), k)
+    lists = rt.score_candidates(candidates, recent, sims)
+    write_version(lists.unionByName(tastes.select("uid"), allowMissingColumns=True), f"{home}/lists", batch_id)
+
+
+def current_lists(spark: SparkSession, home: str) -> DataFrame:
+    """Every user's list as of the last complete micro-batch that touched the user; may be read while the stream runs."""
+    complete = [f"{home}/lists/v={v}" for v in list_versions(spark, f"{home}/lists")]
+    if not complete:
+        return spark.createDataFrame([], RECS)
+    lists = spark.read.option("basePath", f"{home}/lists").parquet(*complete)
+    newest = F.max("v").over(Window.partitionBy("uid"))
+    return lists.withColumn("newest", newest).where("v = newest and rank is not null").select(*RECS.names)
 
 
 def start_streaming_recommender(
     lines: DataFrame, base_ratings: DataFrame, sims: DataFrame, home: str, trigger: dict | None = None,
+    recent: int = STREAM_RECENT, k: int = STREAM_CANDIDATES,
 ):
-    """Start the recommender over a stream of log rows; state and lists live under `home`.
+    """Start the recommender over a stream of log rows, and the stream of its rejects; both write under `home`.
 
     `base_ratings` are the accepted offline ratings as of this start; their
     movies are never recommended to the users who rated them.
     """
-    rated, buckets = publish_rated(base_ratings, home)
-    tables = {"history": history_table(home), "online": online_table(home), "recs": recs_table(home)}
-    return (
-        lines.writeStream.foreachBatch(partial(recommender_batch, home, tables, rated, buckets, sims))
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    trigger = trigger or {"availableNow": True}
+    payloads = rt.extract_payloads(lines)
+    tastes = rt.parse_events(payloads).groupBy("uid").applyInPandasWithState(
+        update_taste(recent), TASTES, STATE, "append", GroupStateTimeout.NoTimeout)
+    lists = (tastes.writeStream.foreachBatch(partial(replace_lists, home, base_ratings, sims, k))
+             .option("checkpointLocation", f"{home}/checkpoint").trigger(**trigger).start())
+    return lists, start_rejects(payloads, home, trigger)
 
 
 def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -128,40 +95,33 @@ def streaming_recommender_job(spark: SparkSession, data_dir: str, max_files_per_
     home = stream_home(spark, "recommender", folder)
     sims = publish(cf.item_similarity(inputs.movie_factors(spark, data_dir)), f"{home}/similarity")
     lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
-    start_streaming_recommender(lines, inputs.accepted_ratings(spark, data_dir), sims, home).awaitTermination()
-    recs = recs_table(home).read(spark)
-    if recs is None:
-        return spark.createDataFrame([], RECS)
-    return newest_lists(recs).where("rank is not null").select(*RECS.names)
-
-
-def publish_ratings(base: DataFrame, online: ChangeTable, home: str, batch_id: int | None = None) -> DataFrame:
-    """Write the offline ratings with the online changes over them as the next version of the rating table."""
-    changes = online.read(base.sparkSession, batch_id)
-    merged = base if changes is None else mt.apply_online_changes(base, mt.merge_online_changes(changes))
-    current = latest_version(base.sparkSession, f"{home}/ratings")
-    return write_version(merged.select("uid", "mid", "score", "timestamp"), f"{home}/ratings", 0 if current is None else current + 1)
+    for query in start_streaming_recommender(lines, inputs.accepted_ratings(spark, data_dir), sims, home):
+        query.awaitTermination()
+    return current_lists(spark, home)
 
 
-def upsert_batch(home: str, online: ChangeTable, base: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of events to the online changes; publish the ratings whenever these are merged."""
-    spark = batch.sparkSession
-    online.add(online.merge(mt.online_changes(parse_batch(batch, home, batch_id))), batch_id)
-    if online.settle(spark, batch_id):
-        publish_ratings(base, online, home, batch_id)
+def upsert_batch(table: RecentVersions, events: DataFrame, batch_id: int) -> None:
+    """Publish the rating table with one micro-batch of events merged in, as version `batch_id` + 1."""
+    spark = events.sparkSession
+    before = read_version(spark, table.path, latest_version(spark, table.path, below=batch_id + 1))
+    changes = materialize(mt.merge_online_changes(mt.online_changes(events)))
+    table.write(mt.apply_online_changes(before, changes), batch_id + 1)
 
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Keep the rating table current from the log; every published version is complete, also while the stream runs."""
+    """Keep the rating table current from the log; every version is complete, also while the stream runs.
+
+    The first version holds the offline ratings as of the job's first start.
+    """
     folder, pattern = log_source(data_dir)
     home = stream_home(spark, "rating_upsert", folder)
-    base, online = inputs.latest_ratings(spark, data_dir), online_table(home)
-    lines = read_log_stream(spark, folder, pattern, max_files_per_trigger)
-    (
-        lines.writeStream.foreachBatch(partial(upsert_batch, home, online, base))
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return publish_ratings(base, online, home)
+    table = RecentVersions(f"{home}/ratings")
+    if latest_version(spark, table.path) is None:
+        table.write(mt.before_online_changes(inputs.latest_ratings(spark, data_dir)), 0)
+    payloads = rt.extract_payloads(read_log_stream(spark, folder, pattern, max_files_per_trigger))
+    trigger = {"availableNow": True}
+    merged = (rt.parse_events(payloads).writeStream.foreachBatch(partial(upsert_batch, table))
+              .option("checkpointLocation", f"{home}/checkpoint").trigger(**trigger).start())
+    for query in (merged, start_rejects(payloads, home, trigger)):
+        query.awaitTermination()
+    return read_version(spark, table.path, latest_version(spark, table.path)).select("uid", "mid", "score", "timestamp")

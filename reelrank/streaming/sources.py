@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.realtime import payload_rejects
 from reelrank.sources.schemas import RATING_LOG
 from reelrank.sources.tables import table_path
 
@@ -70,6 +71,12 @@ def read_kafka_log_stream(
     )
 
 
+def start_rejects(payloads: DataFrame, home: str, trigger: dict):
+    """Start the stream that keeps payloads which are not events, with their reason, in `<home>/rejects`."""
+    return (payload_rejects(payloads).writeStream.format("parquet").option("path", f"{home}/rejects")
+            .option("checkpointLocation", f"{home}/rejects_checkpoint").trigger(**trigger).start())
+
+
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Folder for one streaming job's checkpoint and tables, stable for a given source and release.
 

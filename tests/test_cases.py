@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from reelrank.operators import blend, catalog, maintenance, realtime, search, st
 from reelrank.operators import collaborative as cf
 from reelrank.operators.similarity import cosine_pairs
 from reelrank.sources.ingest import clean_movies
+from reelrank.streaming.recent_state import keep_newest
 
 
 def _sims(spark, pairs):
@@ -158,8 +161,8 @@ def test_payload_rejects(spark):
 
 def test_history_keeps_forty_and_scoring_reads_twenty(spark):
     ev = _events(spark, [(i, 1, 100 + i, 4.0, 1000 + i) for i in range(45)])
-    hist = realtime.merge_history(None, ev, 40)
-    assert hist.count() == 40 and hist.agg(F.min("seq")).first()[0] == 5
+    hist = keep_newest(ev.toPandas(), 40)
+    assert len(hist) == 40 and hist.seq.min() == 5
     recent = realtime.recent_ratings(ev, 20)
     assert recent.count() == 20 and recent.where("pos = 1").first().seq == 44
 
@@ -168,14 +171,37 @@ def test_history_in_pieces_equals_whole(spark):
     rows = [(i, 1, 100 + (i % 7), float(i % 5), 1000 + (i * 37) % 50) for i in range(120)]
     rows += [(200 + i, 1, r[2], r[3], r[4]) for i, r in enumerate(rows[:30])]  # repeats delivered again later
     ev = _events(spark, rows)
-    whole = sorted(map(tuple, realtime.history_positions(realtime.merge_history(None, ev, 40), 40).collect()))
-    hist = None
+    whole = [(r.seq, r.mid, r.score, r.timestamp) for r in realtime.recent_ratings(ev, 40).orderBy("pos").collect()]
+    events = ev.toPandas()
+    hist = events.iloc[:0]
     for lo in range(0, 150, 25):
-        hist = realtime.merge_history(hist, ev.where((F.col("seq") >= lo) & (F.col("seq") < lo + 25))
-                                      if lo < 125 else ev.where(F.col("seq") >= 125), 40)
-        hist = hist.cache()
-    pieces = sorted(map(tuple, realtime.history_positions(hist, 40).collect()))
-    assert pieces == whole
+        hist = keep_newest(pd.concat([hist, events.iloc[lo:lo + 25]]), 40)
+    assert list(hist.head(40)[["seq", "mid", "score", "timestamp"]].itertuples(index=False, name=None)) == whole
+
+
+def test_online_changes_in_any_order_and_repeated(spark):
+    base = spark.createDataFrame([(1, 5, 2.0, 10), (1, 6, 3.0, 11)], "uid long, mid long, score double, timestamp long")
+    rows = [(4, 1, 5, 4.0, 20), (2, 1, 5, 1.0, 21), (9, 2, 5, 5.0, 30), (3, 2, 5, 0.5, 31), (7, 2, 5, 1.5, 32)]
+    want = [(1, 5, 4.0, 10), (1, 6, 3.0, 11), (2, 5, 5.0, 31)]
+    for cut in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0, 0, 4], [2, 0, 2, 3, 1]):
+        table = maintenance.before_online_changes(base)
+        for i in cut:
+            changes = maintenance.merge_online_changes(maintenance.online_changes(_events(spark, [rows[i]])))
+            table = maintenance.apply_online_changes(table, changes).checkpoint()
+        assert sorted(map(tuple, table.select("uid", "mid", "score", "timestamp").collect())) == want
+
+
+def test_similar_words_equal_all_pairs(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcé") for _ in range(draw.randint(1, 9)))
+    words = spark.createDataFrame([(w,) for w in [*(word() for _ in range(200)), "", "a" * 40, None]], "q string")
+    terms = spark.createDataFrame([(w,) for w in {*(word() for _ in range(200)), "a" * 39, "b"}], "term string")
+    edits = F.levenshtein("q", "term")
+    want = words.where("q <> ''").distinct().crossJoin(terms).where(edits <= search.allowed_edits(F.length("q"))).select("q", "term", edits)
+    got = search.similar_words(words, terms)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
 def test_fuzzy_genre_examples(spark):

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reelrank.sources import delimited, ingest
-from reelrank.sources.tables import latest_version, list_versions, read_version, write_version
+from reelrank.sources.tables import RecentVersions, latest_version, list_versions, read_version, write_version
 
 
 def _write_lines(folder: str, name: str, lines: list[str]) -> str:
@@ -65,28 +65,16 @@ def test_versions_publish_only_complete(spark):
     assert read_version(spark, root, 3).count() == 2
 
 
-def test_change_table_survives_a_repeated_batch(spark):
-    from reelrank.sources.tables import ChangeTable
-
-    root = tempfile.mkdtemp(prefix="reelrank-changes-")
-    sums = lambda rows: rows.groupBy("uid").agg(F.max("v").alias("v"))
-    table = ChangeTable(root, sums, merge_every=2)
-    content = lambda: {r.uid: r.v for r in sums(table.read(spark)).collect()}
-    files = lambda n: {f: os.stat(os.path.join(root, "changes", f"v={n}", f)).st_mtime_ns
-                       for f in os.listdir(os.path.join(root, "changes", f"v={n}"))}
-    assert table.read(spark) is None
-    for n in range(6):
-        before = files(n - 1) if n else None
-        rows = spark.createDataFrame([(n, n), (99, n)], "uid long, v long")
-        table.add(rows, n)
-        if n == 3:  # stopped after the first write; the batch then runs again in a new process
-            table = ChangeTable(root, sums, merge_every=2)
-            table.add(rows, n)
-        table.settle(spark, n)
-        table.settle(spark, n)
-        assert content() == {k: k for k in range(n + 1)} | {99: n}
-        assert before is None or not os.path.isdir(os.path.join(root, "changes", f"v={n - 1}")) or files(n - 1) == before
-    assert sorted(os.listdir(os.path.join(root, "states"))) == ["v=1", "v=3", "v=5"]  # v=1 is of the stopped process
+def test_recent_versions_keep_what_a_repeated_batch_reads(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="reelrank-versions-"), "t")
+    rows = lambda n: spark.createDataFrame([(n,)], "v long")
+    write_version(rows(0), root, 0)  # of an earlier run, so it stays
+    table = RecentVersions(root)
+    for n in (1, 2, 2, 3, 4, 4):  # versions 2 and 4 are written again, as after a failure
+        table.write(rows(n), n)
+        assert latest_version(spark, root) == n and latest_version(spark, root, below=n) == n - 1
+    assert list_versions(spark, root) == [0, 3, 4]
+    assert read_version(spark, root, 4).first().v == 4
 
 
 def test_ingest_quarantine_counts(spark):

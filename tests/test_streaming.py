@@ -57,7 +57,8 @@ def test_recommender_batches_and_restart(spark, split_folder):
     want = realtime.realtime_recs(spark, folder)
     assert _rows(got) == _rows(want)
     home = recommender.stream_home(spark, "recommender", f"{folder}/rating_log*.parquet")
-    assert len(os.listdir(os.path.join(home, "rejects"))) == 4
+    rejects = rt.payload_rejects(realtime.payloads(spark, folder))
+    assert _rows(spark.read.parquet(f"{home}/rejects")) == _rows(rejects) != []
 
 
 def test_recommender_sees_offline_ratings_added_before_a_restart(spark):
