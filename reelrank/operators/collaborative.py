@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +115,24 @@ def factor_table(model: ALSModel) -> DataFrame:
     )
 
 
+def fit_users(ratings: DataFrame, movie_factors: DataFrame, reg: float = ALS_REG) -> DataFrame:
+    """(`uid`, `features`): the vector that fits each user's scores best while the movie vectors stay as they are.
+
+    It minimises the squared errors plus `reg` times the number of scores times its squared length,
+    as one step of training does. `ratings` holds one score per user and movie; users
+    without a score for a movie with a vector have no row.
+    """
+    movies = movie_factors.select("mid", F.col("features").cast("array<double>").alias("v"))
+    rated = ratings.join(F.broadcast(movies) if fits_catalogue(movies, "v") else movies, "mid").select("uid", "score", "v")
+
+    def fit(user: pd.DataFrame) -> pd.DataFrame:
+        v = np.stack(user.v.to_list())
+        normal = v.T @ v + reg * len(v) * np.eye(v.shape[1])
+        return pd.DataFrame({"uid": user.uid.iloc[:1], "features": [np.linalg.solve(normal, v.T @ user.score.to_numpy())]})
+
+    return rated.groupBy("uid").applyInPandas(fit, "uid bigint, features array<double>")
+
+
 def user_recs(
     accepted: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, k: int = USER_RECS_SIZE
 ) -> DataFrame:

@@ -188,3 +188,17 @@ def delete_rows(table: DataFrame, keys: DataFrame, key_cols: Sequence[str]) -> D
     """Rows of `table` whose key matches no row of `keys`; nothing cascades to other tables."""
     return table.join(keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
 
+
+def mark_orphans(table: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add `no_user` and `no_movie`: the row's uid is not among the users, its mid not among the movies.
+
+    A null id belongs to nobody. A table without the column has false there. Repeated rows stay.
+    """
+    columns = table.columns
+    for column, owners, flag in (("uid", users, "no_user"), ("mid", movies, "no_movie")):
+        if column in columns:
+            known = owners.select(column, F.lit(True).alias("known")).distinct()
+            table = table.join(checked_broadcast(known), column, "left").withColumn(flag, F.col("known").isNull()).drop("known")
+        else:
+            table = table.withColumn(flag, F.lit(False))
+    return table.select(*columns, "no_user", "no_movie")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from reelrank.operators import maintenance as mt
 from reelrank.plans import inputs
 from reelrank.plans.realtime import PAYLOADS_SQL, events
 from reelrank.plans.sql_common import CLEAN_TAGS, CLEAN_USERS, LATEST_RATINGS
-from reelrank.sources.tables import latest_version, publish, replace_by_key, table_exists, table_path, write_by_key, write_version
+from reelrank.sources.tables import latest_version, publish, replace_by_key, table_exists, table_path, write_by_key, write_table, write_version
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,3 +127,44 @@ def delete_rows(spark: SparkSession, tables: dict[str, DataFrame], keys: dict[st
     for s in summary[1:]:
         result = result.unionByName(s)
     return result
+
+
+OWNED_TABLES = ("ratings", "tags", "user_factors", "movie_factors")
+
+
+def purge_orphans(tables: dict[str, DataFrame], users: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """Split each table in one pass into `<out>/<name>/orphan=false`, the cleaned table, and `orphan=true`, the quarantine.
+
+    Returns (`source`, `uid`, `mid`, `removed`, `no_user`, `no_movie`) per owner that is gone.
+    """
+    found = []
+    for name, table in tables.items():
+        marked = mt.mark_orphans(table, users, movies).withColumn("orphan", F.col("no_user") | F.col("no_movie"))
+        write_table(marked, f"{out}/{name}", ["orphan"])
+        # Read with its schema, as an empty table leaves no file that could tell it.
+        gone = marked.sparkSession.read.schema(marked.schema).parquet(f"{out}/{name}").where("orphan")
+        ids = [F.col(c) if c in table.columns else F.lit(None).cast("bigint").alias(c) for c in ("uid", "mid")]
+        found.append(gone.select(F.lit(name).alias("source"), *ids, "no_user", "no_movie"))
+    return functools.reduce(DataFrame.unionByName, found).groupBy("source", "uid", "mid", "no_user", "no_movie").agg(
+        F.count("*").alias("removed")).select("source", "uid", "mid", "removed", "no_user", "no_movie")
+
+
+def purge_orphans_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take ratings, tags and vectors of deleted users and movies out of the tables, so that models stop learning from them.
+
+    The tables are taken as they are stored, unusable values and repeats included.
+    """
+    tables = {name: inputs.raw(spark, data_dir, name) for name in OWNED_TABLES}
+    users, movies = inputs.raw(spark, data_dir, "users"), inputs.raw(spark, data_dir, "movies")
+    return purge_orphans(tables, users, movies, out_dir or table_path(spark, "maintenance", "purged"))
+
+
+PURGE_ORPHANS_SQL = """WITH owned AS (
+  SELECT 'ratings' AS source, uid, mid, true AS has_user, true AS has_movie FROM ratings UNION ALL
+  SELECT 'tags', uid, mid, true, true FROM tags UNION ALL
+  SELECT 'user_factors', uid, NULL, true, false FROM user_factors UNION ALL
+  SELECT 'movie_factors', NULL, mid, false, true FROM movie_factors),
+marked AS (SELECT source, uid, mid,
+  has_user AND NOT EXISTS (SELECT 1 FROM users u WHERE u.uid = owned.uid) AS no_user,
+  has_movie AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.mid = owned.mid) AS no_movie FROM owned)
+SELECT source, uid, mid, count(*) AS removed, no_user, no_movie FROM marked WHERE no_user OR no_movie GROUP BY ALL"""
