@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelrank.constants import BM25_B, BM25_K1, SEARCH_FIELDS
 from reelrank.functions.text import strip_ws, tokens
-from reelrank.operators.ranking import by_score, top_k
+from reelrank.operators.ranking import SCORE_DIGITS, by_score, top_k
 from reelrank.operators.similarity import block_count
+from reelrank.sources.tables import materialize
 
 
 def field_tokens(docs: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
@@ -65,18 +66,56 @@ def scored_postings(postings: DataFrame, k1: float = BM25_K1, b: float = BM25_B)
 
 
 def search(queries: DataFrame, scored: DataFrame, n: int = 100, fields: Sequence[str] = ("name", "descri")) -> DataFrame:
-    """Rank movies for each (req_id, text): sum of BM25 over query terms per field, best field wins."""
-    terms = queries.select(
-        "req_id", F.explode(F.array_distinct(tokens("text"))).alias("term")
-    )
-    hits = terms.join(scored.where(F.col("field").isin(*fields)), "term")
-    # One aggregation per (request, movie): a conditional sum per field, then the best field.
-    field_sums = [F.sum(F.when(F.col("field") == f, F.col("bm25"))) for f in fields]
-    best = field_sums[0] if len(fields) == 1 else F.greatest(*field_sums)
-    per_movie = hits.groupBy("req_id", "mid").agg(best.alias("score")).where(F.col("score") > 0)
-    return top_k(per_movie, ["req_id"], [by_score(), F.asc("mid")], n).select(
-        "req_id", F.col("rank").cast("int").alias("rank"), "mid", "score"
-    )
+    """Rank movies for each (req_id, text): sum of BM25 over query terms per field, best field wins.
+
+    Requests for the same words share one ranking, which joins them as one row.
+    """
+    asked = queries.select("req_id", F.array_join(F.array_sort(F.array_distinct(tokens("text"))), " ").alias("q")).where("q <> ''")
+    hits = _query_blocks(asked.select("q").distinct(), scored.where(F.col("field").isin(*fields)), n)
+    return _answers(asked, top_k(hits, ["q"], [by_score(), F.asc("mid")], n))
+
+
+def _answers(asked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """(req_id, rank, mid, score): every request (`req_id`, `q`) with the ranking of its `q`."""
+    lists = ranked.groupBy("q").agg(F.collect_list(F.struct(F.col("rank").cast("int").alias("rank"), "mid", "score")).alias("hits"))
+    return asked.join(lists, "q").select("req_id", F.inline("hits"))
+
+
+def _query_blocks(words: DataFrame, postings: DataFrame, n: int, query_rows: int = 16384, movie_rows: int = 16384) -> DataFrame:
+    """(`q`, `mid`, `score`): per query its best `n` movies in every movie block.
+
+    Queries and movies are hashed into bounded blocks. A block of queries gets the postings of its own
+    words only, and sums them movie by movie in its task, so single matches are never shuffled.
+    """
+    words = materialize(words)
+    n_queries = block_count(words.count(), query_rows)
+    n_movies = block_count(postings.select("mid").distinct().count(), movie_rows)
+    asked = words.select("q", F.pmod(F.xxhash64("q"), F.lit(n_queries)).alias("qb"))
+    terms = asked.select("qb", F.explode(F.split("q", " ")).alias("term")).distinct()
+    # A fresh alias keeps the two cogrouped sides apart although both come from one table.
+    right = postings.join(terms, "term").select(
+        F.col("qb").alias("qb"), F.pmod(F.xxhash64("mid"), F.lit(n_movies)).cast("int").alias("mb"), "field", "term", "mid", "bm25")
+    left = asked.select(F.col("qb").alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_movies - 1))).alias("mb"), "q")
+
+    def kernel(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        mids, place = np.unique(found["mid"].to_numpy(np.int64), return_inverse=True)
+        bm25 = found["bm25"].to_numpy(np.float64)
+        at = found.groupby(["field", "term"]).indices
+        fields = found["field"].unique()
+        out = []
+        for q in queries["q"] if len(mids) else ():
+            best = np.zeros(len(mids))
+            for field in fields:
+                hits = [at[field, term] for term in q.split(" ") if (field, term) in at]
+                if hits:
+                    hit = np.concatenate(hits)
+                    best = np.maximum(best, np.bincount(place[hit], bm25[hit], len(mids)))
+            some = np.flatnonzero(best > 0)
+            first = some[np.lexsort((mids[some], -np.round(best[some], SCORE_DIGITS)))[:n]]
+            out.append(pd.DataFrame({"q": q, "mid": mids[first], "score": best[first]}))
+        return pd.concat(out) if out else pd.DataFrame({"q": [], "mid": [], "score": []})
+
+    return left.groupBy("qb", "mb").cogroup(right.groupBy("qb", "mb")).applyInPandas(kernel, "q string, mid bigint, score double")
 
 
 def allowed_edits(length: Column) -> Column:

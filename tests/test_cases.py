@@ -214,6 +214,42 @@ def test_fuzzy_genre_examples(spark):
     assert sorted(got[1]) == [1, 2] and 2 not in got and 3 not in got and got[4] == [3]
 
 
+def _ranked(rows, n):
+    """(req_id, rank, mid) of the best `n` of (req_id, mid, score) rows, ties by smaller mid."""
+    place, out = {}, []
+    for req, mid, _ in sorted(rows, key=lambda r: (r[0], -round(r[2], 9), r[1])):
+        place[req] = place.get(req, 0) + 1
+        out += [(req, place[req], mid)] if place[req] <= n else []
+    return out
+
+
+def test_searches_keep_the_best_movies_without_listing_every_match(spark):
+    draw = random.Random(3)
+    text = lambda n: " ".join(draw.choice(["red", "sea", "sun", "ice", "dramas"]) for _ in range(n))
+    movies = spark.createDataFrame([(i, text(2), text(5)) for i in range(60)], "mid bigint, name string, descri string")
+    scored = search.scored_postings(search.build_index(movies, ("name", "descri"))).checkpoint()
+    asked = [(i, t) for i, t in enumerate(["red", "RED", "sun  ice sun", "ice sun", "sea red ice", "none", "", None, "drama"] * 30)]
+    queries = spark.createDataFrame(asked, "req_id bigint, text string")
+    postings = [tuple(r) for r in scored.select("field", "term", "mid", "bm25").collect()]
+    sums = {}
+    for req, t in asked:
+        for field, term, mid, bm25 in postings:
+            if term in set((t or "").lower().split()):
+                sums[req, mid, field] = sums.get((req, mid, field), 0) + bm25
+    best = {}
+    for (req, mid, _), s in sums.items():
+        best[req, mid] = max(s, best.get((req, mid), 0))
+    got = search.search(queries, scored, 7)
+    assert sorted((r.req_id, r["rank"], r.mid) for r in got.collect()) == _ranked([(*k, s) for k, s in best.items()], 7)
+    # Small blocks give the same best movies, and no more than 7 rows a query and block.
+    words = spark.createDataFrame([("ice sun",), ("red",), ("ice red sea",)], "q string")
+    blocks = search._query_blocks(words, scored, 7, query_rows=2, movie_rows=20)
+    assert 0 < blocks.count() <= 3 * 3 * 7
+    top = blocks.where("q = 'ice sun'").collect()
+    assert [m for _, _, m in _ranked([(0, r.mid, r.score) for r in top], 7)] == [
+        m for req, _, m in _ranked([(*k, s) for k, s in best.items()], 7) if req == 3]
+
+
 def test_delete_without_cascade(spark):
     tags = spark.createDataFrame([(1, 5, "dark", 1), (1, 5, "dark", 2), (2, 5, "dark", 3), (1, 6, "x", 4)],
                                  "uid bigint, mid bigint, tag string, timestamp bigint")
