@@ -156,21 +156,19 @@ def similar_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def fuzzy_search(queries: DataFrame, scored: DataFrame, n: int = 100, field: str = "genres") -> DataFrame:
     """Typo-tolerant whole-query match against the terms of one field.
 
-    Similar terms of the field's vocabulary are found by `similar_words` and joined to their postings.
+    Similar terms of the field's vocabulary are found by `similar_words`. As a movie counts by its best
+    term, its place in the ranking is never before that in this term's own list. So every term gives its
+    best `n` movies, once for each weight that it has in some query, and only these meet the queries.
     """
-    q = queries.select("req_id", F.lower(strip_ws("text")).alias("q")).where(
-        F.col("q").isNotNull() & (F.col("q") != "")
-    )
+    asked = queries.select("req_id", F.lower(strip_ws("text")).alias("q")).where("q <> ''")
     postings = scored.where(F.col("field") == field)
-    pairs = q.join(similar_words(q, postings.select("term").distinct()), "q")
-    hits = pairs.join(postings, "term").withColumn(
-        "s",
-        F.col("bm25") * (1 - F.col("edits") / F.least(F.length("q"), F.length("term"))),
-    )
-    per_movie = hits.groupBy("req_id", "mid").agg(F.max("s").alias("score"))
-    return top_k(per_movie, ["req_id"], [by_score(), F.asc("mid")], n).select(
-        "req_id", F.col("rank").cast("int").alias("rank"), "mid", "score"
-    )
+    weight = 1 - F.col("edits") / F.least(F.length("q"), F.length("term"))
+    pairs = materialize(similar_words(asked, postings.select("term").distinct()).select("q", "term", weight.alias("weight")))
+    hits = pairs.select("term", "weight").distinct().join(postings, "term").select(
+        "term", "weight", "mid", (F.col("bm25") * F.col("weight")).alias("score"))
+    lists = top_k(hits, ["term", "weight"], [by_score(), F.asc("mid")], n).drop("rank")
+    per_movie = pairs.join(lists, ["term", "weight"]).groupBy("q", "mid").agg(F.max("score").alias("score"))
+    return _answers(asked, top_k(per_movie, ["q"], [by_score(), F.asc("mid")], n))
 
 
 def more_like_this(

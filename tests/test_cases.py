@@ -250,6 +250,25 @@ def test_searches_keep_the_best_movies_without_listing_every_match(spark):
         m for req, _, m in _ranked([(*k, s) for k, s in best.items()], 7) if req == 3]
 
 
+def test_fuzzy_search_ranks_by_the_best_term_of_each_movie(spark):
+    draw = random.Random(4)
+    words = ["drama", "dramas", "dram", "comedy", "war"]
+    movies = spark.createDataFrame([(i, "|".join(draw.choices(words, k=draw.randint(1, 4)))) for i in range(80)], "mid bigint, genres string")
+    scored = search.scored_postings(search.build_index(movies, ("genres",))).checkpoint()
+    asked = [(i, t) for i, t in enumerate(["drama", "Drama ", "dramma", "wars", "x"] * 20)]
+    edits = {("drama", "drama"): 0, ("drama", "dramas"): 1, ("drama", "dram"): 1, ("dramma", "drama"): 1,
+             ("dramma", "dramas"): 2, ("dramma", "dram"): 2, ("wars", "war"): 1}
+    best = {}
+    for r in scored.collect():
+        for req, t in asked:
+            q = t.strip().lower()
+            if (q, r.term) in edits:
+                s = r.bm25 * (1 - edits[q, r.term] / min(len(q), len(r.term)))
+                best[req, r.mid] = max(s, best.get((req, r.mid), 0))
+    got = search.fuzzy_search(spark.createDataFrame(asked, "req_id bigint, text string"), scored, 6)
+    assert sorted((r.req_id, r["rank"], r.mid) for r in got.collect()) == _ranked([(*k, s) for k, s in best.items()], 6)
+
+
 def test_delete_without_cascade(spark):
     tags = spark.createDataFrame([(1, 5, "dark", 1), (1, 5, "dark", 2), (2, 5, "dark", 3), (1, 6, "x", 4)],
                                  "uid bigint, mid bigint, tag string, timestamp bigint")
