@@ -10,10 +10,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import search
 from reelrank.operators.asof import asof_join
+from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.retrieval import best_products
+from reelrank.operators.similarity import top_dot_products
 from reelrank.plans import backtest, insights, statistics
 from reelrank.plans import search as search_plans
 from reelrank.sources.tables import EXPORT_FORMATS, export_table, replace_by_key, write_by_key
@@ -102,6 +105,16 @@ def test_best_products_equal_all_products(spark):
     assert best_products(u, m.limit(0), 20).count() == 0
 
 
+def test_blocks_of_a_large_catalogue_give_the_same_best_products(spark):
+    draw = np.random.default_rng(6)
+    vectors = lambda n: [(k, np.round(v, 1).tolist()) for k, v in enumerate(draw.normal(size=(n, 4)))]
+    u, m = spark.createDataFrame(vectors(90), "uid long, features array<float>"), spark.createDataFrame(vectors(400), "mid long, features array<float>")
+    want = {(r.uid, r.mid) for r in best_products(u, m, 5).collect()}
+    parts = top_dot_products(u, m, "uid", "mid", "features", 5, block_rows=40, right_block_rows=150)
+    ranked = top_k(parts, ["lid"], [by_score(), F.asc("rid")], 5)
+    assert {(r.lid, r.rid) for r in ranked.collect()} == want and len(want) == 450
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backtest_of_the_popular_list_equals_reference_sql(spark, folder):
     job = lambda: backtest.recommendation_backtest_job(spark, sf_dir(folder))
