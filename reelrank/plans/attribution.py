@@ -13,6 +13,7 @@ from reelrank.plans import inputs
 from reelrank.plans.factors import ITEM_SIMILARITY_SQL_BODY, USER_RECS_FROM_FACTORS_SQL
 from reelrank.plans.realtime import PAYLOADS_SQL, events
 from reelrank.plans.sql_common import LATEST_RATINGS
+from reelrank.sources.tables import materialize
 
 DAY = 86_400_000_000  # microseconds
 
@@ -47,7 +48,7 @@ def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     similarity graph, whose long neighbour lists are thus never multiplied with the users.
     """
     accepted, vectors = inputs.accepted_ratings(spark, data_dir), inputs.movie_factors(spark, data_dir)
-    recs = cf.user_recs(accepted, inputs.user_factors(spark, data_dir), vectors).select("uid", "rank", "mid")
+    recs = materialize(cf.user_recs(accepted, inputs.user_factors(spark, data_dir), vectors).select("uid", "rank", "mid"))  # used twice
     liked = inputs.latest_ratings(spark, data_dir).where("score > 3").select("uid", F.col("mid").alias("because_mid"))
     near = cf.item_similarity(vectors).select(F.col("src_mid").alias("mid"), F.col("mid").alias("because_mid"), F.col("score").alias("similarity"))
     best = F.max(F.struct(F.round("similarity", SCORE_DIGITS), -F.col("because_mid"), "similarity", "because_mid"))
