@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import search
+from reelrank.operators import collaborative as cf
 from reelrank.operators.asof import asof_join
 from reelrank.operators.ranking import by_score, top_k
 from reelrank.operators.retrieval import best_products
@@ -115,6 +116,13 @@ def test_blocks_of_a_large_catalogue_give_the_same_best_products(spark):
     assert {(r.lid, r.rid) for r in ranked.collect()} == want and len(want) == 450
 
 
+def test_pairs_of_few_users_are_made_by_many_tasks(spark):
+    ratings = spark.range(2000).select(F.col("id").alias("uid"), (F.col("id") % 7).alias("mid"))
+    pairs = cf.user_item_pairs(ratings)
+    sizes = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 14000 and len(sizes) > 100
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backtest_of_the_popular_list_equals_reference_sql(spark, folder):
     job = lambda: backtest.recommendation_backtest_job(spark, sf_dir(folder))
