@@ -16,7 +16,7 @@ from reelrank.operators import search
 from reelrank.operators import collaborative as cf
 from reelrank.operators.asof import asof_join
 from reelrank.operators.ranking import by_score, top_k
-from reelrank.operators.retrieval import best_products
+from reelrank.operators.retrieval import CATALOGUE_BYTES, best_products, fits_catalogue
 from reelrank.operators.similarity import top_dot_products
 from reelrank.plans import backtest, insights, statistics
 from reelrank.plans import search as search_plans
@@ -116,6 +116,11 @@ def test_blocks_of_a_large_catalogue_give_the_same_best_products(spark):
     assert {(r.lid, r.rid) for r in ranked.collect()} == want and len(want) == 450
 
 
+def test_a_catalogue_of_single_precision_vectors_counts_four_bytes_a_value(spark):
+    movies = spark.range(3).select(F.array_repeat(F.lit(1.0).cast("float"), (CATALOGUE_BYTES - 24) // 12).alias("features"))
+    assert fits_catalogue(movies) and not fits_catalogue(movies.select(F.col("features").cast("array<double>").alias("features")))
+
+
 def test_pairs_of_few_users_are_made_by_many_tasks(spark):
     ratings = spark.range(2000).select(F.col("id").alias("uid"), (F.col("id") % 7).alias("mid"))
     pairs = cf.user_item_pairs(ratings)
