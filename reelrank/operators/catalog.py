@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import checked_broadcast
 from reelrank.sources.ingest import latest_ratings
 
+ANSWER_PARTITIONS = 64  # tasks that share the answers to requests for a movie's tags
+
 
 def tags_by_movie(tags: DataFrame) -> DataFrame:
     """Per movie, its distinct tag values (case-sensitive) sorted by code point and joined with '|'.
@@ -98,15 +100,28 @@ def lookup_ratings(requests: DataFrame, users: DataFrame, accepted: DataFrame) -
     )
 
 
-def lookup_tags(requests: DataFrame, users: DataFrame, tags: DataFrame) -> DataFrame:
-    """Tag rows of the requested movie ('tag') or of the caller on it ('mytag'), repeats kept."""
-    all_tags = requests.where(F.col("route") == "tag").select("req_id", "mid").join(tags, "mid", "inner")
+def lookup_tags(requests: DataFrame, users: DataFrame, tags: DataFrame, numbered: bool = False) -> DataFrame:
+    """Tag rows of the requested movie ('tag') or of the caller on it ('mytag'), repeats kept.
+
+    `numbered` adds the request's `route` and each row's `rank` in its answer by time, tag and user.
+    That is the row's place among the tags of the movie, or of the user on it, so it is found before
+    the join and the answers, which can be far larger than the tags, are not sorted.
+
+    The tags of a movie are dealt to many tasks, as a popular one is asked for often.
+    """
+    def placed(*keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("timestamp", "tag", "uid"))
+        return tags.withColumn("rank", rank) if numbered else tags
+
+    cols = ["req_id", "uid", "mid", "tag", "timestamp", *(["route", "rank"] if numbered else [])]
+    asked = requests.where(F.col("route") == "tag").select("req_id", "route", "mid")
+    dealt = placed("mid").repartition(ANSWER_PARTITIONS, "mid", "uid", "tag", "timestamp")
+    all_tags = dealt.join(checked_broadcast(asked), "mid")
     mine = (
         callers(requests.where(F.col("route") == "mytag"), users)
-        .select("req_id", "mid", F.col("caller").alias("uid"))
-        .join(tags, ["mid", "uid"], "inner")
+        .select("req_id", "route", "mid", F.col("caller").alias("uid"))
+        .join(placed("mid", "uid"), ["mid", "uid"], "inner")
     )
-    cols = ["req_id", "uid", "mid", "tag", "timestamp"]
     return all_tags.select(*cols).unionByName(mine.select(*cols))
 
 

@@ -287,6 +287,24 @@ def test_lookup_users_by_uid(spark):
     assert got == [(12, "bob", False, None), (13, "ann", True, 1)]
 
 
+def test_answers_with_a_movies_tags_are_shared_by_many_tasks_and_numbered(spark):
+    tags = spark.range(500).select((F.col("id") % 50).alias("uid"), F.lit(7).cast("long").alias("mid"),
+                                   F.concat(F.lit("t"), F.col("id")).alias("tag"), (1000 - F.col("id")).alias("timestamp"))
+    users = spark.createDataFrame([(3, "ann")], "uid bigint, username string")
+    asked = spark.createDataFrame([(1, "tag", 7, None), (2, "tag", 7, "ann"), (3, "mytag", 7, "ann"), (4, "mytag", 7, "bob")],
+                                  "req_id bigint, route string, mid bigint, username string")
+    plain, numbered = catalog.lookup_tags(asked, users, tags), catalog.lookup_tags(asked, users, tags, numbered=True)
+    assert plain.columns == ["req_id", "uid", "mid", "tag", "timestamp"]
+    assert plain.where("req_id = 1").groupBy(F.spark_partition_id()).count().count() > 30
+    assert sorted(plain.collect()) == sorted(numbered.select(plain.columns).collect())
+    got = {}
+    for r in numbered.orderBy("req_id", "rank").collect():
+        got.setdefault((r.req_id, r.route), []).append((r["rank"], r.timestamp))
+    every = [(k, 500 + k) for k in range(1, 501)]
+    own = [(k, t) for k, t in enumerate(range(547, 1001, 50), 1)]
+    assert got == {(1, "tag"): every, (2, "tag"): every, (3, "mytag"): own}
+
+
 def test_movies_with_scores_drops_unrated(spark):
     movies = spark.createDataFrame([(1, "A"), (2, "B")], "mid bigint, name string")
     avgs = spark.createDataFrame([(1, 3.5), (9, 2.0)], "mid bigint, avg double")
