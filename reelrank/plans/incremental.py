@@ -34,6 +34,7 @@ def incremental_recommender_job(spark: SparkSession, data_dir: str, out_dir: str
     # The table outlives this run, so that of another site must not be taken for it.
     table = f"{out}/user_recs/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
     last = latest_version(spark, table)
-    stored = factors.user_recs_from_factors(spark, data_dir, k) if last is None else read_version(spark, table, last)
+    # Lists that this run replaces are not computed from the old vectors first.
+    stored = factors.user_recs_from_factors(spark, data_dir, k, refreshed) if last is None else read_version(spark, table, last)
     write_version(rt.replace_user_recs(stored, refreshed, lists), table, 0 if last is None else last + 1)
     return lists

@@ -55,6 +55,14 @@ def test_refreshed_lists_equal_brute_force_and_others_stay(spark, tmp_path, fold
     assert stored == before | {(u, rank, mid) for u, rows in got.items() for rank, mid, _ in rows}
 
 
+def test_lists_of_left_out_users_are_not_computed(spark):
+    data = sf_dir("sf0.001")
+    lists = {tuple(r) for r in factors.user_recs_from_factors(spark, data).select("uid", "rank", "mid").collect()}
+    out = {u for u, _, _ in lists if u % 2}
+    rest = factors.user_recs_from_factors(spark, data, without=spark.createDataFrame([(u,) for u in out], "uid long"))
+    assert out and {tuple(r) for r in rest.select("uid", "rank", "mid").collect()} == {r for r in lists if r[0] not in out}
+
+
 def test_a_second_purge_finds_nothing(spark, tmp_path):
     users, movies = spark.createDataFrame([(1,), (1,), (2,)], "uid long"), spark.createDataFrame([(5,)], "mid long")
     tables = {
