@@ -14,6 +14,7 @@ from reelrank.operators import ranking
 from reelrank.operators import realtime as rt
 from reelrank.plans import factors, inputs, insights, maintenance, realtime, routes, statistics
 from reelrank.plans.site import SiteData
+from reelrank.sources.ingest import latest_ratings
 
 from .conftest import sf_dir
 
@@ -37,6 +38,23 @@ def test_als_beats_mean_on_planted_low_rank(spark):
     assert a == b
 
 
+def test_training_reads_ratings_once_and_sends_vectors_to_few_blocks(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "uid bigint, mid bigint, score double, timestamp bigint"
+    rows = [(u, m, 0.5 + (u * m) % 10 / 2, t) for u in range(40) for m in range(20) for t in (1, 2)]
+    ratings = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    model = cf.train_als(latest_ratings(ratings), rank=3, iters=2)
+    assert read.value == len(rows)
+    # Each user's vector goes to every block of movies in every iteration.
+    assert model.itemFactors.rdd.getNumPartitions() <= 5
+
+
 def test_train_factor_model_shape(spark):
     d = sf_dir("sf0.001")
     out = factors.train_factor_model(spark, d)
